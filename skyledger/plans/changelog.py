@@ -560,3 +560,73 @@ SELECT (row_number() OVER (ORDER BY ratio DESC, flight_id))::INTEGER AS rank, fl
        round(ratio, 4) AS occupancy
 FROM occ ORDER BY ratio DESC, flight_id LIMIT 10
 """
+
+
+# ---------------------------------------------------------------- attribute history
+
+
+def split_attribute_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Client changes fanned out to one timestamped history per attribute."""
+    from skyledger.operators.history import attribute_changes
+
+    ev = events_of(spark, base_dir, "Client")
+    return attribute_changes(ev, ["id"], ["firstname", "lastname", "email"])
+
+
+def booking_attribute_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booking changes fanned out to the seat and state histories."""
+    from skyledger.operators.history import attribute_changes
+
+    ev = events_of(spark, base_dir, "Booking")
+    return attribute_changes(ev, ["flight_id", "client_id"], ["seat_number", "state"])
+
+
+def attribute_change_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per client version, when each attribute last really changed."""
+    from skyledger.operators.history import attribute_change_times as change_times
+
+    ev = events_of(spark, base_dir, "Client")
+    return change_times(ev, ["id"], ["firstname", "lastname", "email"])
+
+
+def _attribute_split_sql(entity: str, keys: str, attributes: list[str]) -> str:
+    lags = ", ".join(
+        f"lag({a}) OVER (PARTITION BY {keys} ORDER BY event_ts, \"partition\", \"offset\") AS prev_{a}" for a in attributes
+    )
+    branches = " UNION ALL ".join(
+        f"SELECT {keys}, '{a}' AS attribute, event_ts AS changed_at, {a}::VARCHAR AS value, rn FROM ev "
+        f"WHERE op IN ('c', 'u') AND (op = 'c' OR {a} IS DISTINCT FROM prev_{a})"
+        for a in attributes
+    )
+    return "WITH " + CDC_LOG_CTE + f"""
+, ev AS (SELECT *, {lags},
+           row_number() OVER (PARTITION BY {keys} ORDER BY event_ts, "partition", "offset") AS rn
+         FROM log WHERE entity = '{entity}'),
+rows AS ({branches})
+SELECT {keys}, attribute, changed_at, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY {keys}, attribute, changed_at ORDER BY rn DESC) AS k FROM rows) WHERE k = 1
+"""
+
+
+SPLIT_ATTRIBUTE_HISTORY_SQL = _attribute_split_sql("Client", "id", ["firstname", "lastname", "email"])
+BOOKING_ATTRIBUTE_SPLIT_SQL = _attribute_split_sql("Booking", "flight_id, client_id", ["seat_number", "state"])
+
+ATTRIBUTE_CHANGE_TIMES_SQL = "WITH " + CDC_LOG_CTE + """
+, ev AS (
+  SELECT *, row_number() OVER w AS version,
+    lag(firstname) OVER w AS pf, lag(lastname) OVER w AS pl, lag(email) OVER w AS pe
+  FROM log WHERE entity = 'Client'
+  WINDOW w AS (PARTITION BY id ORDER BY event_ts, "partition", "offset")
+),
+marks AS (
+  SELECT *,
+    CASE WHEN version = 1 OR firstname IS DISTINCT FROM pf THEN event_ts END AS mf,
+    CASE WHEN version = 1 OR lastname IS DISTINCT FROM pl THEN event_ts END AS ml,
+    CASE WHEN version = 1 OR email IS DISTINCT FROM pe THEN event_ts END AS me
+  FROM ev
+)
+SELECT id, version::INTEGER AS version, firstname, lastname, email,
+  max(mf) OVER w AS firstname_since, max(ml) OVER w AS lastname_since, max(me) OVER w AS email_since
+FROM marks
+WINDOW w AS (PARTITION BY id ORDER BY version ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
