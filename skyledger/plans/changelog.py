@@ -630,3 +630,166 @@ SELECT id, version::INTEGER AS version, firstname, lastname, email,
 FROM marks
 WINDOW w AS (PARTITION BY id ORDER BY version ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+CLIENT_LOOKUP_SQL = """
+WITH k AS (SELECT DISTINCT client_id AS id FROM command_batch WHERE client_id IS NOT NULL),
+l AS (""" + LATEST_CLIENT_STATE_SQL + """)
+SELECT k.id,
+  CASE WHEN s.id IS NOT NULL THEN 'PRESENT' WHEN l.id IS NOT NULL THEN 'DELETED' ELSE 'NEVER_PRESENT' END AS status,
+  CASE WHEN s.id IS NOT NULL THEN s.firstname ELSE l.firstname END AS firstname,
+  CASE WHEN s.id IS NOT NULL THEN s.lastname ELSE l.lastname END AS lastname,
+  CASE WHEN s.id IS NOT NULL THEN s.email ELSE l.email END AS email
+FROM k LEFT JOIN client_snapshot s ON s.id = k.id LEFT JOIN l ON l.id = k.id
+"""
+
+FLIGHT_LOOKUP_SQL = """
+WITH k AS (SELECT DISTINCT flight_id AS id FROM command_batch WHERE flight_id IS NOT NULL),
+l AS (""" + LATEST_FLIGHT_STATE_SQL + """)
+SELECT k.id,
+  CASE WHEN s.id IS NOT NULL THEN 'PRESENT' WHEN l.id IS NOT NULL THEN 'DELETED' ELSE 'NEVER_PRESENT' END AS status,
+  CASE WHEN s.id IS NOT NULL THEN s.datetime ELSE l.datetime END AS datetime,
+  CASE WHEN s.id IS NOT NULL THEN s.departure_iata_code ELSE l.departure_iata_code END AS departure_iata_code,
+  CASE WHEN s.id IS NOT NULL THEN s.arrival_iata_code ELSE l.arrival_iata_code END AS arrival_iata_code,
+  CASE WHEN s.id IS NOT NULL THEN s.aircraft_id ELSE l.aircraft_id END AS aircraft_id
+FROM k LEFT JOIN flight_snapshot s ON s.id = k.id LEFT JOIN l ON l.id = k.id
+"""
+
+SEAT_OF_CLIENT_SQL = """
+WITH k AS (SELECT DISTINCT flight_id, client_id FROM command_batch WHERE flight_id IS NOT NULL AND client_id IS NOT NULL),
+l AS (""" + LATEST_BOOKING_STATE_SQL + """)
+SELECT k.flight_id, k.client_id,
+  CASE WHEN s.flight_id IS NOT NULL THEN s.seat_number ELSE l.seat_number END AS seat_number,
+  CASE WHEN s.flight_id IS NOT NULL THEN 'PRESENT' WHEN l.flight_id IS NOT NULL THEN 'DELETED' ELSE 'NEVER_PRESENT' END
+    AS status
+FROM k LEFT JOIN booking_snapshot s ON s.flight_id = k.flight_id AND s.client_id = k.client_id
+LEFT JOIN l ON l.flight_id = k.flight_id AND l.client_id = k.client_id
+"""
+
+RECONCILE_CLIENT_STATUS_SQL = "WITH " + CDC_LOG_CTE + """
+, ev AS (SELECT * FROM log WHERE entity = 'Client'),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_ts DESC, "partition" DESC,
+         "offset" DESC) AS rn FROM ev) WHERE rn = 1),
+cnt AS (SELECT id, count(*) AS versions FROM ev GROUP BY id),
+k AS (SELECT id FROM client_snapshot UNION SELECT id FROM ev
+      UNION SELECT client_id FROM command_batch WHERE client_id IS NOT NULL)
+SELECT k.id,
+  CASE WHEN s.id IS NOT NULL THEN 'PRESENT' WHEN last.id IS NOT NULL THEN 'DELETED' ELSE 'NEVER_PRESENT' END AS status,
+  CASE WHEN s.id IS NOT NULL THEN s.firstname ELSE last.firstname END AS firstname,
+  CASE WHEN s.id IS NOT NULL THEN s.lastname ELSE last.lastname END AS lastname,
+  CASE WHEN s.id IS NOT NULL THEN s.email ELSE last.email END AS email,
+  coalesce(cnt.versions, 0) AS versions
+FROM k LEFT JOIN client_snapshot s ON s.id = k.id LEFT JOIN last ON last.id = k.id LEFT JOIN cnt ON cnt.id = k.id
+WHERE k.id IS NOT NULL
+"""
+
+SEAT_OCCUPANT_SQL = "WITH " + CDC_LOG_CTE + """
+, b AS (SELECT * FROM log WHERE entity = 'Booking'),
+idx AS (
+  SELECT flight_id, seat_number, "partition", "offset", client_id, 'occupied' AS change, event_ts FROM b
+  WHERE op IN ('c', 'u')
+  UNION ALL
+  SELECT flight_id, CASE WHEN op = 'd' THEN seat_number ELSE before_seat_number END, "partition", "offset",
+         client_id, 'vacated', event_ts
+  FROM b WHERE op = 'd' OR (op = 'u' AND before_seat_number IS DISTINCT FROM seat_number)),
+past AS (SELECT flight_id, seat_number, client_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY flight_id, seat_number ORDER BY event_ts DESC, "partition" DESC,
+         "offset" DESC) rn FROM idx WHERE change = 'occupied') WHERE rn = 1),
+indexed AS (SELECT DISTINCT flight_id, seat_number FROM idx),
+lc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_ts DESC, "partition" DESC,
+       "offset" DESC) rn FROM log WHERE entity = 'Client') WHERE rn = 1),
+k AS (SELECT DISTINCT flight_id, seat_number FROM command_batch WHERE flight_id IS NOT NULL AND seat_number IS NOT NULL),
+seated AS (
+  SELECT k.flight_id, k.seat_number,
+    CASE WHEN s.client_id IS NOT NULL THEN s.client_id WHEN i.flight_id IS NOT NULL THEN p.client_id END AS client_id,
+    CASE WHEN s.client_id IS NOT NULL THEN 'PRESENT' WHEN i.flight_id IS NOT NULL THEN 'DELETED'
+         ELSE 'NEVER_PRESENT' END AS status
+  FROM k
+  LEFT JOIN booking_snapshot s ON s.flight_id = k.flight_id AND s.seat_number = k.seat_number
+  LEFT JOIN indexed i ON i.flight_id = k.flight_id AND i.seat_number = k.seat_number
+  LEFT JOIN past p ON p.flight_id = k.flight_id AND p.seat_number = k.seat_number)
+SELECT seated.flight_id, seated.seat_number, seated.client_id, seated.status,
+  CASE WHEN c.id IS NOT NULL THEN c.firstname ELSE lc.firstname END AS firstname,
+  CASE WHEN c.id IS NOT NULL THEN c.lastname ELSE lc.lastname END AS lastname,
+  CASE WHEN c.id IS NOT NULL THEN c.email ELSE lc.email END AS email
+FROM seated LEFT JOIN client_snapshot c ON c.id = seated.client_id LEFT JOIN lc ON lc.id = seated.client_id
+"""
+
+SNAPSHOT_TO_CHANGES_SQL = "WITH " + CDC_LOG_CTE + """
+, old AS (
+  SELECT id, firstname, lastname, email FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_ts DESC, "partition" DESC, "offset" DESC) rn
+    FROM log WHERE entity = 'Client' AND event_ts < TIMESTAMPTZ '2021-07-01 00:00:00+00') WHERE rn = 1 AND op <> 'd'),
+new AS (SELECT id, firstname, lastname, email FROM client_snapshot)
+SELECT coalesce(o.id, n.id) AS id,
+  CASE WHEN o.id IS NULL THEN 'c' WHEN n.id IS NULL THEN 'd' ELSE 'u' END AS op,
+  o.firstname AS before_firstname, o.lastname AS before_lastname, o.email AS before_email,
+  n.firstname AS after_firstname, n.lastname AS after_lastname, n.email AS after_email
+FROM old o FULL OUTER JOIN new n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL OR o.firstname IS DISTINCT FROM n.firstname
+   OR o.lastname IS DISTINCT FROM n.lastname OR o.email IS DISTINCT FROM n.email
+"""
+
+PRE_DEPARTURE_UPDATES_LOG_SQL = "WITH " + CDC_LOG_CTE + """
+, u AS (SELECT * FROM log WHERE entity = 'Booking' AND op = 'u'),
+f AS (SELECT * FROM log WHERE entity = 'Flight'),
+m AS (
+  SELECT u."partition", u."offset", u.flight_id, u.client_id, u.event_ts, f.op AS f_op, f.datetime AS f_dt,
+    row_number() OVER (PARTITION BY u."partition", u."offset"
+                       ORDER BY f.event_ts DESC, f."partition" DESC, f."offset" DESC) AS rn
+  FROM u JOIN f ON f.id = u.flight_id
+   AND (f.event_ts, f."partition", f."offset") < (u.event_ts, u."partition", u."offset")
+)
+SELECT "partition", "offset", flight_id, client_id, event_ts, f_dt AS departure,
+  epoch_ms(f_dt) - epoch_ms(event_ts) AS diff
+FROM m WHERE rn = 1 AND f_op <> 'd' AND epoch_ms(f_dt) - epoch_ms(event_ts) <= 86400000
+"""
+
+MERGE_CHANGES_INTO_STATE_SQL = "WITH " + CDC_LOG_CTE + """
+, b AS (SELECT * FROM log WHERE entity = 'Booking'),
+before_split AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY flight_id, client_id
+                 ORDER BY event_ts DESC, "partition" DESC, "offset" DESC) rn FROM b
+                 WHERE event_ts < TIMESTAMPTZ '2021-07-01 00:00:00+00') WHERE rn = 1 AND op <> 'd'),
+batch AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY flight_id, client_id
+          ORDER BY event_ts DESC, "partition" DESC, "offset" DESC) rn FROM b
+          WHERE event_ts >= TIMESTAMPTZ '2021-07-01 00:00:00+00') WHERE rn = 1)
+SELECT flight_id, client_id, seat_number, state FROM before_split s
+WHERE NOT EXISTS (SELECT 1 FROM batch x WHERE x.flight_id = s.flight_id AND x.client_id = s.client_id)
+UNION ALL
+SELECT flight_id, client_id, seat_number, state FROM batch WHERE op <> 'd'
+"""
+
+
+def _drift_sql(entity: str, table: str, keys: list[str], values: list[str]) -> str:
+    on = " AND ".join(f"s.{k} = l.{k}" for k in keys)
+    differs = " OR ".join(f"s.{v} IS DISTINCT FROM l.{v}" for v in values)
+    key_text = " || '#' || ".join(f"coalesce(s.{k}, l.{k})::VARCHAR" for k in keys)
+    return f"""
+SELECT '{entity}' AS entity, {key_text} AS row_key,
+  CASE WHEN l.status IS DISTINCT FROM 'PRESENT' THEN 'missing_in_log'
+       WHEN s.{keys[0]} IS NULL THEN 'missing_in_snapshot' ELSE 'value_mismatch' END AS kind
+FROM {table} s FULL OUTER JOIN lat_{entity} l ON {on}
+WHERE (s.{keys[0]} IS NOT NULL AND l.status IS DISTINCT FROM 'PRESENT')
+   OR (s.{keys[0]} IS NULL AND l.status = 'PRESENT')
+   OR (s.{keys[0]} IS NOT NULL AND l.status = 'PRESENT' AND ({differs}))
+"""
+
+
+def _latest_cte(entity: str, keys: str, values: str) -> str:
+    return f"""lat_{entity} AS (
+  SELECT {keys}, {values}, CASE WHEN op = 'd' THEN 'DELETED' ELSE 'PRESENT' END AS status FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY event_ts DESC, "partition" DESC, "offset" DESC) rn
+    FROM log WHERE entity = '{entity}') WHERE rn = 1)"""
+
+
+SNAPSHOT_LOG_DRIFT_SQL = (
+    "WITH " + CDC_LOG_CTE + ", "
+    + _latest_cte("Client", "id", "firstname, lastname, email") + ", "
+    + _latest_cte("Flight", "id", "datetime, departure_iata_code, arrival_iata_code, aircraft_id") + ", "
+    + _latest_cte("Booking", "flight_id, client_id", "seat_number, state")
+    + _drift_sql("Client", "client_snapshot", ["id"], ["firstname", "lastname", "email"])
+    + " UNION ALL "
+    + _drift_sql("Flight", "flight_snapshot", ["id"], ["datetime", "departure_iata_code", "arrival_iata_code",
+                                                       "aircraft_id"])
+    + " UNION ALL "
+    + _drift_sql("Booking", "booking_snapshot", ["flight_id", "client_id"], ["seat_number", "state"])
+)

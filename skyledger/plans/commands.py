@@ -140,3 +140,58 @@ def merge_changes_into_state(spark: SparkSession, base_dir: str, split_ms: int =
     return spark.read.parquet(f"{run}/v1").select(*keys, *values)
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+UPDATE_CLIENT_EMAILS_SQL = """
+WITH r AS (SELECT cmd_seq, client_id, email FROM command_batch WHERE command = 'update_client_email'),
+ok AS (
+  SELECT r.*, c.email AS current_email,
+    (c.id IS NOT NULL AND r.email IS NOT NULL AND length(r.email) <= 45 AND NOT contains(r.email, '#')
+     AND NOT EXISTS (SELECT 1 FROM client_snapshot o WHERE o.email = r.email AND o.id <> r.client_id)) AS ok
+  FROM r LEFT JOIN client_snapshot c ON c.id = r.client_id
+),
+owner AS (SELECT email, arg_min(client_id, cmd_seq) AS owner FROM ok WHERE ok GROUP BY email),
+acc AS (SELECT ok.*, coalesce(ok.ok AND owner.owner = ok.client_id, false) AS accepted
+        FROM ok LEFT JOIN owner USING (email)),
+fin AS (SELECT client_id, arg_max(email, cmd_seq) AS final FROM acc WHERE accepted GROUP BY client_id)
+SELECT acc.cmd_seq, acc.client_id, acc.accepted,
+  CASE WHEN acc.accepted THEN coalesce(fin.final, acc.current_email) END AS new_email
+FROM acc LEFT JOIN fin USING (client_id)
+"""
+
+RESCHEDULE_FLIGHTS_SQL = """
+WITH r AS (SELECT flight_id, arg_max(datetime, cmd_seq) AS new_datetime FROM command_batch
+           WHERE command = 'update_flight_datetime' AND flight_id IS NOT NULL AND datetime IS NOT NULL
+           GROUP BY flight_id)
+SELECT f.id, f.datetime AS old_datetime, r.new_datetime
+FROM r JOIN flight_snapshot f ON f.id = r.flight_id WHERE f.datetime IS DISTINCT FROM r.new_datetime
+"""
+
+DELETE_FLIGHTS_CASCADE_SQL = """
+WITH d AS (SELECT DISTINCT c.flight_id FROM command_batch c JOIN flight_snapshot f ON f.id = c.flight_id
+           WHERE c.command = 'delete_flight')
+SELECT 'Booking' AS entity, b.flight_id, b.client_id, 'd' AS op FROM booking_snapshot b JOIN d USING (flight_id)
+UNION ALL
+SELECT 'Flight', flight_id, NULL::BIGINT, 'd' FROM d
+"""
+
+ASSIGN_FREE_SEATS_SQL = """
+WITH r AS (SELECT cmd_seq, flight_id, client_id FROM command_batch
+           WHERE command = 'create_booking' AND flight_id IS NOT NULL AND client_id IS NOT NULL),
+cap AS (SELECT f.id AS flight_id, a.seats FROM flight_snapshot f JOIN aircraft a ON a.id = f.aircraft_id),
+free AS (
+  SELECT flight_id, seat_number, row_number() OVER (PARTITION BY flight_id ORDER BY seat_number) AS k FROM (
+    SELECT flight_id, unnest(generate_series(1, seats))::INTEGER AS seat_number FROM cap WHERE seats >= 1) s
+  WHERE NOT EXISTS (SELECT 1 FROM booking_snapshot b WHERE b.flight_id = s.flight_id AND b.seat_number = s.seat_number)),
+eligible AS (
+  SELECT cmd_seq, flight_id, client_id, row_number() OVER (PARTITION BY flight_id ORDER BY cmd_seq) AS k
+  FROM r
+  WHERE cmd_seq = (SELECT min(cmd_seq) FROM r r2 WHERE r2.flight_id = r.flight_id AND r2.client_id = r.client_id)
+    AND NOT EXISTS (SELECT 1 FROM booking_snapshot b WHERE b.flight_id = r.flight_id AND b.client_id = r.client_id)
+    AND flight_id IN (SELECT flight_id FROM cap))
+SELECT r.cmd_seq, r.flight_id, r.client_id, free.seat_number,
+  CASE WHEN free.seat_number IS NOT NULL THEN 'pending' END AS state
+FROM r LEFT JOIN eligible e USING (cmd_seq) LEFT JOIN free ON free.flight_id = e.flight_id AND free.k = e.k
+"""
