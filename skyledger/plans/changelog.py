@@ -125,13 +125,15 @@ def booking_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return version_history(events_of(spark, base_dir, "Booking"), ["flight_id", "client_id"], _values("Booking"))
 
 
-def seat_index(booking_events: DataFrame) -> DataFrame:
+def seat_index(booking_events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Booking events indexed by seat: 'occupied' for the after image's seat of c/u,
     'vacated' for the before seat of a d or of a u that moved seats.
 
-    ``booking_events`` carry the image columns and ``before_seat_number``."""
+    ``booking_events`` carry the image columns and ``before_seat_number``; ``extra``
+    columns are carried along."""
     occupied = booking_events.where(F.col("op").isin("c", "u")).select(
-        "flight_id", "seat_number", "partition", "offset", "client_id", F.lit("occupied").alias("change"), "event_ts"
+        "flight_id", "seat_number", "partition", "offset", "client_id", F.lit("occupied").alias("change"), "event_ts",
+        *extra,
     )
     moved = (F.col("op") == "u") & ~F.col("before_seat_number").eqNullSafe(F.col("seat_number"))
     vacated = booking_events.where((F.col("op") == "d") | moved).select(
@@ -142,6 +144,7 @@ def seat_index(booking_events: DataFrame) -> DataFrame:
         "client_id",
         F.lit("vacated").alias("change"),
         "event_ts",
+        *extra,
     )
     return occupied.unionByName(vacated)
 

@@ -83,13 +83,15 @@ def unique_records(records: DataFrame) -> DataFrame:
     )
 
 
-def classify(records: DataFrame) -> DataFrame:
+def classify(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse unique raw records; add ``entity``, ``_key``, ``_env`` and ``reason``.
 
     reason is null for decodable events and for tombstones (``value`` null);
     otherwise 'unknown_table', 'bad_json' or 'bad_op', the first that applies.
+    ``keep`` names extra input columns to carry along.
     """
     parsed = records.select(
+        *keep,
         "topic",
         "partition",
         "offset",
@@ -108,12 +110,13 @@ def classify(records: DataFrame) -> DataFrame:
     return parsed.withColumn("entity", entity).withColumn("reason", reason)
 
 
-def _typed_events(classified: DataFrame, with_before: bool = False) -> DataFrame:
+def _typed_events(classified: DataFrame, with_before: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     good = classified.where(F.col("value").isNotNull() & F.col("reason").isNull())
     op = F.when(F.col("_env.op") == "r", F.lit("c")).otherwise(F.col("_env.op"))
     image = F.when(F.col("_env.op") == "d", F.col("_env.before")).otherwise(F.col("_env.after"))
     entity = F.col("entity")
     cols: list[Column] = [
+        *[F.col(k) for k in keep],
         entity.alias("entity"),
         op.alias("op"),
         instant_from_epoch_ms(F.col("_env.ts_ms")).alias("event_ts"),
@@ -139,16 +142,27 @@ def _typed_events(classified: DataFrame, with_before: bool = False) -> DataFrame
     return good.select(*cols)
 
 
-def decode_cdc(records: DataFrame, with_before: bool = False) -> DecodedCdc:
+def decode_cdc(records: DataFrame, with_before: bool = False, keep: tuple[str, ...] = ()) -> DecodedCdc:
     """Decode raw CDC records (topic, partition, offset, key, value, ...) into the typed log.
 
     Tombstones are dropped silently; records that cannot be decoded go to the
     quarantine with their reason. ``with_before`` adds ``before_<column>`` with the
     before image (null for creates).
     """
-    classified = classify(unique_records(records))
-    quarantine = classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
-    return DecodedCdc(_typed_events(classified, with_before), quarantine)
+    unique = unique_records(records)
+    if "fingerprint" in keep:
+        unique = unique.withColumn("fingerprint", record_fingerprint())
+    classified = classify(unique, keep)
+    quarantine = classified.where(F.col("reason").isNotNull()).select(*keep, "topic", "partition", "offset", "reason")
+    return DecodedCdc(_typed_events(classified, with_before, keep), quarantine)
+
+
+def record_fingerprint() -> Column:
+    """SHA-256 of (topic, key, value), length-prefixed so no two triples share an input."""
+    parts = []
+    for c in ("topic", "key", "value"):
+        parts += [F.coalesce(F.length(c).cast("string"), F.lit("-")), F.lit(":"), F.coalesce(F.col(c), F.lit(""))]
+    return F.sha2(F.concat(*parts), 256)
 
 
 def cdc_log(records: DataFrame, with_before: bool = False) -> DataFrame:
