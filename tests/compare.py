@@ -15,8 +15,9 @@ TABLES = (
 )
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+def data_dir(folder: str) -> str:
+    """A data folder under TEST_DATA_DIR: sf0.001, sf0.01, sf0.1 or odd (the odd-rows copy)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], folder)
 
 
 def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
