@@ -36,8 +36,20 @@ def change_log(spark: SparkSession, base_dir: str, with_before: bool = False) ->
     return cdc_log(read_table(spark, base_dir, "cdc_records"), with_before)
 
 
-def events_of(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
-    return entity_events(change_log(spark, base_dir), entity)
+def stored_change_log(spark: SparkSession, base_dir: str, with_before: bool = False) -> DataFrame:
+    """Decode the folder's CDC export once, write the typed log (partitioned by entity) to
+    the work folder and return the stored copy.
+
+    Jobs that read the log in several branches use this, so the JSON is parsed
+    once and every branch scans compact, column-pruned parquet instead."""
+    path = new_run_dir(spark, "change_log")
+    change_log(spark, base_dir, with_before).write.partitionBy("entity").parquet(path)
+    return spark.read.parquet(path)
+
+
+def events_of(spark: SparkSession, base_dir: str, entity: str, log: DataFrame | None = None) -> DataFrame:
+    """Events of ``entity``, from ``log`` when given, else decoded from the raw export."""
+    return entity_events(log if log is not None else change_log(spark, base_dir), entity)
 
 
 # ---------------------------------------------------------------- decoding
@@ -114,15 +126,18 @@ def current_flights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def client_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return version_history(events_of(spark, base_dir, "Client"), ["id"], _values("Client"))
+    log = stored_change_log(spark, base_dir)
+    return version_history(events_of(spark, base_dir, "Client", log), ["id"], _values("Client"))
 
 
 def flight_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return version_history(events_of(spark, base_dir, "Flight"), ["id"], _values("Flight"))
+    log = stored_change_log(spark, base_dir)
+    return version_history(events_of(spark, base_dir, "Flight", log), ["id"], _values("Flight"))
 
 
 def booking_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return version_history(events_of(spark, base_dir, "Booking"), ["flight_id", "client_id"], _values("Booking"))
+    log = stored_change_log(spark, base_dir)
+    return version_history(events_of(spark, base_dir, "Booking", log), ["flight_id", "client_id"], _values("Booking"))
 
 
 def seat_index(booking_events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -149,8 +164,10 @@ def seat_index(booking_events: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
     return occupied.unionByName(vacated)
 
 
-def booking_events_with_before(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = change_log(spark, base_dir, with_before=True).where(F.col("entity") == "Booking")
+def booking_events_with_before(spark: SparkSession, base_dir: str, log: DataFrame | None = None) -> DataFrame:
+    """Booking events with the before image's seat (from ``log`` when given, which must
+    carry ``before_seat_number``)."""
+    log = (log if log is not None else change_log(spark, base_dir, with_before=True)).where(F.col("entity") == "Booking")
     return log.select("op", "event_ts", "partition", "offset", *ENTITY_COLUMNS["Booking"], "before_seat_number")
 
 
@@ -198,7 +215,7 @@ def reconcile_client_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
     versions counts the key's logged events."""
     snapshot = read_table(spark, base_dir, "client_snapshot")
-    events = events_of(spark, base_dir, "Client")
+    events = events_of(spark, base_dir, "Client", stored_change_log(spark, base_dir))
     counts = events.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
     keys = (
         snapshot.select("id")
@@ -220,7 +237,8 @@ def seat_occupant(spark: SparkSession, base_dir: str) -> DataFrame:
         "flight_id", "seat_number", F.col("client_id").alias("_live_client")
     )
     live = latest_per_key(live, ["flight_id", "seat_number"], ["_live_client"], ["_live_client"])
-    index = seat_index(booking_events_with_before(spark, base_dir))
+    log = stored_change_log(spark, base_dir, with_before=True)
+    index = seat_index(booking_events_with_before(spark, base_dir, log))
     last_occupied = latest_per_key(
         index.where(F.col("change") == "occupied"), ["flight_id", "seat_number"], EVENT_ORDER, ["client_id"],
         prefix="_past_",
@@ -243,7 +261,7 @@ def seat_occupant(spark: SparkSession, base_dir: str) -> DataFrame:
     snap = read_table(spark, base_dir, "client_snapshot").select(
         F.col("id").alias("client_id"), *[F.col(c).alias("_s_" + c) for c in _values("Client")]
     ).withColumn("_in_s", F.lit(True))
-    logged = latest_client_state(spark, base_dir).select(
+    logged = latest_state(events_of(spark, base_dir, "Client", log), ["id"], _values("Client")).select(
         F.col("id").alias("client_id"), *[F.col(c).alias("_l_" + c) for c in _values("Client")]
     )
     named = seated.join(snap, "client_id", "left").join(logged, "client_id", "left")
@@ -256,6 +274,7 @@ def seat_occupant(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_log_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys where a live snapshot and the newest logged image disagree, per entity."""
+    log = stored_change_log(spark, base_dir)
     parts = []
     for entity, table in (("Client", "client_snapshot"), ("Flight", "flight_snapshot"), ("Booking", "booking_snapshot")):
         keys = list(ENTITY_KEYS[entity])
@@ -263,7 +282,7 @@ def snapshot_log_drift(spark: SparkSession, base_dir: str) -> DataFrame:
         snap = read_table(spark, base_dir, table).select(
             *keys, *[F.col(v).alias("_s_" + v) for v in values]
         ).withColumn("_in_s", F.lit(True))
-        logged = latest_state(events_of(spark, base_dir, entity), keys, values).select(
+        logged = latest_state(events_of(spark, base_dir, entity, log), keys, values).select(
             *keys, *[F.col(v).alias("_l_" + v) for v in values], "status"
         )
         j = snap.join(logged, keys, "full_outer")
@@ -325,7 +344,7 @@ def changes_between(old: DataFrame, new: DataFrame, keys: list[str], values: lis
 
 def top_occupancy_from_log(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k fullest flights from the booking and flight change logs alone."""
-    log = change_log(spark, base_dir)
+    log = stored_change_log(spark, base_dir)
     bookings = live_rows(entity_events(log, "Booking"), ["flight_id", "client_id"], _values("Booking"))
     flights = live_rows(entity_events(log, "Flight"), ["id"], _values("Flight"))
     aircraft = read_table(spark, base_dir, "aircraft").select(F.col("id").alias("aircraft_id"), "seats")
@@ -365,7 +384,7 @@ def client_change_bursts_log(spark: SparkSession, base_dir: str, window: str = "
 def pre_departure_updates_log(spark: SparkSession, base_dir: str, horizon_ms: int = 86_400_000) -> DataFrame:
     """Booking updates within ``horizon_ms`` before (or any time after) the departure the
     flight had at that moment, by an as-of join on the flight's log."""
-    log = change_log(spark, base_dir)
+    log = stored_change_log(spark, base_dir)
     updates = entity_events(log, "Booking").where(F.col("op") == "u").select(
         "partition", "offset", "flight_id", "client_id", "event_ts"
     )
@@ -572,7 +591,7 @@ def split_attribute_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Client changes fanned out to one timestamped history per attribute."""
     from skyledger.operators.history import attribute_changes
 
-    ev = events_of(spark, base_dir, "Client")
+    ev = events_of(spark, base_dir, "Client", stored_change_log(spark, base_dir))
     return attribute_changes(ev, ["id"], ["firstname", "lastname", "email"])
 
 
@@ -580,7 +599,7 @@ def booking_attribute_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Booking changes fanned out to the seat and state histories."""
     from skyledger.operators.history import attribute_changes
 
-    ev = events_of(spark, base_dir, "Booking")
+    ev = events_of(spark, base_dir, "Booking", stored_change_log(spark, base_dir))
     return attribute_changes(ev, ["flight_id", "client_id"], ["seat_number", "state"])
 
 
@@ -588,7 +607,7 @@ def attribute_change_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per client version, when each attribute last really changed."""
     from skyledger.operators.history import attribute_change_times as change_times
 
-    ev = events_of(spark, base_dir, "Client")
+    ev = events_of(spark, base_dir, "Client", stored_change_log(spark, base_dir))
     return change_times(ev, ["id"], ["firstname", "lastname", "email"])
 
 

@@ -71,15 +71,27 @@ class DecodedCdc(NamedTuple):
     quarantine: DataFrame
 
 
+# A record position (partition, offset) packed into one long, so the de-duplicating
+# aggregate keeps a fixed-width buffer and Spark can use a hash aggregate. Offsets
+# must stay below 2**40 (about 1.1 trillion records per topic partition).
+_OFFSET_BITS = 40
+
+
 def unique_records(records: DataFrame) -> DataFrame:
     """Collapse exact repeats of (topic, key, value) to their lowest (partition, offset).
 
     Copies of one record (same topic, partition and offset) collapse too. This is
-    a grouped aggregate, so heavily repeated records are combined map-side.
+    a grouped hash aggregate, so heavily repeated records are combined map-side.
     """
-    first = F.min(F.struct("partition", "offset")).alias("_first")
+    packed = F.col("partition").cast("long") * F.lit(1 << _OFFSET_BITS) + F.col("offset")
+    first = F.min(packed).alias("_first")
+    low = F.lit((1 << _OFFSET_BITS) - 1)
     return records.groupBy("topic", "key", "value").agg(first).select(
-        "topic", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"), "key", "value"
+        "topic",
+        F.shiftright("_first", _OFFSET_BITS).cast("int").alias("partition"),
+        F.col("_first").bitwiseAND(low).alias("offset"),
+        "key",
+        "value",
     )
 
 
@@ -101,8 +113,13 @@ def classify(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
     entity = F.split_part(F.col("_key.schema.name"), F.lit("."), F.lit(3))
     known = entity.isin(*ENTITIES)
+    # The first test reads the aggregated position, which keeps the whole
+    # classification (and the JSON parse behind it) above the de-duplicating
+    # aggregate: each unique record is parsed once, after the shuffle, by many
+    # tasks, instead of every raw copy being parsed in the scan and again later.
     reason = (
-        F.when(F.col("value").isNull(), F.lit(None).cast("string"))
+        F.when(F.col("offset").isNull(), F.lit("no_position"))
+        .when(F.col("value").isNull(), F.lit(None).cast("string"))
         .when(F.col("_key").isNull() | ~F.coalesce(known, F.lit(False)), F.lit("unknown_table"))
         .when(F.col("_env").isNull(), F.lit("bad_json"))
         .when(~F.coalesce(F.col("_env.op").isin(*VALID_OPS), F.lit(False)), F.lit("bad_op"))
