@@ -53,8 +53,15 @@ def test_booking_laws(spark):
     assert b.where("state <> 'pending'").count() == 0
 
 
+def test_seed_database_refuses_too_few_clients(spark, tmp_root):
+    import pytest
+
+    with pytest.raises(ValueError, match="distinct clients"):
+        seed.seed_booking_database(spark, data_dir("sf0.001"), target=tmp_root + "/db")
+
+
 def test_seed_database_passes_constraints(spark, tmp_root):
-    out = seed.seed_booking_database(spark, data_dir("sf0.001"), target=tmp_root + "/db")
+    out = seed.seed_booking_database(spark, data_dir("sf0.01"), target=tmp_root + "/db")
     counts = {r["table_name"]: r["row_count"] for r in out.collect()}
     assert set(counts) == {"airport", "aircraft", "client", "flight", "booking"}
     assert counts["aircraft"] == 50 and counts["flight"] == counts["client"] // 10
