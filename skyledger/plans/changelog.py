@@ -815,3 +815,17 @@ SNAPSHOT_LOG_DRIFT_SQL = (
     + " UNION ALL "
     + _drift_sql("Booking", "booking_snapshot", ["flight_id", "client_id"], ["seat_number", "state"])
 )
+
+
+def flight_attribute_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flight changes fanned out to the departure-time history of the history store:
+    (id, attribute='datetime', changed_at, value as yyyy-MM-dd HH:mm:ss text)."""
+    from skyledger.operators.history import attribute_changes
+
+    ev = events_of(spark, base_dir, "Flight", stored_change_log(spark, base_dir))
+    return attribute_changes(ev, ["id"], ["datetime"])
+
+
+FLIGHT_ATTRIBUTE_SPLIT_SQL = _attribute_split_sql("Flight", "id", ["datetime"]).replace(
+    "datetime::VARCHAR AS value", "strftime(datetime, '%Y-%m-%d %H:%M:%S') AS value"
+)

@@ -35,6 +35,7 @@ WITH_SQL = {
     "split_attribute_history": (changelog.split_attribute_history, changelog.SPLIT_ATTRIBUTE_HISTORY_SQL),
     "booking_attribute_split": (changelog.booking_attribute_split, changelog.BOOKING_ATTRIBUTE_SPLIT_SQL),
     "attribute_change_times": (changelog.attribute_change_times, changelog.ATTRIBUTE_CHANGE_TIMES_SQL),
+    "flight_attribute_split": (changelog.flight_attribute_split, changelog.FLIGHT_ATTRIBUTE_SPLIT_SQL),
     "update_client_emails": (commands.update_client_emails, commands.UPDATE_CLIENT_EMAILS_SQL),
     "reschedule_flights": (commands.reschedule_flights, commands.RESCHEDULE_FLIGHTS_SQL),
     "delete_flights_cascade": (commands.delete_flights_cascade, commands.DELETE_FLIGHTS_CASCADE_SQL),
