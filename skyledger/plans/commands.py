@@ -195,3 +195,29 @@ SELECT r.cmd_seq, r.flight_id, r.client_id, free.seat_number,
   CASE WHEN free.seat_number IS NOT NULL THEN 'pending' END AS state
 FROM r LEFT JOIN eligible e USING (cmd_seq) LEFT JOIN free ON free.flight_id = e.flight_id AND free.k = e.k
 """
+
+
+def apply_command_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the whole command batch in cmd_seq order with every constraint checked.
+
+    Writes the new live tables, the change events of accepted commands and the
+    refused commands with their reasons; returns (cmd_seq, accepted, reason)."""
+    from skyledger.operators import command_batch as B
+
+    run = new_run_dir(spark, "apply_command_batch")
+    commands = read_table(spark, base_dir, "command_batch")
+    tables = {
+        "client": read_table(spark, base_dir, "client_snapshot"),
+        "flight": read_table(spark, base_dir, "flight_snapshot"),
+        "booking": read_table(spark, base_dir, "booking_snapshot"),
+        "aircraft": read_table(spark, base_dir, "aircraft"),
+        "airport": read_table(spark, base_dir, "airport"),
+    }
+    decided = B.apply_in_order(commands, tables)
+    decided.write.parquet(f"{run}/decisions")
+    decided = spark.read.parquet(f"{run}/decisions")
+    for name, df in B.final_tables(commands, decided, tables).items():
+        df.write.parquet(f"{run}/tables/{name}")
+    B.change_events(commands, decided, tables).write.parquet(f"{run}/events")
+    commands.join(decided.where(~F.col("accepted")), "cmd_seq").write.parquet(f"{run}/rejected")
+    return decided
