@@ -79,7 +79,7 @@ class _State:
     """Event tables of the current guess, all keyed and ordered by cmd_seq."""
 
     def __init__(self, cmd: DataFrame, accepted: DataFrame, tables: dict[str, DataFrame]):
-        acc = cmd.join(accepted.where("accepted").select("cmd_seq"), "cmd_seq", "left_semi")
+        acc = _frozen(cmd.join(accepted.where("accepted").select("cmd_seq"), "cmd_seq", "left_semi"))
         self.acc = acc
         seq0 = F.lit(BEFORE_BATCH).cast("long")
         # Known-since tables: first moment a key exists (live tables exist before the batch).
@@ -130,11 +130,7 @@ class _State:
         )
         self.email_by_client = email_sets.select(F.col("client_id").alias("_k"), "seq", "email")
         self.email_by_value = email_sets.select(F.col("email").alias("_k"), "seq", "client_id")
-        # Each event table is small next to the batch's plan; fixing them keeps every
-        # later step's plan short.
-        for name in ("client_since", "aircraft_since", "airport_since", "flight_events", "flight_deletes",
-                     "booking_events", "seat_by_booking", "seat_by_place", "email_by_client", "email_by_value"):
-            setattr(self, name, _frozen(getattr(self, name)))
+
 
 
 def _asof(left: DataFrame, key: Column, right: DataFrame, carry: list[str], prefix: str) -> DataFrame:
@@ -248,44 +244,49 @@ def apply_in_order(commands: DataFrame, tables: dict[str, DataFrame]) -> DataFra
         guess = decided.select("cmd_seq", "accepted")
 
 
-def final_tables(commands: DataFrame, decided: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def final_tables(commands: DataFrame, decided: DataFrame, tables: dict[str, DataFrame],
+                 state: _State | None = None) -> dict[str, DataFrame]:
     """The live tables after the accepted commands, applied in order."""
     from skyledger.operators.ordering import latest_per_key
 
-    acc = commands.join(decided.where("accepted").select("cmd_seq"), "cmd_seq", "left_semi")
+    st = state or _State(commands, decided, tables)
+    acc = st.acc
     seq0 = F.lit(BEFORE_BATCH).cast("long")
 
-    def setters(base: DataFrame, key_map: dict[str, str], column: str, creates: str, update: str | None) -> DataFrame:
-        """Latest value of ``column`` per key from the live table and the commands that set it."""
-        names = list(key_map)
-        old = base.select(*[F.col(src).alias(k) for k, src in key_map.items()], F.col(column).alias("v"),
+    def setters(base: DataFrame, keys: dict[str, tuple[str, str]], column: str, creates: str,
+                update: str | None) -> DataFrame:
+        """Latest value of ``column`` per key from the live table and the commands that set it.
+
+        ``keys`` maps each output key to (live table column, command column)."""
+        names = list(keys)
+        old = base.select(*[F.col(src).alias(k) for k, (src, _) in keys.items()], F.col(column).alias("v"),
                           seq0.alias("seq"))
         cmds = [creates] + ([update] if update else [])
-        new = acc.where(_is(*cmds)).select(*[F.col(k) for k in names],
-                                            F.col(_arg(column)).alias("v"), F.col("cmd_seq").alias("seq"))
-        return latest_per_key(old.unionByName(new), names, ["seq"], ["v"], prefix=column + "_").withColumnRenamed(
-            column + "_v", column)
+        new = acc.where(_is(*cmds)).select(*[F.col(arg).alias(k) for k, (_, arg) in keys.items()],
+                                            F.col(column).alias("v"), F.col("cmd_seq").alias("seq"))
+        latest = latest_per_key(old.unionByName(new), names, ["seq"], ["v"])
+        return latest.withColumnRenamed("v", column)
 
-    st = _State(commands, decided, tables)
     # Clients are never deleted by commands.
     client_keys = st.client_since.select(F.col("client_id").alias("id"))
     clients = client_keys
     for col, upd in (("firstname", "update_client_firstname"), ("lastname", "update_client_lastname"),
                      ("email", "update_client_email")):
-        clients = clients.join(setters(tables["client"], {"id": "id"}, col, "create_client", upd)
-                               .withColumnRenamed("id", "id"), "id", "left")
+        clients = clients.join(setters(tables["client"], {"id": ("id", "client_id")}, col, "create_client", upd),
+                               "id", "left")
     flights_live = latest_per_key(st.flight_events, ["_k"], ["seq"], ["live"]).where("live").select(
         F.col("_k").alias("id"))
     flights = flights_live
     for col, upd in (("datetime", "update_flight_datetime"), ("departure_iata_code", None),
                      ("arrival_iata_code", None), ("aircraft_id", None)):
-        flights = flights.join(setters(tables["flight"], {"id": "id"}, col, "create_flight", upd), "id", "left")
+        flights = flights.join(setters(tables["flight"], {"id": ("id", "flight_id")}, col, "create_flight", upd),
+                               "id", "left")
     last_b = latest_per_key(st.booking_events, ["_k"], ["seq"], ["live", "seq"], prefix="b_")
     last_fd = st.flight_deletes.groupBy(F.col("_k").alias("_f")).agg(F.max("seq").alias("fd_seq"))
     bookings_live = last_b.join(last_fd, F.col("_k.flight_id") == F.col("_f"), "left").where(
         F.col("b_live") & (F.col("fd_seq").isNull() | (F.col("fd_seq") < F.col("b_seq")))
     ).select(F.col("_k.flight_id").alias("flight_id"), F.col("_k.client_id").alias("client_id"))
-    keys = {"flight_id": "flight_id", "client_id": "client_id"}
+    keys = {"flight_id": ("flight_id", "flight_id"), "client_id": ("client_id", "client_id")}
     bookings = bookings_live.join(
         setters(tables["booking"], keys, "seat_number", "create_booking", "update_booking_seat"),
         ["flight_id", "client_id"], "left",
@@ -304,17 +305,13 @@ def final_tables(commands: DataFrame, decided: DataFrame, tables: dict[str, Data
     }
 
 
-def _arg(column: str) -> str:
-    """Command argument holding a table column (the flight and client ids keep their names)."""
-    return {"id": "client_id"}.get(column, column)
-
-
-def change_events(commands: DataFrame, decided: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def change_events(commands: DataFrame, decided: DataFrame, tables: dict[str, DataFrame],
+                  state: _State | None = None) -> DataFrame:
     """(cmd_seq, entity, op, flight_id, client_id, id) for accepted commands; deleting a
     flight also deletes every booking of it that is live at that moment. Updates that
     set the value already held still count as accepted but emit no event."""
-    acc = commands.join(decided.where("accepted").select("cmd_seq"), "cmd_seq", "left_semi")
-    st = _State(commands, decided, tables)
+    st = state or _State(commands, decided, tables)
+    acc = st.acc
     entity = (
         F.when(F.col("command").contains("client"), F.lit("Client"))
         .when(F.col("command").contains("booking"), F.lit("Booking"))
@@ -365,3 +362,9 @@ def change_events(commands: DataFrame, decided: DataFrame, tables: dict[str, Dat
     cascade = cascade.where(F.coalesce(F.col("b_live"), F.lit(False))).select(
         "cmd_seq", F.lit("Booking").alias("entity"), F.lit("d").alias("op"), "flight_id", "client_id")
     return events.select("cmd_seq", "entity", "op", "flight_id", "client_id").unionByName(cascade)
+
+
+def outputs(commands: DataFrame, decided: DataFrame, tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The new live tables and the change events of a decided batch."""
+    state = _State(commands, decided, tables)
+    return final_tables(commands, decided, tables, state), change_events(commands, decided, tables, state)

@@ -216,8 +216,9 @@ def apply_command_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     decided = B.apply_in_order(commands, tables)
     decided.write.parquet(f"{run}/decisions")
     decided = spark.read.parquet(f"{run}/decisions")
-    for name, df in B.final_tables(commands, decided, tables).items():
+    new_tables, events = B.outputs(commands, decided, tables)
+    for name, df in new_tables.items():
         df.write.parquet(f"{run}/tables/{name}")
-    B.change_events(commands, decided, tables).write.parquet(f"{run}/events")
+    events.write.parquet(f"{run}/events")
     commands.join(decided.where(~F.col("accepted")), "cmd_seq").write.parquet(f"{run}/rejected")
     return decided
