@@ -108,10 +108,14 @@ def classify(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "partition",
         "offset",
         "value",
+        F.col("key").alias("_raw_key"),
         F.from_json("key", KEY_SCHEMA).alias("_key"),
         F.from_json("value", ENVELOPE_SCHEMA)["payload"].alias("_env"),
     )
-    entity = F.split_part(F.col("_key.schema.name"), F.lit("."), F.lit(3))
+    # The table name is read with a streaming path lookup that stops at schema.name;
+    # filters on the entity are pushed into the scan, where this is evaluated for
+    # every raw record.
+    entity = F.split_part(F.get_json_object("_raw_key", "$.schema.name"), F.lit("."), F.lit(3))
     known = entity.isin(*ENTITIES)
     # The first test reads the aggregated position, which keeps the whole
     # classification (and the JSON parse behind it) above the de-duplicating
@@ -120,7 +124,7 @@ def classify(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     reason = (
         F.when(F.col("offset").isNull(), F.lit("no_position"))
         .when(F.col("value").isNull(), F.lit(None).cast("string"))
-        .when(F.col("_key").isNull() | ~F.coalesce(known, F.lit(False)), F.lit("unknown_table"))
+        .when(~F.coalesce(known, F.lit(False)), F.lit("unknown_table"))
         .when(F.col("_env").isNull(), F.lit("bad_json"))
         .when(~F.coalesce(F.col("_env.op").isin(*VALID_OPS), F.lit(False)), F.lit("bad_op"))
     )
