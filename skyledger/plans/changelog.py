@@ -829,3 +829,66 @@ def flight_attribute_split(spark: SparkSession, base_dir: str) -> DataFrame:
 FLIGHT_ATTRIBUTE_SPLIT_SQL = _attribute_split_sql("Flight", "id", ["datetime"]).replace(
     "datetime::VARCHAR AS value", "strftime(datetime, '%Y-%m-%d %H:%M:%S') AS value"
 )
+
+
+def cdc_merge_current_tables(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Maintain the five current-state tables from the change log: per entity and key the
+    newest event decides (c/u: the key is live with that image, d: the key is removed).
+
+    Each table is rewritten whole from the log's newest events, so running the job
+    again, or after a stop, yields the same tables. Returns (entity, live, deleted)
+    per entity present in the log."""
+    target = target or new_run_dir(spark, "cdc_merge_current_tables")
+    log = stored_change_log(spark, base_dir)
+    counts = []
+    for entity in ("Client", "Flight", "Booking", "Aircraft", "Airport"):
+        keys = list(ENTITY_KEYS[entity])
+        state = latest_state(events_of(spark, base_dir, entity, log), keys, _values(entity))
+        state.where(F.col("status") == "PRESENT").select(*ENTITY_COLUMNS[entity]).write.mode("overwrite").parquet(
+            f"{target}/{entity.lower()}"
+        )
+        counts.append(
+            state.groupBy().agg(
+                F.count(F.lit(1)).alias("_n"),
+                F.sum(F.when(F.col("status") == "PRESENT", 1).otherwise(0)).alias("live"),
+                F.sum(F.when(F.col("status") == "DELETED", 1).otherwise(0)).alias("deleted"),
+            ).where(F.col("_n") > 0).select(F.lit(entity).alias("entity"), F.col("live").cast("long"),
+                                            F.col("deleted").cast("long"))
+        )
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+CDC_MERGE_CURRENT_TABLES_SQL = "WITH " + CDC_LOG_CTE + """
+, last AS (
+  SELECT entity, op FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity, id, iata_code, flight_id, client_id
+                                 ORDER BY event_ts DESC, "partition" DESC, "offset" DESC) AS rn FROM log)
+  WHERE rn = 1)
+SELECT entity, sum(CASE WHEN op <> 'd' THEN 1 ELSE 0 END)::BIGINT AS live,
+       sum(CASE WHEN op = 'd' THEN 1 ELSE 0 END)::BIGINT AS deleted
+FROM last GROUP BY entity
+"""
+
+_LEDGER_TIME_SQL = ("CASE WHEN second(datetime) = 0 THEN strftime(datetime, '%Y-%m-%dT%H:%M') "
+                    "ELSE strftime(datetime, '%Y-%m-%dT%H:%M:%S') END")
+
+PUBLISH_CHANGE_LOG_SQL = "WITH " + CDC_LOG_CTE + f"""
+SELECT 'ledger.client' AS topic, id::VARCHAR AS key, concat_ws('#', op, id, firstname, lastname, email) AS value,
+       event_ts
+FROM log WHERE entity = 'Client' AND id IS NOT NULL AND firstname IS NOT NULL AND lastname IS NOT NULL
+  AND email IS NOT NULL AND NOT (contains(firstname, '#') OR contains(lastname, '#') OR contains(email, '#'))
+UNION ALL
+SELECT 'ledger.flight', id::VARCHAR,
+       concat_ws('#', op, id, {_LEDGER_TIME_SQL}, departure_iata_code, arrival_iata_code, aircraft_id), event_ts
+FROM log WHERE entity = 'Flight' AND id IS NOT NULL AND datetime IS NOT NULL AND departure_iata_code IS NOT NULL
+  AND arrival_iata_code IS NOT NULL AND aircraft_id IS NOT NULL
+  AND NOT (contains(departure_iata_code, '#') OR contains(arrival_iata_code, '#'))
+UNION ALL
+SELECT 'ledger.booking', flight_id || '#' || client_id, concat_ws('#', op, flight_id, client_id, seat_number, state),
+       event_ts
+FROM log WHERE entity = 'Booking' AND flight_id IS NOT NULL AND client_id IS NOT NULL AND seat_number IS NOT NULL
+  AND state IS NOT NULL AND NOT contains(state, '#')
+"""

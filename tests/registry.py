@@ -10,6 +10,8 @@ from skyledger.streaming import monitors, tables
 WITH_SQL = {
     "cdc_ingest": (changelog.cdc_ingest, changelog.CDC_INGEST_SQL),
     "cdc_quarantine": (changelog.cdc_quarantine, changelog.CDC_QUARANTINE_SQL),
+    "cdc_merge_current_tables": (changelog.cdc_merge_current_tables, changelog.CDC_MERGE_CURRENT_TABLES_SQL),
+    "publish_change_log": (ingest.publish_change_log, changelog.PUBLISH_CHANGE_LOG_SQL),
     "latest_client_state": (changelog.latest_client_state, changelog.LATEST_CLIENT_STATE_SQL),
     "latest_flight_state": (changelog.latest_flight_state, changelog.LATEST_FLIGHT_STATE_SQL),
     "latest_booking_state": (changelog.latest_booking_state, changelog.LATEST_BOOKING_STATE_SQL),
