@@ -43,7 +43,7 @@ def stored_change_log(spark: SparkSession, base_dir: str, with_before: bool = Fa
     Jobs that read the log in several branches use this, so the JSON is parsed
     once and every branch scans compact, column-pruned parquet instead."""
     path = new_run_dir(spark, "change_log")
-    change_log(spark, base_dir, with_before).write.partitionBy("entity").parquet(path)
+    change_log(spark, base_dir, with_before).hint("rebalance", "entity").write.partitionBy("entity").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -56,10 +56,13 @@ def events_of(spark: SparkSession, base_dir: str, entity: str, log: DataFrame |
 
 
 def write_change_log(log: DataFrame, path: str) -> None:
-    """Write the typed log partitioned by entity and event date (for pruning by both)."""
+    """Write the typed log partitioned by entity and event date (for pruning by both).
+
+    The rebalance hint groups rows by folder but lets adaptive execution split a
+    folder that holds a large share of the rows over several writer tasks."""
     (
         log.withColumn("event_date", F.to_date("event_ts"))
-        .repartition("entity", "event_date")
+        .hint("rebalance", "entity", "event_date")
         .write.mode("overwrite")
         .partitionBy("entity", "event_date")
         .parquet(path)

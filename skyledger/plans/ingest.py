@@ -23,7 +23,7 @@ def ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ledger_ingest")
     decoded = decode_ledger(read_table(spark, base_dir, "log_records"))
     decoded.rejected.write.mode("overwrite").parquet(f"{run}/quarantine")
-    decoded.events.write.mode("overwrite").partitionBy("entity").parquet(f"{run}/events")
+    decoded.events.hint("rebalance", "entity").write.mode("overwrite").partitionBy("entity").parquet(f"{run}/events")
     return spark.read.parquet(f"{run}/events").select(*LOG_COLUMNS)
 
 
@@ -96,6 +96,8 @@ def append_new_records(spark: SparkSession, records: DataFrame, target: str) ->
         fresh = records.join(published, position, "left_anti")
     except AnalysisException:  # nothing published yet
         fresh = records
+    # Like a topic partition, one writer holds all records of a key, so each key's
+    # records are written in event order.
     (
         fresh.repartition("topic", "key")
         .sortWithinPartitions("topic", "key", *EVENT_ORDER)
