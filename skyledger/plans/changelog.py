@@ -56,12 +56,12 @@ def events_of(spark: SparkSession, base_dir: str, entity: str, log: DataFrame |
 
 
 def write_change_log(log: DataFrame, path: str) -> None:
-    """Write the typed log partitioned by entity and event date (for pruning by both).
+    """Write the typed log partitioned by entity and UTC event date (for pruning by both).
 
     The rebalance hint groups rows by folder but lets adaptive execution split a
     folder that holds a large share of the rows over several writer tasks."""
     (
-        log.withColumn("event_date", F.to_date("event_ts"))
+        log.withColumn("event_date", F.date_from_unix_date(F.floor(F.unix_seconds("event_ts") / 86400).cast("int")))
         .hint("rebalance", "entity", "event_date")
         .write.mode("overwrite")
         .partitionBy("entity", "event_date")

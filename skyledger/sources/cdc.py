@@ -83,7 +83,10 @@ def unique_records(records: DataFrame) -> DataFrame:
     Copies of one record (same topic, partition and offset) collapse too. This is
     a grouped hash aggregate, so heavily repeated records are combined map-side.
     """
-    packed = F.col("partition").cast("long") * F.lit(1 << _OFFSET_BITS) + F.col("offset")
+    fits = (F.col("offset") >= 0) & (F.col("offset") < F.lit(1 << _OFFSET_BITS)) & (F.col("partition") >= 0)
+    packed = F.when(
+        fits, F.col("partition").cast("long") * F.lit(1 << _OFFSET_BITS) + F.col("offset")
+    ).otherwise(F.raise_error(F.lit("record position out of the packable range")))
     first = F.min(packed).alias("_first")
     low = F.lit((1 << _OFFSET_BITS) - 1)
     return records.groupBy("topic", "key", "value").agg(first).select(

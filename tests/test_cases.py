@@ -277,3 +277,15 @@ def test_pre_departure_window(spark):
          (0, 3, 1, 7, 3, dep + day)],
         "partition int, offset long, flight_id long, client_id long, seat_number int, rowtime timestamp")
     assert rows(pre_departure_matches(updates, flights), "offset", "diff") == [(1, 86_400_000), (3, -86_400_000)]
+
+
+def test_rekeyed_images_are_flat_json(spark):
+    from skyledger.plans.changelog import cdc_rekey_json
+    from tests.compare import data_dir
+
+    rows = cdc_rekey_json(spark, data_dir("sf0.001")).collect()
+    assert rows
+    for r in rows:
+        image = json.loads(r["image_json"])
+        assert set(image) == {"id", "firstname", "lastname", "email"} and image["id"] == r["id"]
+        assert r["op"] in ("c", "u", "d")
