@@ -79,30 +79,71 @@ def merge_partials(partials: DataFrame, keys: Sequence[str], fields: Sequence[st
     )
 
 
+def _latest_batch(df: DataFrame | None) -> DataFrame | None:
+    """Rows of the highest batch id in ``df`` (the state left by the last micro-batch)."""
+    if df is None:
+        return None
+    last = df.groupBy().agg(F.max("batch_id").alias("batch_id"))
+    return df.join(last, "batch_id", "left_semi").drop("batch_id")
+
+
 def burst_step(root: str, topic: str, keys: Sequence[str], fields: Sequence[str], outputs: Sequence[str],
                window: str, retention: str, min_count: int):
+    """Micro-batch step of a burst monitor.
+
+    State between micro-batches is two small tables written per batch id: the
+    high-water mark of each topic partition, and the partial counts of the windows
+    that can still change ("open"). A window closes once its end plus the
+    retention is at or before the lowest high-water mark of the topic's
+    partitions: no later record can count in it, so its final row goes to
+    "closed" and it leaves the state. Each micro-batch therefore reads only the
+    open windows, not the whole history.
+    """
+
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        raw = batch.where(F.col("topic") == topic)
-        decoded = decode_streams(raw).withColumn("topic", F.lit(topic))
-        marks = read_batches(spark, root, "high_water", before=batch_id)
-        if marks is not None:
-            last = marks.groupBy().agg(F.max("batch_id").alias("batch_id"))
-            marks = marks.join(last, "batch_id", "left_semi")
-        marked = mark_late(decoded, marks, window, retention)
-        write_batch(window_partials(marked, keys, fields), root, "partials", batch_id)
+        # The micro-batch is read twice (lateness and high-water marks); keep it for the step.
+        decoded = decode_streams(batch.where(F.col("topic") == topic)).withColumn("topic", F.lit(topic)).persist()
+        marks = _latest_batch(read_batches(spark, root, "high_water", before=batch_id))
+        open_before = _latest_batch(read_batches(spark, root, "open", before=batch_id))
         write_batch(high_water(decoded, marks), root, "high_water", batch_id)
-        # Emit the windows this micro-batch touched, with counts merged over all batches so far.
-        touched = read_batches(spark, root, "partials").where(F.col("batch_id") == batch_id).select(
-            *keys, "window_start"
+        # The lowest high-water mark over the topic's partitions (one value per batch).
+        lowest = read_batches(spark, root, "high_water").where(F.col("batch_id") == batch_id).agg(
+            F.min("high_water")
+        ).first()[0]
+        fresh = window_partials(mark_late(decoded, marks, window, retention), keys, fields).withColumn(
+            "_touched", F.lit(True)
         )
-        upto = read_batches(spark, root, "partials").where(F.col("batch_id") <= batch_id)
-        current = merge_partials(upto.join(touched, [*keys, "window_start"], "left_semi"), keys, fields, outputs)
+        if open_before is not None:
+            fresh = fresh.unionByName(open_before.withColumn("_touched", F.lit(False)))
+        low = F.lit(lowest).cast("timestamp")
+        merged = fresh.groupBy(*keys, "window_start", "window_end").agg(
+            F.sum("c").alias("c"), *[F.max(f"_last_{f}").alias(f"_last_{f}") for f in fields],
+            F.max("_touched").alias("_touched"),
+        ).withColumn(
+            "_closed", F.coalesce(F.col("window_end") + F.expr(f"INTERVAL {retention}") <= low, F.lit(False))
+        )
+        write_batch(merged, root, "windows", batch_id)
+        decoded.unpersist()
+        windows = read_batches(spark, root, "windows").where(F.col("batch_id") == batch_id).drop("batch_id")
+        write_batch(windows.where(~F.col("_closed")).drop("_touched", "_closed"), root, "open", batch_id)
+        finished = merge_partials(windows.where(F.col("_closed")), keys, fields, outputs)
+        write_batch(finished.where(F.col("c") >= min_count), root, "closed", batch_id)
+        # Emit the windows this micro-batch touched, with their counts so far.
+        current = merge_partials(windows.where(F.col("_touched")), keys, fields, outputs)
         write_batch(current.where(F.col("c") >= min_count), root, "updates", batch_id)
 
     return step
 
 
+def burst_result(spark: SparkSession, root: str, keys: Sequence[str], fields: Sequence[str],
+                 outputs: Sequence[str], min_count: int) -> DataFrame:
+    """Final rows of a burst monitor: every closed window plus the still-open ones."""
+    closed = read_batches(spark, root, "closed").drop("batch_id")
+    still_open = merge_partials(_latest_batch(read_batches(spark, root, "open")), keys, fields, outputs)
+    return closed.unionByName(still_open.where(F.col("c") >= min_count))
+
+
 def run_bursts(spark: SparkSession, base_dir: str, topic: str, keys: Sequence[str], fields: Sequence[str],
                outputs: Sequence[str], window: str, retention: str, min_count: int, job: str,
                root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -110,8 +151,7 @@ def run_bursts(spark: SparkSession, base_dir: str, topic: str, keys: Sequence[st
     source = read_table_stream(spark, base_dir, "stream_records", max_files_per_trigger)
     run_to_end(source, burst_step(root, topic, keys, fields, outputs, window, retention, min_count),
                f"{root}/_checkpoint")
-    final = merge_partials(read_batches(spark, root, "partials"), keys, fields, outputs)
-    return final.where(F.col("c") >= min_count)
+    return burst_result(spark, root, keys, fields, outputs, min_count)
 
 
 def client_change_bursts(spark: SparkSession, base_dir: str, window: str = "30 seconds", retention: str = "1 day",
