@@ -58,6 +58,7 @@ def top_by_occupancy(occupancies: DataFrame, k: int = 10, extra: tuple[str, ...]
     """
     order = [F.col("occupancy").desc(), F.col("ratio").desc(), F.col("flight_id").asc()]
     top = occupancies.orderBy(*order).limit(k)
+    # The rank window runs over the k rows left after the top-k, not over the table.
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(rank.alias("rank"), "flight_id", *extra, "occupancy")
 

@@ -358,6 +358,7 @@ def top_occupancy_from_log(spark: SparkSession, base_dir: str, k: int = 10) -> D
     occ = both.select("flight_id", "bookings", ratio.alias("ratio"), F.round(ratio, 4).alias("occupancy"))
     order = [F.col("ratio").desc(), F.col("flight_id").asc()]
     top = occ.orderBy(*order).limit(k)
+    # The rank window runs over the k rows left after the top-k.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "flight_id", "bookings", "occupancy"
     )
