@@ -234,7 +234,10 @@ def apply_in_order(commands: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     Returns (cmd_seq, accepted, reason)."""
     cmd = _frozen(local_reason(commands))
     guess = _frozen(cmd.select("cmd_seq", F.col("local_reason").isNull().alias("accepted")))
-    while True:
+    # Round r settles every command whose chain of earlier dependencies is shorter
+    # than r, so more rounds than commands would mean a decision depends on itself.
+    bound = cmd.count() + 1
+    for _ in range(bound + 1):
         decided = _frozen(decide(cmd, guess, tables))
         changed = decided.join(guess.withColumnRenamed("accepted", "_before"), "cmd_seq").where(
             F.col("accepted") != F.col("_before")
@@ -242,6 +245,7 @@ def apply_in_order(commands: DataFrame, tables: dict[str, DataFrame]) -> DataFra
         if changed.isEmpty():
             return decided
         guess = decided.select("cmd_seq", "accepted")
+    raise RuntimeError("command decisions did not settle; a decision depends on itself")
 
 
 def final_tables(commands: DataFrame, decided: DataFrame, tables: dict[str, DataFrame],
