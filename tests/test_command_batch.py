@@ -126,3 +126,27 @@ def test_batch_equals_sequential_simulation(spark, folder):
     got = {r["cmd_seq"]: r["reason"] for r in B.apply_in_order(commands, tables).collect()}
     expected = simulate(commands.toPandas(), {k: v.toPandas() for k, v in tables.items()})
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ordered_booking_requests_equal_sequential_rule(spark, folder):
+    from skyledger.plans.commands import ordered_booking_requests
+
+    base = data_dir(folder)
+    cmds = read_table(spark, base, "command_batch").where("command = 'create_booking'").toPandas()
+    flights = {r for r in read_table(spark, base, "flight_snapshot").toPandas()["id"].dropna()}
+    clients = {r for r in read_table(spark, base, "client_snapshot").toPandas()["id"].dropna()}
+    live = read_table(spark, base, "booking_snapshot").toPandas()
+    seats = {(r.flight_id, r.seat_number) for r in live.itertuples()}
+    holders = {(r.flight_id, r.client_id) for r in live.itertuples()}
+    expected = {}
+    for r in cmds.sort_values("cmd_seq").itertuples():
+        f, c, s = _v(r.flight_id), _v(r.client_id), _v(r.seat_number)
+        ok = (f in flights and c in clients and s is not None and s >= 1
+              and (f, s) not in seats and (f, c) not in holders)
+        if ok:
+            seats.add((f, s))
+            holders.add((f, c))
+        expected[r.cmd_seq] = ok
+    got = {r["cmd_seq"]: r["accepted"] for r in ordered_booking_requests(spark, base).collect()}
+    assert got == expected
