@@ -22,9 +22,23 @@ def ledger_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     with their raw value. Returns the valid events."""
     run = new_run_dir(spark, "ledger_ingest")
     decoded = decode_ledger(read_table(spark, base_dir, "log_records"))
-    decoded.rejected.write.mode("overwrite").parquet(f"{run}/quarantine")
-    decoded.events.write.mode("overwrite").partitionBy("entity").parquet(f"{run}/events")
-    return spark.read.parquet(f"{run}/events").select(*LOG_COLUMNS)
+    # One pass writes both sides: kind=event holds the typed log, kind=rejected the
+    # quarantined raw records with their reason.
+    kind = F.when(F.col("reason").isNull(), F.lit("event")).otherwise(F.lit("rejected"))
+    decoded.records.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind", "entity").parquet(
+        f"{run}/records"
+    )
+    stored = spark.read.parquet(f"{run}/records")
+    return stored.where(F.col("kind") == "event").select(
+        "entity", "op", F.col("record_ts").alias("event_ts"), *LOG_COLUMNS[3:]
+    )
+
+
+def ledger_quarantine(spark: SparkSession, stored_records: str) -> DataFrame:
+    """Quarantined records of a ``ledger_ingest`` output folder, with the raw value and reason."""
+    return spark.read.parquet(stored_records).where(F.col("kind") == "rejected").select(
+        "topic", "partition", "offset", "record_ts", "key", "value", "reason"
+    )
 
 
 def ledger_encode(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ _NUMERIC = {"id", "flight_id", "client_id", "aircraft_id", "seat_number", "seats
 class DecodedLedger(NamedTuple):
     events: DataFrame
     rejected: DataFrame
+    records: DataFrame  # every record with its typed columns and reason (null when valid)
 
 
 def _field(parts: Column, i: int) -> Column:
@@ -84,7 +85,10 @@ def decode_ledger(records: DataFrame) -> DecodedLedger:
     rejected = tagged.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "record_ts", "key", "value", "reason"
     )
-    return DecodedLedger(events, rejected)
+    records_out = tagged.select(
+        "topic", "partition", "offset", "record_ts", "key", "value", "entity", "op", *IMAGE_COLUMNS, "reason"
+    )
+    return DecodedLedger(events, rejected, records_out)
 
 
 class EncodedLedger(NamedTuple):
