@@ -289,3 +289,13 @@ def test_rekeyed_images_are_flat_json(spark):
         image = json.loads(r["image_json"])
         assert set(image) == {"id", "firstname", "lastname", "email"} and image["id"] == r["id"]
         assert r["op"] in ("c", "u", "d")
+
+
+def test_avro_wire_header_is_split(spark):
+    from skyledger.sources.avro import body, schema_id
+
+    # Made-up framed values: magic byte 0, schema id 298, then a body; the second has a bad magic byte.
+    framed = spark.createDataFrame([(bytearray(b"\x00\x00\x00\x01\x2aabc"),), (bytearray(b"\x01\x00\x00\x00\x01x"),)],
+                                   "value binary")
+    got = [(r["sid"], bytes(r["b"])) for r in framed.select(schema_id("value").alias("sid"), body("value").alias("b")).collect()]
+    assert got == [(298, b"abc"), (None, b"x")]
