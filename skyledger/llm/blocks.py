@@ -11,21 +11,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import shuffle_partitions
 
 
 def in_blocks(docs: DataFrame, id_column: str, text_column: str,
-              block_bytes: int = 8 << 20) -> tuple[DataFrame, int]:
-    """``docs`` as (id, text, block), dealt out by block, and the number of blocks.
+              block_bytes: int = 8 << 20, **more: Column) -> tuple[DataFrame, int]:
+    """``docs`` as (id, text, block, ``more``), dealt out by block, and the number of blocks.
 
     The number follows the size of the texts, so a block fits in a task's memory."""
     size = docs.agg(F.sum(F.octet_length(text_column)), F.count(F.lit(1))).first()
     blocks = max(1, math.ceil((size[0] or 0) / block_bytes), math.ceil(size[1] / 100_000))
     block = F.pmod(F.xxhash64(F.col(id_column).cast("long")), F.lit(blocks)).cast("int")
     dealt = docs.select(
-        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), block.alias("block")
+        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), block.alias("block"),
+        *[column.alias(name) for name, column in more.items()],
     )
     return dealt.repartition(max(blocks, shuffle_partitions(docs.sparkSession)), "block"), blocks

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import language_id, mixing, secrets, simhash, substring_dedup, suffix_dedup, toxicity
+from skyledger.llm import decontamination, language_id, language_model, mixing, secrets, simhash, substring_dedup, suffix_dedup, toxicity
+from skyledger.llm.near_duplicates import near_duplicate_groups
 from skyledger.session import work_root
 from skyledger.sources.tables import read_table
 
@@ -81,3 +82,24 @@ def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
 def strings_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remove strings of 400 bytes that occur more than once in the corpus."""
     return suffix_dedup.remove_repeated_strings(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group documents that share three quarters of their five-word shingles, and keep one of each group."""
+    return near_duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document with a language model of nine tenths of them."""
+    scored = language_model.score_texts(read_table(spark, base_dir, "documents"), _fold(10) != 0)
+    return scored.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find runs of ten words that documents share with benchmark items."""
+    found = decontamination.find_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    hit = decontamination.covered_words(F.col("hits"))
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+    )
