@@ -89,6 +89,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         .select("d.id", "d.source", "d.size", (F.col("cell_start") + F.col("in_cell")).alias("start"))
     )
 
+    # Spark takes the blocks for as small as the few rows they are expanded from: never broadcast them.
     taken_blocks = _draw(targets, block_words, shard_slots, max_repeats, seed)
     spans = placed.where("size > 0").select(
         "id", "source", "start", "size",
@@ -96,7 +97,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
     overlap = F.least(F.col("start") + F.col("size"), (F.col("s.block") + 1) * block_words) - F.greatest("start", F.col("s.block") * block_words)
     taken = (
-        spans.alias("s").join(taken_blocks.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")) & (F.col("s.block") == F.col("t.block")))
+        spans.alias("s").join(taken_blocks.hint("merge").alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")) & (F.col("s.block") == F.col("t.block")))
         .groupBy("s.id").agg(F.sum(overlap * F.col("times")).alias("taken"))
     )
     return (

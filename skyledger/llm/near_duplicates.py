@@ -8,8 +8,8 @@ candidates; a link counts only after a comparison of the full shingle sets.
 
 Groups of copies may be large, so candidates are never all paired. Equal sets are
 one class with one representative. In each shared bucket, members are compared
-with a single hub first; only members that are still in different components
-after that are compared with each other.
+with a single hub first; only where different components are left after that are
+they compared with each other, in tiles.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ from skyledger.session import work_root
 
 COORDINATES = 128
 BAND = 4  # coordinates per band; 32 bands miss a pair of similarity 0.75 five times in a million
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
+TILE = 512  # documents of a large family that one task compares with as many others
+_COLUMNS = 4096
 
 
 def shingle_sets(raw: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +97,33 @@ def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "shingles"])
 
 
+def _linked(least: int) -> object:
+    """Compare all documents of a tile pair at once; each gets the smallest id that links lead to."""
+    def compare(table: pa.Table) -> pa.Table:
+        packed = [x.as_buffer() for x in table.column("shingles")]
+        sizes = np.array([b.size // 8 for b in packed])
+        _, column, times = np.unique(np.frombuffer(b"".join(packed), np.uint64), return_inverse=True, return_counts=True)
+        column, row = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column], np.repeat(np.arange(len(sizes)), sizes)
+        shared = np.zeros((len(sizes), len(sizes)), np.float32)
+        for first in range(0, int((times > 1).sum()), _COLUMNS):  # the sets as rows of ones, some shingles at a time
+            part = np.flatnonzero((column >= first) & (column < first + _COLUMNS))
+            ones = np.zeros((len(sizes), _COLUMNS), np.float32)
+            ones[row[part], column[part] - first] = 1
+            shared += ones @ ones.T
+        alike = 100 * shared >= least * (sizes[:, None] + sizes - shared)
+        ids = table.column("id").to_numpy()
+        best = ids
+        while True:
+            reached = np.where(alike, best, np.iinfo(np.int64).max).min(axis=1)
+            if (reached == best).all():
+                break
+            best = reached
+        moved = best != ids
+        return pa.table({"a": best[moved], "b": ids[moved]})
+
+    return compare
+
+
 def _confirmed(least: int) -> object:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,6 +153,31 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
+def _between_components(buckets: DataFrame, labels: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """Links (a, b) that connect different components of documents with a bucket in common.
+
+    Documents that buckets connect are a family. In a family of one component nothing
+    is left to find. Elsewhere all but the largest component are compared with the
+    whole family, in tiles of bounded size; tasks return links, not pairs."""
+    firsts = buckets.groupBy("key").agg(F.min("id").alias("a"))
+    own = labels.select("id", F.col("id").alias("component"))
+    families = merge_components(own, buckets.join(firsts, "key").where("id != a").select("a", F.col("id").alias("b")).distinct())
+    placed = families.withColumnRenamed("component", "family").join(labels, "id")
+    parts = placed.groupBy("family", "component").agg(F.count(F.lit(1)).alias("members"))
+    plan = parts.groupBy("family").agg(F.max(F.struct("members", F.col("component").alias("main"))).alias("m"), F.sum("members").alias("all")).where("all > m.members")
+    tiles = lambda members: F.ceil(members / TILE)
+    plan = plan.select("family", "m.main", tiles(F.col("m.members")).alias("main_tiles"), tiles(F.col("all") - F.col("m.members")).alias("rest_tiles"))
+    within = lambda count: F.pmod(F.xxhash64("id"), count)
+    tile = F.when(F.col("component") == F.col("main"), within(F.col("main_tiles"))).otherwise(F.col("main_tiles") + within(F.col("rest_tiles")))
+    dealt = (
+        placed.join(plan, "family").withColumn("tile", tile)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("main_tiles") + F.col("rest_tiles") - 1)))
+        .where(F.greatest("tile", "other") >= F.col("main_tiles"))
+        .select("family", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "id")
+    )
+    return dealt.join(sets, "id").groupBy("family", "low", "high").applyInArrow(_linked(least_percent), "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_percent: int = 75) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` (the smallest id that links
     lead to, its own included) and ``kept``, true for that smallest document.
@@ -164,12 +218,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
             break
         links = links.union(found)
         labels = merge_components(labels, found)
-    placed = buckets.join(labels, "id")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = placed.join(mixed.select("key"), "key")
-    left, right = (rest.select("key", F.col("id").alias(s), F.col("component").alias(f"{s}_in"), F.col("n").alias(f"{s}_n")) for s in "ab")
-    pairs = left.join(right, "key").where((F.col("a_in") < F.col("b_in")) & fits(F.col("a_n"), F.col("b_n"))).select("a", "b").distinct()
-    labels = merge_components(labels, confirm(pairs))
+    labels = merge_components(labels, _between_components(buckets, labels, sets, least_percent))
 
     classes = classes.join(labels, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
