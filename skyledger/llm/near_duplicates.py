@@ -26,7 +26,6 @@ from skyledger.session import work_root
 
 COORDINATES = 128
 BAND = 4  # coordinates per band; 32 bands miss a pair of similarity 0.75 five times in a million
-HUB_ROUNDS = 2
 TILE = 512  # documents of a large family that one task compares with as many others
 _COLUMNS = 4096
 
@@ -197,27 +196,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     candidates = buckets.select("id").distinct()
     sets = texts.join(candidates, "id").mapInArrow(_packed_sets, "id long, shingles binary").checkpoint()
     labels = candidates.select("id", F.col("id").alias("component")).checkpoint()
-    links = labels.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        side = lambda s: sets.select(F.col("id").alias(s), F.col("shingles").alias(f"{s}_set"))
-        return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_confirmed(least_percent), "a long, b long, alike boolean").where("alike").select("a", "b").checkpoint()
-
-    # Sizes alone rule a pair out if the smaller set is too small a share of the larger.
-    fits = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * least_percent
-    for _ in range(HUB_ROUNDS):
-        # The hub of a bucket is the member with most links so far, then the smallest id.
-        degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
-        placed = buckets.join(labels, "id").join(degree, "id", "left")
-        hubs = placed.groupBy("key").agg(F.min(F.struct(-F.coalesce("links", F.lit(0)), F.col("id").alias("hub"), F.col("component").alias("hub_in"), F.col("n").alias("hub_n"))).alias("h"))
-        pairs = placed.join(hubs.select("key", "h.hub", "h.hub_in", "h.hub_n"), "key").where((F.col("component") != F.col("hub_in")) & fits(F.col("n"), F.col("hub_n")))
-        # Each member meets the hub it shares most buckets with.
-        best = pairs.groupBy("id", "hub").agg(F.count(F.lit(1)).alias("times")).groupBy("id").agg(F.max(F.struct("times", -F.col("hub"))).alias("m"))
-        found = confirm(best.select(F.col("id").alias("b"), (-F.col("m.col2")).alias("a")))
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        labels = merge_components(labels, found)
+
+    # Each member meets one hub, the smallest id of the most buckets; sizes alone rule some out.
+    hubs = buckets.groupBy("key").agg(F.min(F.struct(F.col("id").alias("hub"), F.col("n").alias("hub_n"))).alias("h"))
+    fits = F.least("n", "h.hub_n") * 100 >= F.greatest("n", "h.hub_n") * least_percent
+    pairs = buckets.join(hubs, "key").where((F.col("id") != F.col("h.hub")) & fits).groupBy("id", "h.hub").agg(F.count(F.lit(1)).alias("times"))
+    best = pairs.groupBy(F.col("id").alias("b")).agg(F.max_by("hub", F.struct("times", -F.col("hub"))).alias("a"))
+    side = lambda s: sets.select(F.col("id").alias(s), F.col("shingles").alias(f"{s}_set"))
+    alike = best.join(side("b"), "b").join(side("a"), "a").mapInArrow(_confirmed(least_percent), "a long, b long, alike boolean")
+    labels = merge_components(labels, alike.where("alike").select("a", "b"))
     labels = merge_components(labels, _between_components(buckets, labels, sets, least_percent))
 
     classes = classes.join(labels, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
