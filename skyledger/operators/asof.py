@@ -27,6 +27,7 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, order: Sequence[str
     rows that tie on ``order`` are ranked by ``right_tiebreak``. Left rows with no
     such right row get nulls. Every left row is kept.
     """
+    right = right.where(F.col(key).isNotNull())  # a null key matches nothing
     order = list(order)
     tiebreak = list(right_tiebreak)
     left_side, right_side = (1, 0) if inclusive else (0, 1)

@@ -24,7 +24,7 @@ def attribute_changes(events: DataFrame, keys: Sequence[str], attributes: Sequen
     previous event image (any op) or that is a create: keys, attribute, changed_at
     (the event time) and value as text. When two rows share (key, attribute,
     changed_at), the later event wins."""
-    numbered = number_within_key(events.select(*keys, *attributes, *order, "op"), keys, order, "version")
+    numbered = number_within_key(events.select(*keys, *attributes, *order, "op"), keys, order, "version").withColumn("version", F.col("version").cast("int"))
     prev = with_previous(numbered, keys, "version", list(attributes))
     rows = []
     for a in attributes:
@@ -47,7 +47,7 @@ def attribute_change_times(events: DataFrame, keys: Sequence[str], attributes: S
     """Per event (version 1, 2, ... per key): the image's values and, per attribute,
     ``<attribute>_since``: the event time of the first version of the unbroken run of
     equal values ending at this version."""
-    numbered = number_within_key(events.select(*keys, *attributes, *order, "op"), keys, order, "version")
+    numbered = number_within_key(events.select(*keys, *attributes, *order, "op"), keys, order, "version").withColumn("version", F.col("version").cast("int"))
     prev = with_previous(numbered, keys, "version", list(attributes))
     exprs = {}
     for a in attributes:

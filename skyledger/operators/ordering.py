@@ -78,7 +78,7 @@ def number_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     joined = _join_renamed(tagged, spans, [*keys, "_part"], "inner")
-    number = (F.col("_pos") - F.col("_first") + F.col("_before") + F.lit(1)).cast("int")
+    number = (F.col("_pos") - F.col("_first") + F.col("_before") + F.lit(1)).cast("long")
     return joined.select(*df.columns, number.alias(out))
 
 

@@ -58,7 +58,7 @@ def version_history(events: DataFrame, keys: Sequence[str], values: Sequence[str
     Numbering spreads a busy key over many tasks (``number_within_key``); the
     status comes from a per-key aggregate joined back.
     """
-    numbered = number_within_key(events.select(*keys, *values, *order, "op"), keys, order, "version")
+    numbered = number_within_key(events.select(*keys, *values, *order, "op"), keys, order, "version").withColumn("version", F.col("version").cast("int"))
     status = latest_per_key(events, keys, order, ["op"], prefix="_last_")
     joined = numbered.join(status, [*keys], "inner")
     return joined.select(

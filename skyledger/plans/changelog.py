@@ -36,15 +36,18 @@ def change_log(spark: SparkSession, base_dir: str, with_before: bool = False) ->
     return cdc_log(read_table(spark, base_dir, "cdc_records"), with_before)
 
 
-def stored_change_log(spark: SparkSession, base_dir: str, with_before: bool = False) -> DataFrame:
+def stored_change_log(spark: SparkSession, base_dir: str, with_before: bool = False, entity: str | None = None) -> DataFrame:
     """Decode the folder's CDC export once, write the typed log (partitioned by entity) to
-    the work folder and return the stored copy.
+    the work folder and return the stored copy, of one ``entity`` only if given.
 
     Jobs that read the log in several branches use this, so the JSON is parsed
     once and every branch scans compact, column-pruned parquet instead."""
     path = new_run_dir(spark, "change_log")
-    change_log(spark, base_dir, with_before).write.partitionBy("entity").parquet(path)
-    return spark.read.parquet(path)
+    log = change_log(spark, base_dir, with_before)
+    if entity:
+        log = log.where(F.col("entity") == entity)
+    log.write.partitionBy("entity").parquet(path)
+    return spark.read.schema(log.schema).parquet(path)  # an empty log has no file to tell its columns
 
 
 def events_of(spark: SparkSession, base_dir: str, entity: str, log: DataFrame | None = None) -> DataFrame:
@@ -76,8 +79,9 @@ def cdc_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "cdc_ingest")
     decoded = decode_cdc(read_table(spark, base_dir, "cdc_records"))
     write_change_log(decoded.events, f"{run}/change_log")
+    schema = decoded.events.select(*LOG_COLUMNS).schema
     decoded.quarantine.write.mode("overwrite").parquet(f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/change_log").select(*LOG_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{run}/change_log").select(*LOG_COLUMNS)
 
 
 def cdc_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,17 +133,17 @@ def current_flights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def client_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = stored_change_log(spark, base_dir)
+    log = stored_change_log(spark, base_dir, entity="Client")
     return version_history(events_of(spark, base_dir, "Client", log), ["id"], _values("Client"))
 
 
 def flight_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = stored_change_log(spark, base_dir)
+    log = stored_change_log(spark, base_dir, entity="Flight")
     return version_history(events_of(spark, base_dir, "Flight", log), ["id"], _values("Flight"))
 
 
 def booking_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = stored_change_log(spark, base_dir)
+    log = stored_change_log(spark, base_dir, entity="Booking")
     return version_history(events_of(spark, base_dir, "Booking", log), ["flight_id", "client_id"], _values("Booking"))
 
 
@@ -218,7 +222,7 @@ def reconcile_client_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
     versions counts the key's logged events."""
     snapshot = read_table(spark, base_dir, "client_snapshot")
-    events = events_of(spark, base_dir, "Client", stored_change_log(spark, base_dir))
+    events = events_of(spark, base_dir, "Client", stored_change_log(spark, base_dir, entity="Client"))
     counts = events.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
     keys = (
         snapshot.select("id")
@@ -240,7 +244,7 @@ def seat_occupant(spark: SparkSession, base_dir: str) -> DataFrame:
         "flight_id", "seat_number", F.col("client_id").alias("_live_client")
     )
     live = latest_per_key(live, ["flight_id", "seat_number"], ["_live_client"], ["_live_client"])
-    log = stored_change_log(spark, base_dir, with_before=True)
+    log = stored_change_log(spark, base_dir, with_before=True, entity="Booking")
     index = seat_index(booking_events_with_before(spark, base_dir, log))
     last_occupied = latest_per_key(
         index.where(F.col("change") == "occupied"), ["flight_id", "seat_number"], EVENT_ORDER, ["client_id"],
@@ -595,7 +599,7 @@ def split_attribute_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Client changes fanned out to one timestamped history per attribute."""
     from skyledger.operators.history import attribute_changes
 
-    ev = events_of(spark, base_dir, "Client", stored_change_log(spark, base_dir))
+    ev = events_of(spark, base_dir, "Client", stored_change_log(spark, base_dir, entity="Client"))
     return attribute_changes(ev, ["id"], ["firstname", "lastname", "email"])
 
 
@@ -603,7 +607,7 @@ def booking_attribute_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Booking changes fanned out to the seat and state histories."""
     from skyledger.operators.history import attribute_changes
 
-    ev = events_of(spark, base_dir, "Booking", stored_change_log(spark, base_dir))
+    ev = events_of(spark, base_dir, "Booking", stored_change_log(spark, base_dir, entity="Booking"))
     return attribute_changes(ev, ["flight_id", "client_id"], ["seat_number", "state"])
 
 
@@ -611,7 +615,7 @@ def attribute_change_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per client version, when each attribute last really changed."""
     from skyledger.operators.history import attribute_change_times as change_times
 
-    ev = events_of(spark, base_dir, "Client", stored_change_log(spark, base_dir))
+    ev = events_of(spark, base_dir, "Client", stored_change_log(spark, base_dir, entity="Client"))
     return change_times(ev, ["id"], ["firstname", "lastname", "email"])
 
 
@@ -826,7 +830,7 @@ def flight_attribute_split(spark: SparkSession, base_dir: str) -> DataFrame:
     (id, attribute='datetime', changed_at, value as yyyy-MM-dd HH:mm:ss text)."""
     from skyledger.operators.history import attribute_changes
 
-    ev = events_of(spark, base_dir, "Flight", stored_change_log(spark, base_dir))
+    ev = events_of(spark, base_dir, "Flight", stored_change_log(spark, base_dir, entity="Flight"))
     return attribute_changes(ev, ["id"], ["datetime"])
 
 

@@ -27,14 +27,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write intermediate tables, checkpoints and outputs to.
 
     It is the folder named by ``spark.checkpoint.dir``. When the session has
-    none, the session's warehouse folder is used instead (shared storage on a
-    cluster), and the checkpoint folder is pointed there so that
-    ``DataFrame.checkpoint()`` works.
+    none, a local session uses its warehouse folder, and the checkpoint folder is
+    pointed there so that ``DataFrame.checkpoint()`` works; on a cluster a missing
+    setting is an error, as executors would write to their own disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_skyledger"
         spark.sparkContext.setCheckpointDir(root + "/checkpoints")
     return root.rstrip("/")

@@ -25,7 +25,7 @@ def schema_id(value: Column | str) -> Column:
 def body(value: Column | str) -> Column:
     """The Avro body of a framed value (the bytes after the 5-byte header)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.substring(v, HEADER_BYTES + 1, 1 << 30)
+    return F.substr(v, F.lit(HEADER_BYTES + 1))
 
 
 def decode_avro_values(records: DataFrame, writer_schema_json: str, value_column: str = "value") -> DataFrame:

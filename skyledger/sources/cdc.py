@@ -71,10 +71,9 @@ class DecodedCdc(NamedTuple):
     quarantine: DataFrame
 
 
-# A record position (partition, offset) packed into one long, so the de-duplicating
-# aggregate keeps a fixed-width buffer and Spark can use a hash aggregate. Offsets
-# must stay below 2**40 (about 1.1 trillion records per topic partition).
-_OFFSET_BITS = 40
+# A record position (partition, offset) packed into one decimal, so the de-duplicating
+# aggregate keeps a fixed-width buffer and Spark can use a hash aggregate.
+_OFFSETS = 1 << 63
 
 
 def unique_records(records: DataFrame) -> DataFrame:
@@ -83,16 +82,12 @@ def unique_records(records: DataFrame) -> DataFrame:
     Copies of one record (same topic, partition and offset) collapse too. This is
     a grouped hash aggregate, so heavily repeated records are combined map-side.
     """
-    fits = (F.col("offset") >= 0) & (F.col("offset") < F.lit(1 << _OFFSET_BITS)) & (F.col("partition") >= 0)
-    packed = F.when(
-        fits, F.col("partition").cast("long") * F.lit(1 << _OFFSET_BITS) + F.col("offset")
-    ).otherwise(F.raise_error(F.lit("record position out of the packable range")))
-    first = F.min(packed).alias("_first")
-    low = F.lit((1 << _OFFSET_BITS) - 1)
+    span = F.lit(str(_OFFSETS)).cast("decimal(19,0)")
+    first = F.min(F.col("partition").cast("decimal(10,0)") * span + F.col("offset")).alias("_first")
     return records.groupBy("topic", "key", "value").agg(first).select(
         "topic",
-        F.shiftright("_first", _OFFSET_BITS).cast("int").alias("partition"),
-        F.col("_first").bitwiseAND(low).alias("offset"),
+        F.expr(f"_first div {_OFFSETS}BD").cast("int").alias("partition"),
+        (F.col("_first") % span).cast("long").alias("offset"),
         "key",
         "value",
     )

@@ -18,7 +18,7 @@ _BOM = "﻿"
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line, trailing empty fields dropped."""
-    trimmed = F.regexp_replace(line, ",+$", "")
+    trimmed = F.regexp_replace(line, r",+\z", "")  # "$" would also match before a final line ending
     return F.split(trimmed, ",", -1)
 
 

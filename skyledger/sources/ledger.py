@@ -39,7 +39,7 @@ def decode_ledger(records: DataFrame) -> DecodedLedger:
     count, a non-integer number or an unparsable time, with the reason.
     """
     suffix = F.split_part(F.col("topic"), F.lit("."), F.lit(2))
-    entity = F.concat(F.upper(F.substring(suffix, 1, 1)), F.substring(suffix, 2, 1 << 20))
+    entity = F.concat(F.upper(F.substring(suffix, 1, 1)), F.substr(suffix, F.lit(2)))
     parts = F.split(F.col("value"), "#", -1)
     df = records.select(
         "topic", "partition", "offset", "record_ts", "key", "value",

@@ -95,8 +95,8 @@ def burst_step(root: str, topic: str, keys: Sequence[str], fields: Sequence[str]
     high-water mark of each topic partition, and the partial counts of the windows
     that can still change ("open"). A window closes once its end plus the
     retention is at or before the lowest high-water mark of the topic's
-    partitions: no later record can count in it, so its final row goes to
-    "closed" and it leaves the state. Each micro-batch therefore reads only the
+    partitions seen so far. It then leaves the state for "closed", with its partial
+    counts: a partition seen later may still add to it, and results merge both. Each micro-batch therefore reads only the
     open windows, not the whole history.
     """
 
@@ -127,10 +127,15 @@ def burst_step(root: str, topic: str, keys: Sequence[str], fields: Sequence[str]
         decoded.unpersist()
         windows = read_batches(spark, root, "windows").where(F.col("batch_id") == batch_id).drop("batch_id")
         write_batch(windows.where(~F.col("_closed")).drop("_touched", "_closed"), root, "open", batch_id)
-        finished = merge_partials(windows.where(F.col("_closed")), keys, fields, outputs)
-        write_batch(finished.where(F.col("c") >= min_count), root, "closed", batch_id)
+        # A partition that starts late can still add to a closed window: keep its partial counts whole.
+        closed_before = read_batches(spark, root, "closed", before=batch_id)
+        write_batch(windows.where(F.col("_closed")).drop("_touched", "_closed"), root, "closed", batch_id)
         # Emit the windows this micro-batch touched, with their counts so far.
-        current = merge_partials(windows.where(F.col("_touched")), keys, fields, outputs)
+        touched = windows.where(F.col("_touched")).drop("_touched")
+        if closed_before is not None:
+            late = touched.where(F.col("_closed")).select(*keys, "window_start")
+            touched = touched.drop("_closed").unionByName(closed_before.drop("batch_id").join(late, [*keys, "window_start"], "left_semi"))
+        current = merge_partials(touched, keys, fields, outputs)
         write_batch(current.where(F.col("c") >= min_count), root, "updates", batch_id)
 
     return step
@@ -138,10 +143,10 @@ def burst_step(root: str, topic: str, keys: Sequence[str], fields: Sequence[str]
 
 def burst_result(spark: SparkSession, root: str, keys: Sequence[str], fields: Sequence[str],
                  outputs: Sequence[str], min_count: int) -> DataFrame:
-    """Final rows of a burst monitor: every closed window plus the still-open ones."""
+    """Final rows of a burst monitor: the partial counts of closed and still-open windows, added up."""
     closed = read_batches(spark, root, "closed").drop("batch_id")
-    still_open = merge_partials(_latest_batch(read_batches(spark, root, "open")), keys, fields, outputs)
-    return closed.unionByName(still_open.where(F.col("c") >= min_count))
+    still_open = _latest_batch(read_batches(spark, root, "open"))
+    return merge_partials(closed.unionByName(still_open), keys, fields, outputs).where(F.col("c") >= min_count)
 
 
 def run_bursts(spark: SparkSession, base_dir: str, topic: str, keys: Sequence[str], fields: Sequence[str],

@@ -68,3 +68,20 @@ def test_stream_equals_batch_after_restart(spark, tmp_root, name):
     batches = len([f for f in os.listdir(os.path.join(root, "_checkpoint", "commits")) if f.isdigit()])
     assert batches == PARTS
     assert_same_rows(result, duckdb_frame(src, sql))
+
+
+@pytest.mark.parametrize("name", ["client_change_bursts", "seat_change_bursts"])
+@pytest.mark.parametrize("backwards", [False, True])
+def test_bursts_count_partitions_that_arrive_one_by_one(spark, tmp_root, name, backwards):
+    table, job, sql = CASES[name]
+    src = data_dir("sf0.001")
+    records = pq.read_table(os.path.join(src, f"{table}.parquet"))
+    folder = os.path.join(tmp_root, "input", f"{table}.parquet")
+    os.makedirs(folder)
+    partitions = sorted(set(records.column("partition").to_pylist()), reverse=backwards)
+    for i, partition in enumerate(partitions):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(records.filter(pc.equal(records.column("partition"), partition)), path)
+        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))  # files are read in the order of their times
+    result = job(spark, os.path.join(tmp_root, "input"), root=os.path.join(tmp_root, "job"), max_files_per_trigger=1)
+    assert_same_rows(result, duckdb_frame(src, sql))
