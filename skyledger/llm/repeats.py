@@ -24,6 +24,7 @@ from skyledger.llm.arrays import RangeHash, pieces, sliding_minimum, text_bytes
 from skyledger.llm.blocks import in_blocks
 
 _REPEATED, _SENT = 1, 2
+_COMPARED_BYTES = 4 << 20  # about what a shard compares at once
 
 
 @dataclass(frozen=True)
@@ -106,6 +107,12 @@ def _rows(block: int, columns: dict[str, list]) -> pa.Table:
         name: pa.array(v, pa.int32() if name == "shard" else pa.binary()) for name, v in columns.items()}})
 
 
+def _gathered(sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Places of the elements of ``chosen`` runs, where runs of ``sizes`` stand end to end."""
+    firsts, own = np.cumsum(sizes) - sizes, sizes[chosen]
+    return np.arange(own.sum()) + np.repeat(firsts[chosen] - np.cumsum(own) + own, own)
+
+
 def remove_repeats(docs: DataFrame, how: Windows, finish: Callable[[pa.Table, Segments, np.ndarray], pa.Table], schema: str,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Mark all items that repeated windows cover and let ``finish`` report on each block.
@@ -155,14 +162,16 @@ def remove_repeats(docs: DataFrame, how: Windows, finish: Callable[[pa.Table, Se
         return status, shard
 
     def send(texts: pa.Table, settled: pa.Table) -> pa.Table:
-        own, out = segments(texts, how), {"shard": [], "status": [], "sizes": [], "owners": [], "items": []}
+        own, out = segments(texts, how), {"shard": [], "status": [], "anchors": [], "sizes": [], "owners": [], "items": []}
         status, shard = statuses(own, settled)
         for s in settled.column("shard").to_pylist():
-            mine = own.sample[np.flatnonzero((shard == s) & (status & _SENT > 0))]
+            sent = np.flatnonzero((shard == s) & (status & _SENT > 0))
+            mine = own.sample[sent]
             sizes = own.count[mine] + how.length - 1
             spread = np.arange(sizes.sum()) + np.repeat(own.start[mine] - np.concatenate([[0], np.cumsum(sizes)])[:-1], sizes)
             out["shard"].append(s)
             out["status"].append(status[shard == s].tobytes())
+            out["anchors"].append(own.anchor[sent].tobytes())
             out["sizes"].append(sizes.astype(np.int32).tobytes())
             out["owners"].append(own.owner[mine].tobytes())
             out["items"].append(own.values[spread].tobytes())
@@ -171,9 +180,14 @@ def remove_repeats(docs: DataFrame, how: Windows, finish: Callable[[pa.Table, Se
     def match(table: pa.Table) -> pa.Table:
         joined = lambda name, dtype: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
         size = joined("sizes", np.int32).astype(np.int64)
-        flags = np.zeros(0, bool)
-        if len(size):
-            flags = how.matcher(joined("items", how.dtype), np.concatenate([[0], np.cumsum(size)]), size - how.length + 1, joined("owners", np.int64))
+        counts, anchors, owners, items = size - how.length + 1, joined("anchors", np.uint32), joined("owners", np.int64), joined("items", how.dtype)
+        flags = np.zeros(counts.sum(), bool)
+        parts = items.nbytes // _COMPARED_BYTES + 1
+        part = anchors // shards % parts
+        for mine in (np.flatnonzero(part == p) for p in range(parts)):  # equal anchors stay together
+            if len(mine):
+                found = how.matcher(items[_gathered(size, mine)], np.concatenate([[0], np.cumsum(size[mine])]), counts[mine], owners[mine])
+                flags[_gathered(counts, mine)] = found
         groups = [int((np.frombuffer(x, np.int32).astype(np.int64) - how.length + 1).sum()) for x in table.column("sizes").to_pylist()]
         parts = np.split(flags, np.cumsum(groups)[:-1])
         return table.select(["block", "shard", "status"]).append_column("flags", pa.array([np.packbits(p).tobytes() for p in parts], pa.binary()))
@@ -207,6 +221,6 @@ def remove_repeats(docs: DataFrame, how: Windows, finish: Callable[[pa.Table, Se
     by_block = dealt.groupBy("block")
     asked = by_block.applyInArrow(ask, "block int, shard int, packed binary")
     settled = asked.groupBy("shard").applyInArrow(settle, "block int, shard int, status binary")
-    sent = by_block.cogroup(settled.groupBy("block")).applyInArrow(send, "block int, shard int, status binary, sizes binary, owners binary, items binary")
+    sent = by_block.cogroup(settled.groupBy("block")).applyInArrow(send, "block int, shard int, status binary, anchors binary, sizes binary, owners binary, items binary")
     matched = sent.groupBy("shard").applyInArrow(match, "block int, shard int, status binary, flags binary")
     return by_block.cogroup(matched.groupBy("block")).applyInArrow(report, schema)
