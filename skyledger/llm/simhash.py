@@ -17,6 +17,7 @@ BITS = 64
 _SPACES = r"[\x20\x09-\x0D]+"
 _LONGEST = 16  # a word's weight is the square of its length, up to this many letters
 _EVEN_BITS = 0x0000000100000001
+_BROADCAST_ROWS = 1_000_000  # of three short columns
 
 
 def fingerprints_of(df: DataFrame, key: str, texts: dict[str, str]) -> DataFrame:
@@ -102,7 +103,10 @@ def with_next(df: DataFrame, key: str, column: str, out: str, rows_per_range: in
     if not firsts:
         return df.withColumn(out, F.col(column))
     before = [(row["_first"], firsts[i - 1]["_range"], True) for i, row in enumerate(firsts)]
-    copies = df.join(df.sparkSession.createDataFrame(before, f"{key} long, _range int, _copy boolean"), key)
+    before = df.sparkSession.createDataFrame(before, f"{key} long, _range int, _copy boolean")
+    if len(firsts) <= _BROADCAST_ROWS:  # then the table stays where it is
+        before = F.broadcast(before)
+    copies = df.join(before, key)
     following = Window.partitionBy("_range").orderBy("_copy", key)
     return (
         ranged.unionByName(copies).withColumn(out, F.lead(column).over(following))
