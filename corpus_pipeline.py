@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import decontamination, language_id, mixing, secrets
 from skyledger.llm.near_duplicates import near_duplicate_groups
-from skyledger.session import new_run_dir
+from skyledger.session import new_run_dir, work_root
 from skyledger.sources.tables import read_table
 
 
@@ -23,9 +23,14 @@ def keep_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of each group of near duplicates.
+
+    Rows that repeat in every column count once; rows without an id are in no group and stay."""
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():  # texts are shuffled for this only where ids repeat
+        work_root(spark)  # makes sure a shared checkpoint folder is set
+        docs = docs.dropDuplicates().checkpoint()
+    gone = near_duplicate_groups(docs).where("not kept").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

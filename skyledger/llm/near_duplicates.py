@@ -184,7 +184,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     Texts are sets of five-word shingles in lower case; a shorter text is one
     shingle of all its words. Documents are linked when the shingles they share
     are at least ``least_percent`` of those that either has. Null, empty and blank
-    texts are linked with nothing. Ids must be unique and not null."""
+    texts are linked with nothing. Repeated rows each get the same answer. A row without
+    an id joins the group of an equal text; with none it has no group and is kept."""
     work_root(docs.sparkSession)  # makes sure a shared checkpoint folder is set
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = texts.mapInArrow(_sketched, "id long, n long, digest binary, keys array<long>").checkpoint()
@@ -210,4 +211,5 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     classes = classes.join(labels, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
     return sketches.join(classes, "digest", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"),
+        F.coalesce(F.col("id") == component, component.isNull()).alias("kept"))
