@@ -595,20 +595,27 @@ FROM occ ORDER BY ratio DESC, flight_id LIMIT 10
 # ---------------------------------------------------------------- attribute history
 
 
+def _written_by_attribute(spark: SparkSession, changes: DataFrame, job: str) -> DataFrame:
+    """Write one table per attribute (folders ``attribute=<name>``) and return all of them as stored."""
+    path = new_run_dir(spark, job)
+    changes.write.partitionBy("attribute").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path).select(changes.columns)
+
+
 def split_attribute_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Client changes fanned out to one timestamped history per attribute."""
+    """Client changes fanned out to one timestamped history table per attribute."""
     from skyledger.operators.history import attribute_changes
 
     ev = events_of(spark, base_dir, "Client", stored_change_log(spark, base_dir, entity="Client"))
-    return attribute_changes(ev, ["id"], ["firstname", "lastname", "email"])
+    return _written_by_attribute(spark, attribute_changes(ev, ["id"], ["firstname", "lastname", "email"]), "client_attributes")
 
 
 def booking_attribute_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Booking changes fanned out to the seat and state histories."""
+    """Booking changes fanned out to a seat and a state history table."""
     from skyledger.operators.history import attribute_changes
 
     ev = events_of(spark, base_dir, "Booking", stored_change_log(spark, base_dir, entity="Booking"))
-    return attribute_changes(ev, ["flight_id", "client_id"], ["seat_number", "state"])
+    return _written_by_attribute(spark, attribute_changes(ev, ["flight_id", "client_id"], ["seat_number", "state"]), "booking_attributes")
 
 
 def attribute_change_times(spark: SparkSession, base_dir: str) -> DataFrame:

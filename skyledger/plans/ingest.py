@@ -42,7 +42,10 @@ def ledger_quarantine(spark: SparkSession, stored_records: str) -> DataFrame:
 
 
 def ledger_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Encode the live client, flight and booking tables as delimited create records."""
+    """Encode the live client, flight and booking tables as delimited create records.
+
+    Rows that the format cannot hold are written to the ``rejected`` table of the run, with the reason."""
+    ledger_encode_rejections(spark, base_dir).write.parquet(new_run_dir(spark, "ledger_encode") + "/rejected")
     parts = []
     for entity, table in (("Client", "client_snapshot"), ("Flight", "flight_snapshot"), ("Booking", "booking_snapshot")):
         parts.append(encode_ledger(read_table(spark, base_dir, table), entity).records)
