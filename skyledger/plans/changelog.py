@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import joined_key, wallclock_to_epoch_ms
 from skyledger.operators.asof import asof_latest
-from skyledger.operators.ordering import latest_per_key
+from skyledger.operators.ordering import latest_per_key, number_within_key
 from skyledger.operators.state import (
     create_only_state,
     latest_state,
@@ -147,6 +147,37 @@ def booking_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return version_history(events_of(spark, base_dir, "Booking", log), ["flight_id", "client_id"], _values("Booking"))
 
 
+def _requested_history(spark: SparkSession, base_dir: str, entity: str, requested: DataFrame, snapshot: str) -> DataFrame:
+    """All versions of the ``requested`` keys only: other keys' events are dropped before
+    any numbering. A key without events gives one row with status NEVER_PRESENT."""
+    keys, values = list(ENTITY_KEYS[entity]), _values(entity)
+    events = events_of(spark, base_dir, entity).join(requested, keys, "left_semi")
+    versions = number_within_key(events.select(*keys, *values, *EVENT_ORDER, "op"), keys, EVENT_ORDER, "version")
+    live = read_table(spark, base_dir, snapshot).select(*keys).distinct().withColumn("_live", F.lit(True))
+    status = F.when(F.col("version").isNull(), "NEVER_PRESENT").when(F.col("_live"), "PRESENT").otherwise("DELETED")
+    return requested.join(versions, keys, "left").join(live, keys, "left").select(
+        *keys, F.col("version").cast("int").alias("version"), status.alias("status"), "op", "event_ts", *values
+    )
+
+
+def client_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of the clients that the command batch names, with their status."""
+    requested = _requested(spark, base_dir, "client_id").withColumnRenamed("client_id", "id")
+    return _requested_history(spark, base_dir, "Client", requested, "client_snapshot")
+
+
+def flight_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of the flights that the command batch names, with their status."""
+    requested = _requested(spark, base_dir, "flight_id").withColumnRenamed("flight_id", "id")
+    return _requested_history(spark, base_dir, "Flight", requested, "flight_snapshot")
+
+
+def booking_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of the bookings that the command batch names, with their status."""
+    requested = _requested(spark, base_dir, "flight_id", "client_id")
+    return _requested_history(spark, base_dir, "Booking", requested, "booking_snapshot")
+
+
 def seat_index(booking_events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Booking events indexed by seat: 'occupied' for the after image's seat of c/u,
     'vacated' for the before seat of a d or of a u that moved seats.
@@ -532,6 +563,29 @@ FLIGHT_VERSION_HISTORY_SQL = _history_sql(
 )
 BOOKING_VERSION_HISTORY_SQL = _history_sql("Booking", "flight_id, client_id", "seat_number, state")
 
+
+def _requested_history_sql(entity: str, keys: str, requested: str, values: str) -> str:
+    return "WITH " + CDC_LOG_CTE + f"""
+, asked AS (SELECT DISTINCT {requested} FROM command_batch),
+versions AS (
+  SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY event_ts, "partition", "offset")::INTEGER AS version
+  FROM log WHERE entity = '{entity}'),
+live AS (SELECT DISTINCT {keys}, true AS is_live FROM {entity.lower()}_snapshot)
+SELECT {keys}, version, CASE WHEN version IS NULL THEN 'NEVER_PRESENT' WHEN is_live THEN 'PRESENT' ELSE 'DELETED' END AS status,
+       op, event_ts, {values}
+FROM (SELECT * FROM asked WHERE ({keys}) IS NOT NULL) LEFT JOIN (SELECT {keys}, version, op, event_ts, {values} FROM versions) USING ({keys})
+LEFT JOIN live USING ({keys})
+"""
+
+
+CLIENT_HISTORY_SQL = _requested_history_sql("Client", "id", "client_id AS id", "firstname, lastname, email")
+FLIGHT_HISTORY_SQL = _requested_history_sql(
+    "Flight", "id", "flight_id AS id", "datetime, departure_iata_code, arrival_iata_code, aircraft_id"
+)
+BOOKING_HISTORY_SQL = _requested_history_sql(
+    "Booking", "flight_id, client_id", "flight_id, client_id", "seat_number, state"
+).replace("(flight_id, client_id) IS NOT NULL", "flight_id IS NOT NULL AND client_id IS NOT NULL")
+
 CURRENT_CLIENTS_SQL = (
     "SELECT id, firstname, lastname, email FROM ("
     + LATEST_CLIENT_STATE_SQL

@@ -16,8 +16,11 @@ WITH_SQL = {
     "latest_flight_state": (changelog.latest_flight_state, changelog.LATEST_FLIGHT_STATE_SQL),
     "latest_booking_state": (changelog.latest_booking_state, changelog.LATEST_BOOKING_STATE_SQL),
     "client_version_history": (changelog.client_version_history, changelog.CLIENT_VERSION_HISTORY_SQL),
+    "client_history": (changelog.client_history, changelog.CLIENT_HISTORY_SQL),
     "flight_version_history": (changelog.flight_version_history, changelog.FLIGHT_VERSION_HISTORY_SQL),
+    "flight_history": (changelog.flight_history, changelog.FLIGHT_HISTORY_SQL),
     "booking_version_history": (changelog.booking_version_history, changelog.BOOKING_VERSION_HISTORY_SQL),
+    "booking_history": (changelog.booking_history, changelog.BOOKING_HISTORY_SQL),
     "current_clients": (changelog.current_clients, changelog.CURRENT_CLIENTS_SQL),
     "current_flights": (changelog.current_flights, changelog.CURRENT_FLIGHTS_SQL),
     "airport_state_from_log": (changelog.airport_state_from_log, changelog.AIRPORT_STATE_FROM_LOG_SQL),
