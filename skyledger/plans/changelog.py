@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import joined_key, wallclock_to_epoch_ms
 from skyledger.operators.asof import asof_latest
-from skyledger.operators.ordering import latest_per_key, number_within_key
+from skyledger.operators.ordering import latest_per_key, number_within_key, with_previous
 from skyledger.operators.state import (
     create_only_state,
     latest_state,
@@ -886,6 +886,35 @@ SNAPSHOT_LOG_DRIFT_SQL = (
 )
 
 
+def booking_state_history_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many milliseconds each booking spent in each state.
+
+    A state lasts until the booking's next event; the last one, unless it is a delete,
+    until the newest booking event in the log."""
+    keys = ["flight_id", "client_id"]
+    events = events_of(spark, base_dir, "Booking", stored_change_log(spark, base_dir, entity="Booking")).select(
+        *keys, "state", "op", *EVENT_ORDER, F.unix_millis("event_ts").alias("at")
+    )
+    end = events.agg(F.max("at")).first()[0]
+    versions = with_previous(number_within_key(events, keys, EVENT_ORDER, "version"), keys, "version", ["state", "op", "at"])
+    ended = versions.select(*keys, F.col("prev_state").alias("state"), F.col("prev_op").alias("op"),
+                            (F.col("at") - F.col("prev_at")).alias("ms"))
+    last = latest_per_key(events, keys, EVENT_ORDER, ["state", "op", "at"])
+    stays = ended.unionByName(last.select(*keys, "state", "op", (F.lit(end).cast("long") - F.col("at")).alias("ms")))
+    spent = stays.where(F.col("op").isin("c", "u")).groupBy(*keys, "state").agg(F.sum("ms").alias("spent_ms"))
+    return spent.where("spent_ms > 0")
+
+
+BOOKING_STATE_HISTORY_REPORT_SQL = "WITH " + CDC_LOG_CTE + """
+, ev AS (
+  SELECT *, lead(event_ts) OVER (PARTITION BY flight_id, client_id ORDER BY event_ts, "partition", "offset") AS until
+  FROM log WHERE entity = 'Booking')
+SELECT flight_id, client_id, state,
+       sum(epoch_ms(coalesce(until, (SELECT max(event_ts) FROM ev))) - epoch_ms(event_ts))::BIGINT AS spent_ms
+FROM ev WHERE op <> 'd' GROUP BY flight_id, client_id, state HAVING spent_ms > 0
+"""
+
+
 def flight_attribute_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flight changes fanned out to the departure-time history of the history store:
     (id, attribute='datetime', changed_at, value as yyyy-MM-dd HH:mm:ss text)."""

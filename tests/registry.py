@@ -21,6 +21,7 @@ WITH_SQL = {
     "flight_history": (changelog.flight_history, changelog.FLIGHT_HISTORY_SQL),
     "booking_version_history": (changelog.booking_version_history, changelog.BOOKING_VERSION_HISTORY_SQL),
     "booking_history": (changelog.booking_history, changelog.BOOKING_HISTORY_SQL),
+    "booking_state_history_report": (changelog.booking_state_history_report, changelog.BOOKING_STATE_HISTORY_REPORT_SQL),
     "current_clients": (changelog.current_clients, changelog.CURRENT_CLIENTS_SQL),
     "current_flights": (changelog.current_flights, changelog.CURRENT_FLIGHTS_SQL),
     "airport_state_from_log": (changelog.airport_state_from_log, changelog.AIRPORT_STATE_FROM_LOG_SQL),
