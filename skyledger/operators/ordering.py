@@ -53,8 +53,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
 
 
 def number_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "version",
-                      partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the 1-based position of each row among its key's rows in ``order``.
+                      partitions: int | None = None, last: Sequence[str] = ()) -> DataFrame:
+    """Add ``out``: the 1-based position of each row among its key's rows in ``order``, and
+    for each column in ``last`` a ``last_<column>`` with its value on the key's last row.
 
     ``order`` must totally order the rows of a key. The work is spread by a range
     partitioning on (keys, order), so even a key with a third of all rows is
@@ -73,13 +74,17 @@ def number_within_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         .checkpoint(eager=True)
     )
     spans = tagged.groupBy(*keys, "_part").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"),
+        *[F.max_by(c, "_pos").alias(f"last_{c}") for c in last],
     )
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    whole = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    for c in last:
+        spans = spans.withColumn(f"last_{c}", F.last(f"last_{c}").over(whole))
     joined = _join_renamed(tagged, spans, [*keys, "_part"], "inner")
     number = (F.col("_pos") - F.col("_first") + F.col("_before") + F.lit(1)).cast("long")
-    return joined.select(*df.columns, number.alias(out))
+    return joined.select(*df.columns, number.alias(out), *[f"last_{c}" for c in last])
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], version: str, columns: Sequence[str],

@@ -55,14 +55,14 @@ def version_history(events: DataFrame, keys: Sequence[str], values: Sequence[str
     """One row per event: ``version`` 1, 2, ... per key in order, ``op``, ``event_ts``,
     the values of the event image and the key's current ``status``.
 
-    Numbering spreads a busy key over many tasks (``number_within_key``); the
-    status comes from a per-key aggregate joined back.
+    Numbering spreads a busy key over many tasks (``number_within_key``), and the key's
+    newest op comes with it, so the history of a key never meets in one task.
     """
-    numbered = number_within_key(events.select(*keys, *values, *order, "op"), keys, order, "version").withColumn("version", F.col("version").cast("int"))
-    status = latest_per_key(events, keys, order, ["op"], prefix="_last_")
-    joined = numbered.join(status, [*keys], "inner")
-    return joined.select(
-        *keys, "version", "op", "event_ts", *values, status_from_op("_last_op").alias("status")
+    rows = events.select(*keys, *values, *order, "op")
+    numbered = number_within_key(rows, keys, order, "version", last=["op"])
+    return numbered.select(
+        *keys, F.col("version").cast("int").alias("version"), "op", "event_ts", *values,
+        status_from_op("last_op").alias("status"),
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.functions.columns import joined_key, wallclock_to_epoch_ms
 from skyledger.operators.asof import asof_latest
@@ -23,7 +24,7 @@ from skyledger.operators.state import (
 )
 from skyledger.schemas import ENTITY_COLUMNS, ENTITY_KEYS, LOG_COLUMNS
 from skyledger.session import new_run_dir
-from skyledger.sources.cdc import EVENT_ORDER, cdc_log, decode_cdc, entity_events
+from skyledger.sources.cdc import EVENT_ORDER, cdc_log, decode_cdc, decode_records, entity_events
 from skyledger.sources.tables import read_table
 
 
@@ -58,30 +59,40 @@ def events_of(spark: SparkSession, base_dir: str, entity: str, log: DataFrame |
 # ---------------------------------------------------------------- decoding
 
 
-def write_change_log(log: DataFrame, path: str) -> None:
-    """Write the typed log partitioned by entity and UTC event date (for pruning by both).
+def write_decoded(records: DataFrame, path: str) -> None:
+    """Write decoded records in one pass: the typed log under kind=event, partitioned by
+    entity and UTC event date (for pruning by both), the quarantine under kind=rejected.
 
     The rebalance hint groups rows by folder but lets adaptive execution split a
     folder that holds a large share of the rows over several writer tasks."""
+    rejected = F.col("reason").isNotNull()
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_ts") / 86400).cast("int"))
     (
-        log.withColumn("event_date", F.date_from_unix_date(F.floor(F.unix_seconds("event_ts") / 86400).cast("int")))
-        .hint("rebalance", "entity", "event_date")
-        .write.mode("overwrite")
-        .partitionBy("entity", "event_date")
+        records.withColumn("kind", F.when(rejected, "rejected").otherwise("event"))
+        .withColumn("event_date", F.when(~rejected, day))
+        .hint("rebalance", "kind", "entity", "event_date")
+        .write.partitionBy("kind", "entity", "event_date")
         .parquet(path)
     )
 
 
-def cdc_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decode the CDC export into the typed, deduplicated change log; write it and the quarantine.
+def cdc_ingest(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Decode the CDC export into the typed, deduplicated change log; write it and the quarantine
+    to the new folder ``target``. Returns the written log (one row per event, r reported as c)."""
+    target = target or new_run_dir(spark, "cdc_ingest") + "/records"
+    records = decode_records(read_table(spark, base_dir, "cdc_records"))
+    write_decoded(records, target)
+    return _stored(spark, target, records.schema).where(F.col("kind") == "event").select(*LOG_COLUMNS)
 
-    Returns the written log (one row per event, r reported as c)."""
-    run = new_run_dir(spark, "cdc_ingest")
-    decoded = decode_cdc(read_table(spark, base_dir, "cdc_records"))
-    write_change_log(decoded.events, f"{run}/change_log")
-    schema = decoded.events.select(*LOG_COLUMNS).schema
-    decoded.quarantine.write.mode("overwrite").parquet(f"{run}/quarantine")
-    return spark.read.schema(schema).parquet(f"{run}/change_log").select(*LOG_COLUMNS)
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    # An empty export leaves no file to tell the columns.
+    return spark.read.schema(T.StructType([*schema, T.StructField("kind", T.StringType())])).parquet(path)
+
+
+def stored_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined records that ``cdc_ingest`` wrote to ``path``, with the reason."""
+    return spark.read.parquet(path).where(F.col("kind") == "rejected").select("topic", "partition", "offset", "reason")
 
 
 def cdc_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,18 +144,15 @@ def current_flights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def client_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = stored_change_log(spark, base_dir, entity="Client")
-    return version_history(events_of(spark, base_dir, "Client", log), ["id"], _values("Client"))
+    return version_history(events_of(spark, base_dir, "Client"), ["id"], _values("Client"))
 
 
 def flight_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = stored_change_log(spark, base_dir, entity="Flight")
-    return version_history(events_of(spark, base_dir, "Flight", log), ["id"], _values("Flight"))
+    return version_history(events_of(spark, base_dir, "Flight"), ["id"], _values("Flight"))
 
 
 def booking_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = stored_change_log(spark, base_dir, entity="Booking")
-    return version_history(events_of(spark, base_dir, "Booking", log), ["flight_id", "client_id"], _values("Booking"))
+    return version_history(events_of(spark, base_dir, "Booking"), ["flight_id", "client_id"], _values("Booking"))
 
 
 def _requested_history(spark: SparkSession, base_dir: str, entity: str, requested: DataFrame, snapshot: str) -> DataFrame:

@@ -113,10 +113,10 @@ def append_new_records(spark: SparkSession, records: DataFrame, target: str) ->
         fresh = records.join(published, position, "left_anti")
     except AnalysisException:  # nothing published yet
         fresh = records
-    # Like a topic partition, one writer holds all records of a key, so each key's
-    # records are written in event order.
+    # Files are numbered in the order of the ranges, so each key's records are in event
+    # order across files, and a busy key is split over several writers.
     (
-        fresh.repartition("topic", "key")
+        fresh.repartitionByRange("topic", "key", *EVENT_ORDER)
         .sortWithinPartitions("topic", "key", *EVENT_ORDER)
         .write.mode("append")
         .partitionBy("topic")

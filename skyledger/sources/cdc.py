@@ -16,6 +16,7 @@ needs are parsed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -76,104 +77,113 @@ class DecodedCdc(NamedTuple):
 _OFFSETS = 1 << 63
 
 
-def unique_records(records: DataFrame) -> DataFrame:
-    """Collapse exact repeats of (topic, key, value) to their lowest (partition, offset).
+def unique_records(records: DataFrame, columns: Sequence[str] = ("topic", "key", "value"),
+                   code: str | None = None) -> DataFrame:
+    """Collapse rows equal in ``columns`` to their lowest (partition, offset).
 
     Copies of one record (same topic, partition and offset) collapse too. This is
     a grouped hash aggregate, so heavily repeated records are combined map-side.
+    ``code`` names an integer column that ``columns`` determine. It is carried as an
+    aggregate, so a filter on it runs on the result and not again on every raw record.
     """
     span = F.lit(str(_OFFSETS)).cast("decimal(19,0)")
     first = F.min(F.col("partition").cast("decimal(10,0)") * span + F.col("offset")).alias("_first")
-    return records.groupBy("topic", "key", "value").agg(first).select(
-        "topic",
-        F.expr(f"_first div {_OFFSETS}BD").cast("int").alias("partition"),
-        (F.col("_first") % span).cast("long").alias("offset"),
-        "key",
-        "value",
+    carried = [F.min(code).alias(code)] if code else []
+    place = {
+        "partition": F.expr(f"_first div {_OFFSETS}BD").cast("int"),
+        "offset": (F.col("_first") % span).cast("long"),
+    }
+    lead, rest = columns[:1], columns[1:]
+    return records.groupBy(*columns).agg(first, *carried).select(
+        *lead, *[c.alias(name) for name, c in place.items()], *rest, *([code] if code else [])
     )
 
 
-def classify(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse unique raw records; add ``entity``, ``_key``, ``_env`` and ``reason``.
+# Outcome of decoding one record; those from _UNKNOWN_TABLE on are faults.
+_EVENT, _TOMBSTONE, _UNKNOWN_TABLE, _BAD_JSON, _BAD_OP = range(5)
+_REASONS = {_UNKNOWN_TABLE: "unknown_table", _BAD_JSON: "bad_json", _BAD_OP: "bad_op"}
 
-    reason is null for decodable events and for tombstones (``value`` null);
-    otherwise 'unknown_table', 'bad_json' or 'bad_op', the first that applies.
-    ``keep`` names extra input columns to carry along.
-    """
+
+def _parse(records: DataFrame) -> DataFrame:
+    """Parse every raw record where it is scanned; no raw text is carried on."""
     parsed = records.select(
-        *keep,
         "topic",
         "partition",
         "offset",
-        "value",
-        F.col("key").alias("_raw_key"),
-        F.from_json("key", KEY_SCHEMA).alias("_key"),
+        record_fingerprint().alias("fingerprint"),
+        F.col("value").isNull().alias("_tombstone"),
+        # The table name is read with a streaming path lookup that stops at schema.name, so
+        # a filter on the entity, which is pushed into the scan, does not parse the value.
+        F.split_part(F.get_json_object("key", "$.schema.name"), F.lit("."), F.lit(3)).alias("entity"),
+        F.from_json("key", KEY_SCHEMA)["payload"].alias("_key"),
         F.from_json("value", ENVELOPE_SCHEMA)["payload"].alias("_env"),
     )
-    # The table name is read with a streaming path lookup that stops at schema.name;
-    # filters on the entity are pushed into the scan, where this is evaluated for
-    # every raw record.
-    entity = F.split_part(F.get_json_object("_raw_key", "$.schema.name"), F.lit("."), F.lit(3))
-    known = entity.isin(*ENTITIES)
-    # The first test reads the aggregated position, which keeps the whole
-    # classification (and the JSON parse behind it) above the de-duplicating
-    # aggregate: each unique record is parsed once, after the shuffle, by many
-    # tasks, instead of every raw copy being parsed in the scan and again later.
-    reason = (
-        F.when(F.col("offset").isNull(), F.lit("no_position"))
-        .when(F.col("value").isNull(), F.lit(None).cast("string"))
-        .when(~F.coalesce(known, F.lit(False)), F.lit("unknown_table"))
-        .when(F.col("_env").isNull(), F.lit("bad_json"))
-        .when(~F.coalesce(F.col("_env.op").isin(*VALID_OPS), F.lit(False)), F.lit("bad_op"))
+    outcome = (
+        F.when(F.col("_tombstone"), _TOMBSTONE)
+        .when(~F.coalesce(F.col("entity").isin(*ENTITIES), F.lit(False)), _UNKNOWN_TABLE)
+        .when(F.col("_env").isNull(), _BAD_JSON)
+        .when(~F.coalesce(F.col("_env.op").isin(*VALID_OPS), F.lit(False)), _BAD_OP)
+        .otherwise(_EVENT)
     )
-    return parsed.withColumn("entity", entity).withColumn("reason", reason)
+    return parsed.withColumn("_outcome", outcome)
 
 
-def _typed_events(classified: DataFrame, with_before: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
-    good = classified.where(F.col("value").isNotNull() & F.col("reason").isNull())
-    op = F.when(F.col("_env.op") == "r", F.lit("c")).otherwise(F.col("_env.op"))
+def _image_columns(with_before: bool) -> list[Column]:
+    """The event image's columns (and the before image's), null where the entity has no such column."""
     image = F.when(F.col("_env.op") == "d", F.col("_env.before")).otherwise(F.col("_env.after"))
-    entity = F.col("entity")
-    cols: list[Column] = [
-        *[F.col(k) for k in keep],
-        entity.alias("entity"),
-        op.alias("op"),
-        instant_from_epoch_ms(F.col("_env.ts_ms")).alias("event_ts"),
-        F.col("partition").cast("int").alias("partition"),
-        F.col("offset").cast("long").alias("offset"),
-    ]
-    for name in IMAGE_COLUMNS:
-        owners = [e for e in ENTITIES if name in ENTITY_COLUMNS[e]]
-        value = image[name]
-        if name == "datetime":
-            value = wallclock_from_epoch_ms(value)
-        if any(name in ENTITY_KEYS[e] for e in owners):
-            # Key columns fall back to the record key when the image lacks them.
-            value = F.coalesce(value, F.col("_key.payload")[name])
-        cols.append(F.when(entity.isin(*owners), value).cast(IMAGE_TYPES[name]).alias(name))
-    if with_before:
+    sides = [("", image)] + ([("before_", F.col("_env.before"))] if with_before else [])
+    cols = []
+    for prefix, side in sides:
         for name in IMAGE_COLUMNS:
             owners = [e for e in ENTITIES if name in ENTITY_COLUMNS[e]]
-            value = F.col("_env.before")[name]
-            if name == "datetime":
-                value = wallclock_from_epoch_ms(value)
-            cols.append(F.when(entity.isin(*owners), value).cast(IMAGE_TYPES[name]).alias("before_" + name))
-    return good.select(*cols)
+            value = wallclock_from_epoch_ms(side[name]) if name == "datetime" else side[name]
+            if not prefix and any(name in ENTITY_KEYS[e] for e in owners):
+                # Key columns fall back to the record key when the image lacks them.
+                value = F.coalesce(value, F.col("_key")[name])
+            cols.append(F.when(F.col("entity").isin(*owners), value).cast(IMAGE_TYPES[name]).alias(prefix + name))
+    return cols
+
+
+def decode_records(records: DataFrame, with_before: bool = False) -> DataFrame:
+    """Every distinct raw record but tombstones, typed: ``topic``, ``fingerprint``, the log's
+    columns (see ``decode_cdc``) and ``reason``, which is null for events.
+
+    JSON is parsed in the scan; repeats are then found by the record's fingerprint, so the
+    shuffle carries typed columns and never the raw envelopes."""
+    op = F.when(F.col("_env.op") == "r", F.lit("c")).otherwise(F.col("_env.op"))
+    typed = _parse(records).select(
+        "topic", "partition", "offset", "fingerprint", "_outcome", "entity", op.alias("op"),
+        instant_from_epoch_ms(F.col("_env.ts_ms")).alias("event_ts"), *_image_columns(with_before),
+    )
+    columns = [c for c in typed.columns if c not in ("partition", "offset", "_outcome")]
+    unique = unique_records(typed, columns, code="_outcome").where(F.col("_outcome") != _TOMBSTONE)
+    images = [c for c in columns if c not in ("topic", "fingerprint", "entity", "op", "event_ts")]
+    return unique.select("topic", "fingerprint", "entity", "op", "event_ts", "partition", "offset", *images,
+                         _reason().alias("reason"))
+
+
+def _reason() -> Column:
+    reason = F.lit(None).cast("string")
+    for code, text in _REASONS.items():
+        reason = F.when(F.col("_outcome") == code, F.lit(text)).otherwise(reason)
+    return reason
 
 
-def decode_cdc(records: DataFrame, with_before: bool = False, keep: tuple[str, ...] = ()) -> DecodedCdc:
+def decode_cdc(records: DataFrame, with_before: bool = False) -> DecodedCdc:
     """Decode raw CDC records (topic, partition, offset, key, value, ...) into the typed log.
 
     Tombstones are dropped silently; records that cannot be decoded go to the
     quarantine with their reason. ``with_before`` adds ``before_<column>`` with the
-    before image (null for creates).
+    before image (null for creates). A job that needs both sides reads the records
+    once through ``decode_records``.
     """
-    unique = unique_records(records)
-    if "fingerprint" in keep:
-        unique = unique.withColumn("fingerprint", record_fingerprint())
-    classified = classify(unique, keep)
-    quarantine = classified.where(F.col("reason").isNotNull()).select(*keep, "topic", "partition", "offset", "reason")
-    return DecodedCdc(_typed_events(classified, with_before, keep), quarantine)
+    events = decode_records(records, with_before).where(F.col("reason").isNull()).drop("topic", "fingerprint", "reason")
+    # Faults are few, so they are picked out before the shuffle and carry no image.
+    faults = _parse(records).where(F.col("_outcome") >= _UNKNOWN_TABLE).select(
+        "topic", "partition", "offset", "fingerprint", "_outcome")
+    quarantine = unique_records(faults, ("topic", "fingerprint"), code="_outcome").select(
+        "topic", "partition", "offset", _reason().alias("reason"))
+    return DecodedCdc(events, quarantine)
 
 
 def record_fingerprint() -> Column:
@@ -204,8 +214,8 @@ __all__ = [
     "EVENT_ORDER",
     "LOG_COLUMNS",
     "cdc_log",
-    "classify",
     "decode_cdc",
+    "decode_records",
     "entity_events",
     "unique_records",
 ]

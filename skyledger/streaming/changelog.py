@@ -16,7 +16,7 @@ from skyledger.operators.state import version_history
 from skyledger.plans.changelog import seat_index
 from skyledger.schemas import ENTITY_COLUMNS, LOG_COLUMNS
 from skyledger.session import new_run_dir
-from skyledger.sources.cdc import EVENT_ORDER, decode_cdc
+from skyledger.sources.cdc import EVENT_ORDER, decode_records
 from skyledger.sources.tables import read_table_stream
 from skyledger.streaming.incremental import read_batches, run_to_end, write_batch
 
@@ -34,9 +34,13 @@ def ingest_step(root: str):
     """Micro-batch step of the CDC decoder: typed events and quarantined records."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_cdc(batch, keep=("fingerprint",))
-        write_batch(decoded.events, root, "log", batch_id)
-        write_batch(decoded.quarantine, root, "quarantine", batch_id)
+        records = decode_records(batch).persist()  # both outputs come from one decoding
+        write_batch(records.where(F.col("reason").isNull()).select("fingerprint", *LOG_COLUMNS), root, "log", batch_id)
+        write_batch(
+            records.where(F.col("reason").isNotNull()).select("fingerprint", "topic", "partition", "offset", "reason"),
+            root, "quarantine", batch_id,
+        )
+        records.unpersist()
 
     return step
 
@@ -49,6 +53,14 @@ def current_log(spark: SparkSession, root: str) -> DataFrame:
     return first_copy(stored).select(*LOG_COLUMNS)
 
 
+def current_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The records that ``ingest_step`` could not decode, each once, with the reason."""
+    stored = read_batches(spark, root, "quarantine")
+    if stored is None:
+        raise ValueError(f"no quarantine under {root}")
+    return first_copy(stored)
+
+
 def cdc_stream_ingest(spark: SparkSession, base_dir: str, root: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Decode ``cdc_records`` continuously from the earliest record; returns the log once
@@ -64,12 +76,13 @@ def history_step(root: str):
     """Micro-batch step keeping booking events and the seat index."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_cdc(batch, with_before=True, keep=("fingerprint",))
-        events = decoded.events.where(F.col("entity") == "Booking").select(
+        decoded = decode_records(batch, with_before=True)
+        events = decoded.where((F.col("entity") == "Booking") & F.col("reason").isNull()).select(
             "fingerprint", "op", *EVENT_ORDER, *ENTITY_COLUMNS["Booking"], "before_seat_number"
-        )
+        ).persist()  # the history and the seat index come from one decoding
         write_batch(events, root, "booking_events", batch_id)
         write_batch(seat_index(events, extra=("fingerprint",)), root, "seat_index", batch_id)
+        events.unpersist()
 
     return step
 
