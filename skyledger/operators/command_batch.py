@@ -227,12 +227,30 @@ def decide(cmd: DataFrame, accepted: DataFrame, tables: dict[str, DataFrame]) ->
     return c.select("cmd_seq", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
+def _touched(cmd: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The live rows that a decision can depend on: clients that the batch names or whose email
+    it asks for, and the flights it names with all their bookings."""
+    def named(column: str, alias: str) -> DataFrame:
+        return cmd.where(F.col(column).isNotNull()).select(F.col(column).alias(alias)).distinct()
+
+    clients = tables["client"].select("id", "email")
+    by_id = clients.join(named("client_id", "id"), "id", "left_semi")
+    by_email = clients.join(named("email", "email"), "email", "left_semi").select("id", "email")
+    return {
+        **tables,
+        "client": _frozen(by_id.unionByName(by_email).distinct()),
+        "flight": _frozen(tables["flight"].join(named("flight_id", "id"), "id", "left_semi")),
+        "booking": _frozen(tables["booking"].join(named("flight_id", "flight_id"), "flight_id", "left_semi")),
+    }
+
+
 def apply_in_order(commands: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Decide every command of ``commands`` as the sequential, in-order application would.
 
     ``tables`` holds the live tables: client, flight, booking, aircraft, airport.
     Returns (cmd_seq, accepted, reason)."""
     cmd = _frozen(local_reason(commands))
+    tables = _touched(cmd, tables)
     guess = _frozen(cmd.select("cmd_seq", F.col("local_reason").isNull().alias("accepted")))
     # Round r settles every command whose chain of earlier dependencies is shorter
     # than r, so more rounds than commands would mean a decision depends on itself.

@@ -22,7 +22,7 @@ from skyledger.operators.state import (
     reconcile_status,
     version_history,
 )
-from skyledger.schemas import ENTITY_COLUMNS, ENTITY_KEYS, LOG_COLUMNS
+from skyledger.schemas import ENTITY_COLUMNS, ENTITY_KEYS, IMAGE_COLUMNS, LOG_COLUMNS
 from skyledger.session import new_run_dir
 from skyledger.sources.cdc import EVENT_ORDER, cdc_log, decode_cdc, decode_records, entity_events
 from skyledger.sources.tables import read_table
@@ -937,6 +937,30 @@ FLIGHT_ATTRIBUTE_SPLIT_SQL = _attribute_split_sql("Flight", "id", ["datetime"]).
 )
 
 
+def restore_database_as_of(spark: SparkSession, base_dir: str, moment_ms: int = CUTOFF_MS) -> DataFrame:
+    """The five tables as they stood just before a past moment, from the change log alone.
+
+    Writes one table per entity and returns all their rows (columns of other entities null)."""
+    run = new_run_dir(spark, "restore_database_as_of")
+    keys = ["entity", *dict.fromkeys(k for e in ENTITY_KEYS.values() for k in e)]
+    past = change_log(spark, base_dir).where(F.col("event_ts") < F.timestamp_millis(F.lit(moment_ms)))
+    rows = live_rows(past, keys, [c for c in IMAGE_COLUMNS if c not in keys]).select("entity", *IMAGE_COLUMNS)
+    rows.write.parquet(f"{run}/all")
+    restored = spark.read.parquet(f"{run}/all")
+    for entity, columns in ENTITY_COLUMNS.items():
+        restored.where(F.col("entity") == entity).select(*columns).write.parquet(f"{run}/{entity.lower()}")
+    return restored
+
+
+RESTORE_DATABASE_AS_OF_SQL = "WITH " + CDC_LOG_CTE + f"""
+SELECT entity, {", ".join(IMAGE_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity, id, iata_code, flight_id, client_id
+                               ORDER BY event_ts DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM log WHERE event_ts < TIMESTAMPTZ '2021-07-01 00:00:00+00')
+WHERE rn = 1 AND op <> 'd'
+"""
+
+
 def cdc_merge_current_tables(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Maintain the five current-state tables from the change log: per entity and key the
     newest event decides (c/u: the key is live with that image, d: the key is removed).

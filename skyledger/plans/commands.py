@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import analytics as A
+from skyledger.operators import command_batch as B
 from skyledger.operators import commands as C
 from skyledger.operators.state import live_rows
 from skyledger.plans.changelog import events_of
 from skyledger.session import new_run_dir
 from skyledger.sources.cdc import EVENT_ORDER
 from skyledger.sources.tables import read_table
+from skyledger.sources.versions import batch_name, publish_version, version_path
 
 
 def _commands(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -83,21 +85,32 @@ def reschedule_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes
 
 
-def delete_flights_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Delete requested flights with all their bookings as one new version of both tables;
-    returns the delete events. The version folder is named after the batch content, so
-    retrying the same batch rewrites the same version."""
-    run = new_run_dir(spark, "delete_flights_cascade")
-    ids = _commands(spark, base_dir, "delete_flight").where(F.col("flight_id").isNotNull()).select("flight_id")
-    flights = read_table(spark, base_dir, "flight_snapshot")
-    bookings = read_table(spark, base_dir, "booking_snapshot")
-    events = C.cascade_flight_deletes(ids, flights, bookings)
-    events.write.parquet(f"{run}/events")
-    events = spark.read.parquet(f"{run}/events")
-    gone = events.where(F.col("entity") == "Flight").select("flight_id")
-    flights.join(gone.withColumnRenamed("flight_id", "id"), "id", "left_anti").write.parquet(f"{run}/version/flight")
-    bookings.join(gone, "flight_id", "left_anti").write.parquet(f"{run}/version/booking")
-    return events
+def _current(spark: SparkSession, base_dir: str, root: str, name: str, source: str) -> DataFrame:
+    """Table ``name`` of the newest version under ``root``, or the stored table ``source`` before the first."""
+    path = version_path(spark, root)
+    return spark.read.parquet(f"{path}/{name}") if path else read_table(spark, base_dir, source)
+
+
+def delete_flights_cascade(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Delete requested flights with all their bookings; returns the delete events.
+
+    Both tables and the events are published under ``target`` as one version, so no reader
+    sees a booking without its flight. Sending the same requests again changes nothing."""
+    root = target or new_run_dir(spark, "delete_flights_cascade")
+    requests = _commands(spark, base_dir, "delete_flight").where(F.col("flight_id").isNotNull())
+    batch = batch_name(requests)
+    path = version_path(spark, root, batch)
+    if not path:
+        flights = _current(spark, base_dir, root, "flight", "flight_snapshot")
+        bookings = _current(spark, base_dir, root, "booking", "booking_snapshot")
+        ids = requests.select("flight_id").distinct()
+        gone = flights.select(F.col("id").alias("flight_id")).join(ids, "flight_id", "left_semi")
+        path = publish_version(spark, root, batch, {
+            "events": C.cascade_flight_deletes(ids, flights, bookings),
+            "flight": flights.join(ids.withColumnRenamed("flight_id", "id"), "id", "left_anti"),
+            "booking": bookings.join(gone, "flight_id", "left_anti"),
+        })
+    return spark.read.parquet(f"{path}/events")
 
 
 def assign_free_seats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,22 +137,23 @@ def assign_free_seats(spark: SparkSession, base_dir: str) -> DataFrame:
 SPLIT_MS = 1625097600000  # 2021-07-01 00:00 UTC: end of the stored state, start of the change batch
 
 
-def merge_changes_into_state(spark: SparkSession, base_dir: str, split_ms: int = SPLIT_MS) -> DataFrame:
-    """Merge the booking events from ``split_ms`` on into the booking table stored from the
-    events before it. The stored table is written as version 0 and the merge as
-    version 1; merging the same batch again yields the same rows."""
-    run = new_run_dir(spark, "merge_changes_into_state")
+def merge_changes_into_state(spark: SparkSession, base_dir: str, split_ms: int = SPLIT_MS,
+                             target: str | None = None) -> DataFrame:
+    """Merge the booking events from ``split_ms`` on into the booking table stored under ``target``.
+
+    Where nothing is stored yet, the table is first made from the events before
+    ``split_ms``. Merging the same events again changes nothing."""
+    root = target or new_run_dir(spark, "merge_changes_into_state")
     keys, values = ["flight_id", "client_id"], ["seat_number", "state"]
     events = events_of(spark, base_dir, "Booking")
     split = F.timestamp_millis(F.lit(split_ms))
-    stored = live_rows(events.where(F.col("event_ts") < split), keys, values)
-    stored.write.parquet(f"{run}/v0")
-    batch = events.where(F.col("event_ts") >= split)
-    merged = C.merge_changes(spark.read.parquet(f"{run}/v0"), batch, keys, values, EVENT_ORDER)
-    merged.write.parquet(f"{run}/v1")
-    return spark.read.parquet(f"{run}/v1").select(*keys, *values)
-
-
+    stored = version_path(spark, root) or publish_version(
+        spark, root, "initial", {"booking": live_rows(events.where(F.col("event_ts") < split), keys, values)}
+    )
+    changes = events.where(F.col("event_ts") >= split)
+    merged = C.merge_changes(spark.read.parquet(f"{stored}/booking"), changes, keys, values, EVENT_ORDER)
+    publish_version(spark, root, batch_name(changes), {"booking": merged})
+    return spark.read.parquet(f"{version_path(spark, root)}/booking").select(*keys, *values)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -197,28 +211,24 @@ FROM r LEFT JOIN eligible e USING (cmd_seq) LEFT JOIN free ON free.flight_id = e
 """
 
 
-def apply_command_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+def apply_command_batch(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Apply the whole command batch in cmd_seq order with every constraint checked.
 
-    Writes the new live tables, the change events of accepted commands and the
-    refused commands with their reasons; returns (cmd_seq, accepted, reason)."""
-    from skyledger.operators import command_batch as B
-
-    run = new_run_dir(spark, "apply_command_batch")
+    Publishes the new live tables, the change events of accepted commands and the
+    refused commands with their reasons under ``target`` as one version; sending the
+    same batch again changes nothing. Returns (cmd_seq, accepted, reason)."""
+    root = target or new_run_dir(spark, "apply_command_batch")
     commands = read_table(spark, base_dir, "command_batch")
-    tables = {
-        "client": read_table(spark, base_dir, "client_snapshot"),
-        "flight": read_table(spark, base_dir, "flight_snapshot"),
-        "booking": read_table(spark, base_dir, "booking_snapshot"),
-        "aircraft": read_table(spark, base_dir, "aircraft"),
-        "airport": read_table(spark, base_dir, "airport"),
-    }
-    decided = B.apply_in_order(commands, tables)
-    decided.write.parquet(f"{run}/decisions")
-    decided = spark.read.parquet(f"{run}/decisions")
-    new_tables, events = B.outputs(commands, decided, tables)
-    for name, df in new_tables.items():
-        df.write.parquet(f"{run}/tables/{name}")
-    events.write.parquet(f"{run}/events")
-    commands.join(decided.where(~F.col("accepted")), "cmd_seq").write.parquet(f"{run}/rejected")
-    return decided
+    batch = batch_name(commands)
+    path = version_path(spark, root, batch)
+    if not path:
+        sources = {"client": "client_snapshot", "flight": "flight_snapshot", "booking": "booking_snapshot",
+                   "aircraft": "aircraft", "airport": "airport"}
+        tables = {name: _current(spark, base_dir, root, name, source) for name, source in sources.items()}
+        decided = B.apply_in_order(commands, tables)
+        new_tables, events = B.outputs(commands, decided, tables)
+        refused = commands.join(decided.where(~F.col("accepted")), "cmd_seq")
+        path = publish_version(
+            spark, root, batch, {"decisions": decided, **new_tables, "events": events, "rejected": refused}
+        )
+    return spark.read.parquet(f"{path}/decisions")

@@ -130,13 +130,13 @@ def _parse(records: DataFrame) -> DataFrame:
 
 def _image_columns(with_before: bool) -> list[Column]:
     """The event image's columns (and the before image's), null where the entity has no such column."""
-    image = F.when(F.col("_env.op") == "d", F.col("_env.before")).otherwise(F.col("_env.after"))
-    sides = [("", image)] + ([("before_", F.col("_env.before"))] if with_before else [])
     cols = []
-    for prefix, side in sides:
+    for prefix, side in [("", "_image")] + ([("before_", "_before")] if with_before else []):
         for name in IMAGE_COLUMNS:
             owners = [e for e in ENTITIES if name in ENTITY_COLUMNS[e]]
-            value = wallclock_from_epoch_ms(side[name]) if name == "datetime" else side[name]
+            value = F.col(side)[name]
+            if name == "datetime":
+                value = wallclock_from_epoch_ms(value)
             if not prefix and any(name in ENTITY_KEYS[e] for e in owners):
                 # Key columns fall back to the record key when the image lacks them.
                 value = F.coalesce(value, F.col("_key")[name])
@@ -149,17 +149,21 @@ def decode_records(records: DataFrame, with_before: bool = False) -> DataFrame:
     columns (see ``decode_cdc``) and ``reason``, which is null for events.
 
     JSON is parsed in the scan; repeats are then found by the record's fingerprint, so the
-    shuffle carries typed columns and never the raw envelopes."""
-    op = F.when(F.col("_env.op") == "r", F.lit("c")).otherwise(F.col("_env.op"))
-    typed = _parse(records).select(
-        "topic", "partition", "offset", "fingerprint", "_outcome", "entity", op.alias("op"),
-        instant_from_epoch_ms(F.col("_env.ts_ms")).alias("event_ts"), *_image_columns(with_before),
+    shuffle carries the parsed fields and never the raw envelopes."""
+    env = F.col("_env")
+    parsed = _parse(records).select(
+        "topic", "partition", "offset", "fingerprint", "_outcome", "entity", "_key",
+        env["op"].alias("_op"), env["ts_ms"].alias("_ms"),
+        F.when(env["op"] == "d", env["before"]).otherwise(env["after"]).alias("_image"),
+        *([env["before"].alias("_before")] if with_before else []),
+    )
+    columns = [c for c in parsed.columns if c not in ("partition", "offset", "_outcome")]
+    unique = unique_records(parsed, columns, code="_outcome").where(F.col("_outcome") != _TOMBSTONE)
+    return unique.select(
+        "topic", "fingerprint", "entity", F.when(F.col("_op") == "r", F.lit("c")).otherwise(F.col("_op")).alias("op"),
+        instant_from_epoch_ms("_ms").alias("event_ts"), "partition", "offset", *_image_columns(with_before),
+        _reason().alias("reason"),
     )
-    columns = [c for c in typed.columns if c not in ("partition", "offset", "_outcome")]
-    unique = unique_records(typed, columns, code="_outcome").where(F.col("_outcome") != _TOMBSTONE)
-    images = [c for c in columns if c not in ("topic", "fingerprint", "entity", "op", "event_ts")]
-    return unique.select("topic", "fingerprint", "entity", "op", "event_ts", "partition", "offset", *images,
-                         _reason().alias("reason"))
 
 
 def _reason() -> Column:

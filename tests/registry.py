@@ -12,6 +12,7 @@ WITH_SQL = {
     "cdc_quarantine": (changelog.cdc_quarantine, changelog.CDC_QUARANTINE_SQL),
     "cdc_merge_current_tables": (changelog.cdc_merge_current_tables, changelog.CDC_MERGE_CURRENT_TABLES_SQL),
     "publish_change_log": (ingest.publish_change_log, changelog.PUBLISH_CHANGE_LOG_SQL),
+    "restore_database_as_of": (changelog.restore_database_as_of, changelog.RESTORE_DATABASE_AS_OF_SQL),
     "latest_client_state": (changelog.latest_client_state, changelog.LATEST_CLIENT_STATE_SQL),
     "latest_flight_state": (changelog.latest_flight_state, changelog.LATEST_FLIGHT_STATE_SQL),
     "latest_booking_state": (changelog.latest_booking_state, changelog.LATEST_BOOKING_STATE_SQL),
