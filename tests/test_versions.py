@@ -41,3 +41,14 @@ def test_deleting_flights_again_changes_nothing(spark, tmp_root):
     deleted = spark.read.parquet(f"{path}/events").where("entity = 'Flight'")
     assert flights.join(deleted, flights["id"] == deleted["flight_id"]).isEmpty()
     assert bookings.join(deleted, "flight_id").isEmpty()
+
+
+def test_a_command_batch_is_published_once(spark, tmp_root):
+    base = data_dir("sf0.001")
+    decided = commands.apply_command_batch(spark, base, tmp_root)
+    path = version_path(spark, tmp_root)
+    assert normalized_rows(commands.apply_command_batch(spark, base, tmp_root).toPandas()) == normalized_rows(decided.toPandas())
+    assert version_path(spark, tmp_root) == path
+    flights, bookings = spark.read.parquet(f"{path}/flight"), spark.read.parquet(f"{path}/booking")
+    assert bookings.join(flights, bookings["flight_id"] == flights["id"], "left_anti").isEmpty()
+    assert spark.read.parquet(f"{path}/rejected").count() == decided.where("not accepted").count() > 0
