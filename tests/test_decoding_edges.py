@@ -33,3 +33,10 @@ def test_null_keys_match_nothing(spark):
     right = spark.createDataFrame([(None, 4, "x"), (1, 4, "y")], "k long, t long, v string")
     found = asof_latest(left, right, key="k", order=["t"], carry=["v"])
     assert {r.k: r._asof_v for r in found.collect()} == {None: None, 1: "y"}
+
+
+def test_written_quarantine_equals_the_faults_of_the_export(spark, tmp_root):
+    base = data_dir("odd")
+    changelog.cdc_ingest(spark, base, target=f"{tmp_root}/records")
+    written = sorted(tuple(r) for r in changelog.stored_quarantine(spark, f"{tmp_root}/records").collect())
+    assert written == sorted(tuple(r) for r in changelog.cdc_quarantine(spark, base).collect()) != []
