@@ -8,7 +8,9 @@ a segment. Segments are settled in two exchanges with shards, dealt by anchor:
 1. Blocks of documents send a digest per distinct segment. A segment that occurs
    as a whole elsewhere is settled at once, however many copies there are.
 2. Only where one anchor has several different segments, their contents are sent,
-   once each, and a matcher compares their windows exactly.
+   once each, and a matcher compares their windows exactly. An anchor with too many
+   of them for one task sends a digest per distinct window instead, dealt by that
+   digest: equal windows still meet, but the anchor is spread over all shards.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from pyspark.sql import DataFrame
 from skyledger.llm.arrays import RangeHash, pieces, sliding_minimum, text_bytes
 from skyledger.llm.blocks import in_blocks
 
-_REPEATED, _SENT = 1, 2
-_COMPARED_BYTES = 4 << 20  # about what a shard compares at once
+_REPEATED, _SENT, _SPREAD = 1, 2, 4
+_COMPARED_BYTES = 4 << 20  # about what a shard compares at once, and the most that one anchor may send it
 
 
 @dataclass(frozen=True)
@@ -113,6 +115,26 @@ def _gathered(sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return np.arange(own.sum()) + np.repeat(firsts[chosen] - np.cumsum(own) + own, own)
 
 
+def _single_windows(own: Segments, chosen: np.ndarray, how: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and owner of each window of the ``chosen`` segments, in order, and its place among the
+    distinct windows; the digests of these, and their first owner or number (2 for more)."""
+    count = own.count[chosen]
+    start = np.arange(count.sum()) + np.repeat(own.start[chosen] - np.cumsum(count) + count, count)
+    owner, digest = np.repeat(own.owner[chosen], count), np.empty(len(start), np.uint64)
+    for low, high in pieces(own.offsets) if len(start) else ():
+        base, end = own.offsets[low], own.offsets[high]
+        a, b = np.searchsorted(start, [base, end])
+        if a < b:
+            digest[a:b] = RangeHash(own.values[base:end].astype(np.uint64)).of(start[a:b] - base, start[a:b] - base + how.length)
+    distinct, key = np.unique(digest, return_inverse=True)
+    if how.by_owner:
+        value = np.full(len(distinct), np.iinfo(np.int64).max)
+        np.minimum.at(value, key, owner)
+    else:
+        value = np.minimum(np.bincount(key, minlength=len(distinct)), 2).astype(np.uint8)
+    return start, owner, key, distinct, value
+
+
 def remove_repeats(docs: DataFrame, how: Windows, finish: Callable[[pa.Table, Segments, np.ndarray], pa.Table], schema: str,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Mark all items that repeated windows cover and let ``finish`` report on each block.
@@ -120,6 +142,8 @@ def remove_repeats(docs: DataFrame, how: Windows, finish: Callable[[pa.Table, Se
     ``finish`` gets the block's rows (id, text), its segments, and a flag per item."""
     dealt, blocks = in_blocks(docs, id_column, text_column)
     shards = max(1, blocks // 4)
+    most = _COMPARED_BYTES // ((2 * how.length - how.gram) * np.dtype(how.dtype).itemsize)  # segments of one anchor
+    number = np.int64 if how.by_owner else np.uint8
 
     def ask(table: pa.Table) -> pa.Table:
         own, out = segments(table, how), {"shard": [], "packed": []}
@@ -128,7 +152,7 @@ def remove_repeats(docs: DataFrame, how: Windows, finish: Callable[[pa.Table, Se
             mine = np.flatnonzero(shard == s)
             if len(mine):
                 out["shard"].append(s)
-                out["packed"].append(own.anchor[mine].tobytes() + own.content[mine].tobytes() + own.value[mine].astype(np.int64 if how.by_owner else np.uint8).tobytes())
+                out["packed"].append(own.anchor[mine].tobytes() + own.content[mine].tobytes() + own.value[mine].astype(number).tobytes())
         return _rows(table.column("block")[0].as_py(), out)
 
     width = 12 + (8 if how.by_owner else 1)
@@ -138,7 +162,7 @@ def remove_repeats(docs: DataFrame, how: Windows, finish: Callable[[pa.Table, Se
         sizes = [b.size // width for b in packed]
         anchor = np.concatenate([np.frombuffer(b, np.uint32, n) for b, n in zip(packed, sizes, strict=True)])
         content = np.concatenate([np.frombuffer(b, np.uint64, n, 4 * n) for b, n in zip(packed, sizes, strict=True)])
-        value = np.concatenate([np.frombuffer(b, np.int64 if how.by_owner else np.uint8, n, 12 * n) for b, n in zip(packed, sizes, strict=True)])
+        value = np.concatenate([np.frombuffer(b, number, n, 12 * n) for b, n in zip(packed, sizes, strict=True)])
         order = np.lexsort((value, content, anchor))
         new_anchor, new_key = np.ones(len(order), bool), np.ones(len(order), bool)
         new_anchor[1:] = anchor[order][1:] != anchor[order][:-1]
@@ -149,9 +173,9 @@ def remove_repeats(docs: DataFrame, how: Windows, finish: Callable[[pa.Table, Se
         else:
             repeated = (np.add.reduceat(value[order].astype(np.int64), firsts) >= 2)[key]
         group = np.cumsum(new_anchor) - 1
-        several = np.bincount(group[firsts])[group] > 1
+        different = np.bincount(group[firsts])[group]
         status = np.empty(len(order), np.uint8)
-        status[order] = repeated * _REPEATED + (several & new_key) * _SENT
+        status[order] = repeated * _REPEATED + ((different > 1) & new_key) * np.where(different > most, _SPREAD, _SENT)
         parts = np.split(status, np.cumsum(sizes)[:-1])
         return pa.table({"block": table.column("block"), "shard": table.column("shard"), "status": pa.array([p.tobytes() for p in parts], pa.binary())})
 
@@ -162,9 +186,11 @@ def remove_repeats(docs: DataFrame, how: Windows, finish: Callable[[pa.Table, Se
         return status, shard
 
     def send(texts: pa.Table, settled: pa.Table) -> pa.Table:
-        own, out = segments(texts, how), {"shard": [], "status": [], "anchors": [], "sizes": [], "owners": [], "items": []}
+        own, out = segments(texts, how), {"shard": [], "status": [], "anchors": [], "sizes": [], "owners": [], "items": [], "windows": [], "values": []}
         status, shard = statuses(own, settled)
-        for s in settled.column("shard").to_pylist():
+        *_, windows, values = _single_windows(own, np.flatnonzero(status[own.key] & _SPREAD), how)
+        window_shard = windows % np.uint64(shards)
+        for s in range(shards) if len(windows) else settled.column("shard").to_pylist():
             sent = np.flatnonzero((shard == s) & (status & _SENT > 0))
             mine = own.sample[sent]
             sizes = own.count[mine] + how.length - 1
@@ -175,6 +201,8 @@ def remove_repeats(docs: DataFrame, how: Windows, finish: Callable[[pa.Table, Se
             out["sizes"].append(sizes.astype(np.int32).tobytes())
             out["owners"].append(own.owner[mine].tobytes())
             out["items"].append(own.values[spread].tobytes())
+            out["windows"].append(windows[window_shard == s].tobytes())
+            out["values"].append(values[window_shard == s].tobytes())
         return _rows(texts.column("block")[0].as_py() if texts.num_rows else 0, out)
 
     def match(table: pa.Table) -> pa.Table:
@@ -189,8 +217,17 @@ def remove_repeats(docs: DataFrame, how: Windows, finish: Callable[[pa.Table, Se
                 found = how.matcher(items[_gathered(size, mine)], np.concatenate([[0], np.cumsum(size[mine])]), counts[mine], owners[mine])
                 flags[_gathered(counts, mine)] = found
         groups = [int((np.frombuffer(x, np.int32).astype(np.int64) - how.length + 1).sum()) for x in table.column("sizes").to_pylist()]
-        parts = np.split(flags, np.cumsum(groups)[:-1])
-        return table.select(["block", "shard", "status"]).append_column("flags", pa.array([np.packbits(p).tobytes() for p in parts], pa.binary()))
+        packed = lambda flags, sizes: pa.array([np.packbits(p).tobytes() for p in np.split(flags, np.cumsum(sizes)[:-1])], pa.binary())
+        windows, values = joined("windows", np.uint64), joined("values", number)
+        distinct, key = np.unique(windows, return_inverse=True)
+        if how.by_owner:
+            first = np.full(len(distinct), np.iinfo(np.int64).max)
+            np.minimum.at(first, key, values)
+            shared = first[key] < values
+        else:
+            shared = np.bincount(key, values, len(distinct))[key] >= 2
+        asked = [len(x) // 8 for x in table.column("windows").to_pylist()]
+        return table.select(["block", "shard", "status"]).append_column("flags", packed(flags, groups)).append_column("shared", packed(shared, asked))
 
     def report(texts: pa.Table, matched: pa.Table) -> pa.Table:
         own = segments(texts, how)
@@ -216,11 +253,20 @@ def remove_repeats(docs: DataFrame, how: Windows, finish: Callable[[pa.Table, Se
             start = (np.repeat(own.start[part], counts) + step)[np.concatenate(told)[np.repeat(place[own.key[part]], counts) + step] > 0]
             np.add.at(covered, start, 1)
             np.add.at(covered, start + how.length, -1)
+        start, owner, key, windows, values = _single_windows(own, np.flatnonzero(status[own.key] & _SPREAD), how)
+        if len(start):
+            shared, window_shard = np.zeros(len(windows), bool), windows % np.uint64(shards)
+            for s, packed in zip(matched.column("shard").to_pylist(), matched.column("shared").to_pylist(), strict=True):
+                mine = np.flatnonzero(window_shard == s)
+                shared[mine] = np.unpackbits(np.frombuffer(packed, np.uint8))[:len(mine)]
+            start = start[shared[key] | (owner > values[key])] if how.by_owner else start[shared[key]]
+            np.add.at(covered, start, 1)
+            np.add.at(covered, start + how.length, -1)
         return finish(texts, own, np.cumsum(covered[:-1]) > 0)
 
     by_block = dealt.groupBy("block")
     asked = by_block.applyInArrow(ask, "block int, shard int, packed binary")
     settled = asked.groupBy("shard").applyInArrow(settle, "block int, shard int, status binary")
-    sent = by_block.cogroup(settled.groupBy("block")).applyInArrow(send, "block int, shard int, status binary, anchors binary, sizes binary, owners binary, items binary")
-    matched = sent.groupBy("shard").applyInArrow(match, "block int, shard int, status binary, flags binary")
+    sent = by_block.cogroup(settled.groupBy("block")).applyInArrow(send, "block int, shard int, status binary, anchors binary, sizes binary, owners binary, items binary, windows binary, values binary")
+    matched = sent.groupBy("shard").applyInArrow(match, "block int, shard int, status binary, flags binary, shared binary")
     return by_block.cogroup(matched.groupBy("block")).applyInArrow(report, schema)

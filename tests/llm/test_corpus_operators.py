@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontamination, language_id, language_model, mixing, near_duplicates, secrets, simhash, substring_dedup, suffix_dedup, toxicity
+from skyledger.llm import decontamination, language_id, language_model, mixing, near_duplicates, repeats, secrets, simhash, substring_dedup, suffix_dedup, toxicity
 from skyledger.llm.fm_index import FMIndex
 from skyledger.llm.ngram_trie import COUNT_LEVELS, EliasFano, PairTrie, quantised
 
@@ -55,7 +55,13 @@ def covered(n, starts, length):
     return mask
 
 
-def test_repeated_passages(docs, texts):
+@pytest.fixture(params=[4 << 20, 1], ids=["compared", "spread"])
+def compared_bytes(request, monkeypatch):
+    """With one byte, every anchor has too many segments to be compared in one place."""
+    monkeypatch.setattr(repeats, "_COMPARED_BYTES", request.param)
+
+
+def test_repeated_passages(docs, texts, compared_bytes):
     found = collected(substring_dedup.remove_repeated_passages(docs, with_text=True))
     first, words = {}, {i: WORD.findall(t or "") for i, t in texts.items()}
     for i, w in words.items():
@@ -67,7 +73,7 @@ def test_repeated_passages(docs, texts):
         assert (found[i].n_words, found[i].n_removed, found[i].kept) == (len(w), gone.sum(), kept)
 
 
-def test_repeated_strings(docs, texts):
+def test_repeated_strings(docs, texts, compared_bytes):
     found = collected(suffix_dedup.remove_repeated_strings(docs, with_bytes=True))
     raw, times = {i: (t or "").encode() for i, t in texts.items()}, Counter()
     for b in raw.values():
@@ -79,6 +85,36 @@ def test_repeated_strings(docs, texts):
         assert (found[i].n_removed, found[i].n_spans, bytes(found[i].kept)) == (gone.sum(), spans, kept)
 
 
+@pytest.mark.parametrize("by_owner", [False, True])
+def test_a_common_passage_is_not_compared_in_one_place(spark, monkeypatch, by_owner):
+    rng = random.Random(8)
+    noise = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=50))
+    passage = noise()
+    lines = [noise() + passage + noise() for _ in range(1000)]
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    monkeypatch.setattr(repeats, "_COMPARED_BYTES", 4000)
+
+    def matcher(items, offsets, counts, owners):
+        if len(items) > 20_000:  # the passage's segments have about 60 bytes in each document
+            raise MemoryError(f"{len(items)} bytes compared at once")
+        if by_owner:
+            return substring_dedup.earlier_owners(items, offsets, counts, owners, 40)
+        return suffix_dedup.repeated_suffixes(items, np.concatenate([np.arange(n) + at for n, at in zip(counts, offsets[:-1], strict=True)]), 40)
+
+    def finish(table, own, removed):
+        return table.select(["id"]).append_column("n", [np.add.reduceat(removed.astype(np.int64), own.offsets[:-1])])
+
+    how = repeats.Windows(40, 16, lambda raw, offsets: (raw, offsets), np.uint8, by_owner, matcher)
+    found = {r.id: r.n for r in repeats.remove_repeats(frame, how, finish, "id long, n long").collect()}
+    times, first = Counter(), {}
+    for i, line in enumerate(lines):
+        for k in range(111):
+            times[line[k:k + 40]] += 1
+            first.setdefault(line[k:k + 40], i)
+    gone = lambda i, window: first[window] < i if by_owner else times[window] > 1
+    assert found == {i: covered(150, [k for k in range(111) if gone(i, line[k:k + 40])], 40).sum() for i, line in enumerate(lines)}
+
+
 def test_near_duplicates(docs, texts):
     found = collected(near_duplicates.near_duplicate_groups(docs))
     sets = {}
