@@ -1,17 +1,21 @@
-"""Score texts with a word-pair language model of the whole corpus.
+"""Score texts with a language model of the words, pairs and triples of the whole corpus.
 
 The model is never in one place. Blocks of documents send every shard their
-distinct words and word pairs with training counts; a shard sums them, keeps its
-pairs in a compact trie (see ``ngram_trie``) and answers each block with the
-counts it asked for. Blocks then score their documents.
+distinct words, word pairs and triples with training counts; a shard sums them,
+keeps its pairs and triples in compact tries (see ``ngram_trie``) and answers each
+block with the counts it asked for. Blocks then score their documents.
 
 The probability of a word is ``mixture`` parts its share among the successors of
-the word before, and the rest its share among all words. Words never seen in
+the two words before, and the rest its probability after the last of them alone:
+``mixture`` parts its share among the successors of that word, and the rest its
+share among all words. A context that training never saw is left out. Words never seen in
 training share the mass that Good and Turing give them: that of words seen once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,8 +27,8 @@ from skyledger.llm.ngram_trie import COUNT_LEVELS, PairTrie
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and before its first word
 
 
-def _tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words and ends of all texts, the pair that each ends, and row offsets."""
+def _tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words and ends of all texts, the pair and the triple that each ends, and row offsets."""
     raw, offsets = text_bytes(texts.column("text"))
     words, bounds, base = [], [np.zeros(1, np.int64)], 0
     for low, high in pieces(offsets):
@@ -33,18 +37,24 @@ def _tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         bounds.append(rows[1:] + np.arange(1, high - low + 1) + base)
         base += len(words[-1])
     tokens, rows = np.concatenate(words), np.concatenate(bounds)
-    before = np.roll(tokens, 1)
-    before[rows[:-1]] = _END
-    return tokens, (before >> np.uint64(32) << np.uint64(32)) | (tokens >> np.uint64(32)), rows
+    half = np.uint64(32)
+
+    def previous(values: np.ndarray, first: np.uint64) -> np.ndarray:
+        values = np.roll(values, 1)
+        values[rows[:-1]] = first
+        return values
 
+    pairs = (previous(tokens, _END) >> half << half) | (tokens >> half)
+    return tokens, pairs, (mix(previous(pairs, _END)) >> half << half) | (tokens >> half), rows
 
-def _planes(values: np.ndarray) -> bytes:
-    """Sorted numbers byte by byte, highest bytes first, which compresses better."""
-    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
+def _planes(values: np.ndarray, width: int = 8) -> bytes:
+    """Sorted or small numbers byte by byte, highest bytes first, which compresses better."""
+    return values.astype(f">u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
-def _unplaned(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+
+def _unplaned(packed: bytes, width: int = 8) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(width, -1).T).view(f">u{width}").ravel().astype(np.uint64)
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,26 +76,26 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     shards = max(1, blocks // 2)
 
     def keys_of(texts: pa.Table) -> tuple:
-        tokens, pairs, rows = _tokens(texts)
+        *grams, rows = _tokens(texts)
         taught = np.repeat(np.asarray(texts.column("learn").fill_null(False).to_numpy(), bool), np.diff(rows))
-        return rows, [np.unique(x, return_inverse=True) for x in (tokens, pairs)], taught
+        return rows, [np.unique(x, return_inverse=True) for x in grams], taught
 
     def ask(texts: pa.Table) -> pa.Table:
         _, found, taught = keys_of(texts)
-        out = {"shard": list(range(shards)), "words": [], "word_counts": [], "pairs": [], "pair_counts": []}
-        for name, (keys, inverse) in zip(("word", "pair"), found, strict=True):
+        out = {"shard": list(range(shards))} | {f"{name}{part}": [] for name in ("word", "pair", "triple") for part in ("s", "_counts")}
+        for name, (keys, inverse) in zip(("word", "pair", "triple"), found, strict=True):
             counts, shard = np.bincount(inverse[taught], minlength=len(keys)).astype(np.uint32), mix(keys) % np.uint64(shards)
             for s in range(shards):
                 mine = shard == s
                 out[f"{name}s"].append(_planes(keys[mine]))
-                out[f"{name}_counts"].append(counts[mine].tobytes())
+                out[f"{name}_counts"].append(_planes(counts[mine], 4))
         types = {"shard": pa.int32()}
         return pa.table({"block": pa.array([texts.column("block")[0].as_py()] * shards, pa.int32())} | {k: pa.array(v, types.get(k, pa.binary())) for k, v in out.items()})
 
     def answer(table: pa.Table) -> pa.Table:
         def gathered(name: str) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
             asked = [_unplaned(x) for x in table.column(f"{name}s").to_pylist()]
-            counts = np.frombuffer(b"".join(table.column(f"{name}_counts").to_pylist()), np.uint32).astype(np.int64)
+            counts = np.concatenate([_unplaned(x, 4) for x in table.column(f"{name}_counts").to_pylist()]).astype(np.int64)
             keys = np.concatenate(asked)
             return asked, *_summed(keys[counts > 0], counts[counts > 0])
 
@@ -94,36 +104,54 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
         replies = []
         for part in asked:
             at = np.minimum(np.searchsorted(words, part), max(len(words) - 1, 0))
-            replies.append(np.where(words[at] == part, counts[at], 0).tobytes() if len(words) else bytes(8 * len(part)))
-        asked, pairs, counts = gathered("pair")
-        trie = PairTrie(pairs, counts)
-        codes = [trie.look_up(part).tobytes() for part in asked]
-        trie.close()
+            replies.append(_planes(np.where(words[at] == part, counts[at], 0)) if len(words) else bytes(8 * len(part)))
+
+        def codes(name: str) -> pa.Array:
+            asked, keys, counts = gathered(name)
+            trie = PairTrie(keys, counts)
+            found = [trie.look_up(part).tobytes() for part in asked]
+            trie.close()
+            return pa.array(found, pa.binary())
+
         return pa.table({"block": table.column("block"), "shard": table.column("shard"), "totals": pa.array([totals] * len(asked), pa.binary()),
-                         "words": pa.array(replies, pa.binary()), "pairs": pa.array(codes, pa.binary())})
+                         "words": pa.array(replies, pa.binary()), "pairs": codes("pair"), "triples": codes("triple")})
 
     def score(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        rows, ((words, word), (pairs, pair)), _ = keys_of(texts)
+        rows, ((words, word), (pairs, pair), (triples, triple)), _ = keys_of(texts)
         all_tokens, distinct, once = np.frombuffer(b"".join(replies.column("totals").to_pylist()), np.int64).reshape(-1, 3).sum(axis=0)
-        count, code = np.zeros(len(words), np.int64), np.zeros(len(pairs), np.uint8)
-        word_shard, pair_shard = mix(words) % np.uint64(shards), mix(pairs) % np.uint64(shards)
-        for s, a, b in zip(*(replies.column(c).to_pylist() for c in ("shard", "words", "pairs")), strict=True):
-            count[word_shard == s], code[pair_shard == s] = np.frombuffer(a, np.int64), np.frombuffer(b, np.uint8)
+        count = np.zeros(len(words), np.int64)
+
+        def told(name: str, keys: np.ndarray) -> Iterator[tuple[np.ndarray, bytes]]:
+            shard = mix(keys) % np.uint64(shards)
+            for s, reply in zip(replies.column("shard").to_pylist(), replies.column(name).to_pylist(), strict=True):
+                yield shard == s, reply
+
+        def times(name: str, keys: np.ndarray) -> np.ndarray:
+            code = np.zeros(len(keys), np.uint8)
+            for mine, reply in told(name, keys):
+                code[mine] = np.frombuffer(reply, np.uint8)
+            return COUNT_LEVELS[code]
+
+        for mine, reply in told("words", words):
+            count[mine] = _unplaned(reply)
         c = count[word]
         base = np.log10((count + 0.1) / (all_tokens + 0.1 * (distinct + 1)))[word]
         unseen = min(max(once, 1) / (all_tokens + 1), 0.5) if all_tokens else 1.0
         single = np.where(c > 0, (1 - unseen) * c / max(all_tokens, 1), unseen)
-        before = np.roll(c, 1)
-        before[rows[:-1]] = count[np.searchsorted(words, _END)]
-        share = np.minimum(COUNT_LEVELS[code[pair]] / np.maximum(before, 1), 1)
-        model = np.log10(np.where(before > 0, mixture * share + (1 - mixture) * single, single))
+        chance, context = single, c
+        for seen in (times("pairs", pairs)[pair], times("triples", triples)[triple]):
+            before = np.roll(context, 1)
+            before[rows[:-1]] = count[np.searchsorted(words, _END)]
+            share = np.minimum(seen / np.maximum(before, 1), 1)
+            chance, context = np.where(before > 0, mixture * share + (1 - mixture) * chance, chance), seen
+        model = np.log10(chance)
         row, n = row_of(rows), len(rows) - 1
         total = lambda values: np.bincount(row, values, n)
         return pa.table({id_column: texts.column("id"), "n_tokens": np.diff(rows), "n_known": total(c > 0).astype(np.int64),
                          "train_tokens": np.full(n, all_tokens), "base_score": total(base), "score": total(model)})
 
     by_block = dealt.groupBy("block")
-    asked = by_block.applyInArrow(ask, "block int, shard int, words binary, word_counts binary, pairs binary, pair_counts binary")
-    answered = asked.groupBy("shard").applyInArrow(answer, "block int, shard int, totals binary, words binary, pairs binary")
+    asked = by_block.applyInArrow(ask, "block int, shard int, words binary, word_counts binary, pairs binary, pair_counts binary, triples binary, triple_counts binary")
+    answered = asked.groupBy("shard").applyInArrow(answer, "block int, shard int, totals binary, words binary, pairs binary, triples binary")
     return by_block.cogroup(answered.groupBy("block")).applyInArrow(
         score, f"`{id_column}` long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

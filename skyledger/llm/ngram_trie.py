@@ -3,7 +3,8 @@
 Both levels are Elias-Fano sequences: the high bits of sorted numbers as a bit
 vector with one zero per value, the low bits as plain bytes. The second level
 numbers successors relative to the rank of their context, which keeps the whole
-level monotone; a pair is found by a successor search within its context.
+level monotone; a pair is found by a successor search within its context. The
+context may stand for several words, by their hash.
 """
 
 from __future__ import annotations

@@ -207,6 +207,16 @@ def test_language_model(docs, texts):
     assert sum(r.score for r in found.values()) > sum(r.base_score for r in found.values())
 
 
+def test_language_model_looks_two_words_back(spark):
+    """Each pair of the last two texts is as frequent as the other's; only the triples differ."""
+    taught = ["a b c", "d b e"] * 20
+    found = collected(language_model.score_texts(
+        spark.createDataFrame(list(enumerate([*taught, "a b c", "a b e"])), "doc_id long, text string"), F.col("doc_id") < 40))
+    assert found[40].base_score == pytest.approx(found[41].base_score)
+    single = 0.25 * 0.5 + 0.75 * (1 - 1 / 161) * 20 / 160  # of c or e after b
+    assert found[40].score - found[41].score == pytest.approx(np.log10((0.25 + 0.75 * single) / (0.75 * single)), abs=0.02)
+
+
 def test_fingerprints(spark, docs, texts):
     prints = collected(simhash.fingerprints_of(docs, "doc_id", {"mark": "text"}))
     assert prints[0].mark == prints[1].mark == 0 and prints[3].mark == prints[4].mark and len(prints) == len(texts)
