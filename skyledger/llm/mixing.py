@@ -114,7 +114,8 @@ def _draw(targets: DataFrame, block_words: int, shard_slots: int, max_repeats: i
 
     A shard of ``shard_slots`` slots gives each source the whole part of its
     expected number and draws the rest of the slots from a multinomial over the
-    fractional parts, so totals stay near the targets."""
+    fractional parts, so totals stay near the targets. The parts need not add up to
+    a whole number: shards take turns in rounding up, so that all together draw it."""
     everyone = Window.partitionBy(F.lit(0))
     order = everyone.orderBy(F.col("source").isNull(), F.col("source").cast("binary"))
     plan = (
@@ -129,10 +130,12 @@ def _draw(targets: DataFrame, block_words: int, shard_slots: int, max_repeats: i
     )
     shards = plan.withColumn("shard", F.explode(F.sequence(F.lit(1), F.col("shards"))))
     # Draw d of a shard falls on the source whose stretch of the fractional parts holds it.
-    draws = F.sequence(F.lit(1), F.round("parts").cast("int"))
+    upto_shard = lambda shard: F.round(shard * F.col("parts")).cast("long")
+    drawn = (upto_shard(F.col("shard")) - upto_shard(F.col("shard") - 1)).cast("int")
+    draws = F.sequence(F.lit(1), drawn)
     point = lambda d: (F.pmod(F.xxhash64(F.lit(seed), F.col("shard"), d), F.lit(1 << 30)) / float(1 << 30)) * F.col("parts")
     hit = lambda d: (point(d) < F.col("upto")) & (point(d) >= F.col("upto") - F.col("part"))
-    extra = F.when(F.round("parts") >= 1, F.size(F.filter(draws, hit))).otherwise(0)
+    extra = F.when(drawn >= 1, F.size(F.filter(draws, hit))).otherwise(0)
     counts = shards.withColumn("count", F.col("whole") + extra)
     before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0))).where("count > 0")

@@ -196,6 +196,15 @@ def test_source_mix(docs, texts):
         assert target[s] == pytest.approx(expected[s]) and abs(taken[s] - target[s]) < 0.1 * target[s] + 20
 
 
+def test_a_small_source_beside_large_ones_is_drawn(spark):
+    """Here the sources' fractional slots add up to about a third of a slot per shard."""
+    sizes = spark.createDataFrame([("a", 26_367_312), ("b", 25_561_258), ("c", 2_579)], "source string, source_size long")
+    targets = mixing.source_targets(sizes).withColumn("blocks", F.ceil(F.col("source_size") / 64))
+    taken = {r.source: r.n * 64 for r in mixing._draw(targets, 64, 4096, 2, 17).groupBy("source").agg(F.sum("times").alias("n")).collect()}
+    for r in targets.collect():
+        assert taken.get(r.source, 0) == pytest.approx(r.target, rel=0.3 if r.source == "c" else 0.001)
+
+
 def test_language_model(docs, texts):
     found = collected(language_model.score_texts(docs, F.col("doc_id") % 5 != 0))
     counts = Counter(w for i, t in texts.items() if i % 5 for w in [*WORD.findall((t or "").lower()), None])
