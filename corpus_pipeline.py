@@ -18,7 +18,10 @@ from skyledger.sources.tables import read_table
 
 def keep_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: those without any letter."""
-    found = language_id.identify(docs, language_id.fit(docs))
+    model = language_id.fit(docs)
+    if model is None:  # no labels to learn from: languages stay untold, but texts with letters have one
+        return docs.where(language_id.has_letters("text"))
+    found = language_id.identify(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 

@@ -122,6 +122,11 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, batch: int = 64
     return LanguageModel(languages, weights[:-3], *weights[-3:])
 
 
+def has_letters(text_column: str) -> Column:
+    """Whether a text has any letter, and so a language; false for null."""
+    return F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
+
+
 def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "lang", id_column: str = "doc_id",
         sample_rows: int = 6000) -> LanguageModel | None:
     """Train on at most ``sample_rows`` labelled rows, one random window of each; None without any.
@@ -131,7 +136,7 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "lan
     chance = F.xxhash64(F.col(id_column), F.lit("sample"))
     start = F.pmod(F.xxhash64(id_column), F.greatest(F.length(text_column) - WINDOW // 2, F.lit(1))) + 1
     rows = (
-        labelled.where(F.col(label_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
+        labelled.where(F.col(label_column).isNotNull() & has_letters(text_column))
         .select(F.substring(text_column, start, F.lit(WINDOW)).alias("piece"), F.col(label_column).alias("label"), chance.alias("chance"))
         .orderBy("chance", "label", "piece").limit(sample_rows).collect()
     )
@@ -145,8 +150,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_column: str = "t
     when there is no model. Columns of these two names are replaced."""
     kept = docs.drop("lang_pred", "score")
     fields = ", lang_pred string, score double"
-    letters: Column = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
-    marked = kept.withColumn("_letters", letters)
+    marked = kept.withColumn("_letters", has_letters(text_column))
     place = kept.columns.index(text_column)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,6 +51,12 @@ def test_stages_keep_the_columns_and_take_effect(spark, folder):
     assert "hunter2" not in redacted.text and redacted.n_chars == len(redacted.text)
 
 
+def test_texts_without_language_labels_stay(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_languages(spark, docs, folder)
+    assert {r.doc_id for r in kept.collect()} == {*range(20), 23, 24, 25, 26}
+
+
 def test_rows_without_an_id_stay(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 20")
     nameless = docs.where("doc_id in (4, 5)").withColumn("doc_id", F.lit(None).cast("long"))
