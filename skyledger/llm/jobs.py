@@ -1,17 +1,21 @@
 """Corpus jobs over a data folder: each takes ``(spark, base_dir)`` and returns a DataFrame.
 
 A data folder holds ``documents.parquet`` (doc_id, text, lang, source),
-``benchmark.parquet`` (item_id, text) and ``labels.parquet`` (doc_id, toxic).
+``benchmark.parquet`` (item_id, text), ``labels.parquet`` (doc_id, toxic) and
+``embeddings.parquet`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontamination, language_id, language_model, mixing, secrets, simhash, substring_dedup, suffix_dedup, toxicity
+from skyledger.llm import (decontamination, language_id, language_model, manifest, mixing, secrets, sharding, simhash, substring_dedup, suffix_dedup,
+                           toxicity, vector_codes)
 from skyledger.llm.near_duplicates import near_duplicate_groups
-from skyledger.session import work_root
+from skyledger.session import new_run_dir, work_root
 from skyledger.sources.tables import read_table
 
 
@@ -103,3 +107,41 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
     )
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector as 16 bytes, with its error and that of all vectors with its label."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    books = vector_codes.fit(vectors)
+    listed = books.reshape(len(books), 16, -1).transpose(1, 0, 2).ravel() if books.size else books.ravel()
+    digest = sha256(",".join(map(str, listed.tolist())).encode()).hexdigest()
+    coded = vector_codes.encode(vectors, books).select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error")
+    work_root(spark)  # makes sure a shared checkpoint folder is set
+    summed = vector_codes.group_total(coded.checkpoint(), "label", "error", "label_error")
+    return summed.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A manifest of all documents, and an audit of it against a copy in which every
+    third text lost its capitals: the documents whose proof no longer leads to the root."""
+    docs = read_table(spark, base_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    leaves = docs.select(
+        "doc_id", "lang", manifest.row_digest(*columns, "text").alias("leaf"),
+        F.when(_fold(3) == 0, manifest.row_digest(*columns, lowered)).alias("changed"),
+    )
+    made = manifest.write_manifest(leaves, new_run_dir(spark, "manifest"), "lang", "doc_id", "leaf")
+    found = manifest.folded(F.coalesce("changed", "leaf"), "proof")
+    return made.proofs.select(
+        "doc_id", "leaf", "subroot", F.lit(made.root).cast("string").alias("root"), manifest.proof_digest("proof").alias("proof_sha256"),
+        found.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_shards(spark: SparkSession, base_dir: str, shards: int = 8) -> DataFrame:
+    """The shard of every document, its place there, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit(""))
+    facts = read_table(spark, base_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.place_in_shards(facts, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", sharding.shard_of("doc_id", shards + 1).alias("grown_shard"))
