@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.asof import asof_latest
+from skyledger.operators.command_events import apply_events, command_events
 from skyledger.schemas import MAX_AIRPORT_NAME, MAX_TEXT
 from skyledger.session import work_root
 
@@ -266,127 +267,8 @@ def apply_in_order(commands: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     raise RuntimeError("command decisions did not settle; a decision depends on itself")
 
 
-def final_tables(commands: DataFrame, decided: DataFrame, tables: dict[str, DataFrame],
-                 state: _State | None = None) -> dict[str, DataFrame]:
-    """The live tables after the accepted commands, applied in order."""
-    from skyledger.operators.ordering import latest_per_key
-
-    st = state or _State(commands, decided, tables)
-    acc = st.acc
-    seq0 = F.lit(BEFORE_BATCH).cast("long")
-
-    def setters(base: DataFrame, keys: dict[str, tuple[str, str]], column: str, creates: str,
-                update: str | None) -> DataFrame:
-        """Latest value of ``column`` per key from the live table and the commands that set it.
-
-        ``keys`` maps each output key to (live table column, command column)."""
-        names = list(keys)
-        old = base.select(*[F.col(src).alias(k) for k, (src, _) in keys.items()], F.col(column).alias("v"),
-                          seq0.alias("seq"))
-        cmds = [creates] + ([update] if update else [])
-        new = acc.where(_is(*cmds)).select(*[F.col(arg).alias(k) for k, (_, arg) in keys.items()],
-                                            F.col(column).alias("v"), F.col("cmd_seq").alias("seq"))
-        latest = latest_per_key(old.unionByName(new), names, ["seq"], ["v"])
-        return latest.withColumnRenamed("v", column)
-
-    # Clients are never deleted by commands.
-    client_keys = st.client_since.select(F.col("client_id").alias("id"))
-    clients = client_keys
-    for col, upd in (("firstname", "update_client_firstname"), ("lastname", "update_client_lastname"),
-                     ("email", "update_client_email")):
-        clients = clients.join(setters(tables["client"], {"id": ("id", "client_id")}, col, "create_client", upd),
-                               "id", "left")
-    flights_live = latest_per_key(st.flight_events, ["_k"], ["seq"], ["live"]).where("live").select(
-        F.col("_k").alias("id"))
-    flights = flights_live
-    for col, upd in (("datetime", "update_flight_datetime"), ("departure_iata_code", None),
-                     ("arrival_iata_code", None), ("aircraft_id", None)):
-        flights = flights.join(setters(tables["flight"], {"id": ("id", "flight_id")}, col, "create_flight", upd),
-                               "id", "left")
-    last_b = latest_per_key(st.booking_events, ["_k"], ["seq"], ["live", "seq"], prefix="b_")
-    last_fd = st.flight_deletes.groupBy(F.col("_k").alias("_f")).agg(F.max("seq").alias("fd_seq"))
-    bookings_live = last_b.join(last_fd, F.col("_k.flight_id") == F.col("_f"), "left").where(
-        F.col("b_live") & (F.col("fd_seq").isNull() | (F.col("fd_seq") < F.col("b_seq")))
-    ).select(F.col("_k.flight_id").alias("flight_id"), F.col("_k.client_id").alias("client_id"))
-    keys = {"flight_id": ("flight_id", "flight_id"), "client_id": ("client_id", "client_id")}
-    bookings = bookings_live.join(
-        setters(tables["booking"], keys, "seat_number", "create_booking", "update_booking_seat"),
-        ["flight_id", "client_id"], "left",
-    ).join(setters(tables["booking"], keys, "state", "create_booking", "update_booking_state"),
-           ["flight_id", "client_id"], "left")
-    aircraft = tables["aircraft"].select("id", "brand", "seats").unionByName(
-        acc.where(_is("create_aircraft")).select(F.col("aircraft_id").alias("id"), "brand", "seats"))
-    airports = tables["airport"].select("iata_code", "name").unionByName(
-        acc.where(_is("create_airport")).select("iata_code", "name"))
-    return {
-        "client": clients.select("id", "firstname", "lastname", "email"),
-        "flight": flights.select("id", "datetime", "departure_iata_code", "arrival_iata_code", "aircraft_id"),
-        "booking": bookings.select("flight_id", "client_id", "seat_number", "state"),
-        "aircraft": aircraft,
-        "airport": airports,
-    }
-
-
-def change_events(commands: DataFrame, decided: DataFrame, tables: dict[str, DataFrame],
-                  state: _State | None = None) -> DataFrame:
-    """(cmd_seq, entity, op, flight_id, client_id, id) for accepted commands; deleting a
-    flight also deletes every booking of it that is live at that moment. Updates that
-    set the value already held still count as accepted but emit no event."""
-    st = state or _State(commands, decided, tables)
-    acc = st.acc
-    entity = (
-        F.when(F.col("command").contains("client"), F.lit("Client"))
-        .when(F.col("command").contains("booking"), F.lit("Booking"))
-        .when(F.col("command").contains("flight"), F.lit("Flight"))
-        .when(F.col("command").contains("aircraft"), F.lit("Aircraft"))
-        .otherwise(F.lit("Airport"))
-    )
-    op = F.when(F.col("command").startswith("create"), F.lit("c")).when(
-        F.col("command").startswith("delete"), F.lit("d")).otherwise(F.lit("u"))
-    direct = acc.select("cmd_seq", entity.alias("entity"), op.alias("op"), "flight_id", "client_id", "aircraft_id",
-                        "iata_code", "command", "firstname", "lastname", "email", "datetime", "seat_number", "state")
-    # Same-value updates: compare with the value set last before the command.
-    seq0 = F.lit(BEFORE_BATCH).cast("long")
-    prior = {
-        "update_client_firstname": (tables["client"], "firstname", ["create_client", "update_client_firstname"]),
-        "update_client_lastname": (tables["client"], "lastname", ["create_client", "update_client_lastname"]),
-        "update_client_email": (tables["client"], "email", ["create_client", "update_client_email"]),
-        "update_flight_datetime": (tables["flight"], "datetime", ["create_flight", "update_flight_datetime"]),
-        "update_booking_seat": (tables["booking"], "seat_number", ["create_booking", "update_booking_seat"]),
-        "update_booking_state": (tables["booking"], "state", ["create_booking", "update_booking_state"]),
-    }
-    parts = [direct.where(~F.col("command").isin(*prior))]
-    for name, (base, column, setter_cmds) in prior.items():
-        if name.startswith("update_client"):
-            key = F.col("client_id")
-            old = base.select(F.col("id").alias("_k"), seq0.alias("seq"), F.col(column).alias("v"))
-        elif name.startswith("update_flight"):
-            key = F.col("flight_id")
-            old = base.select(F.col("id").alias("_k"), seq0.alias("seq"), F.col(column).alias("v"))
-        else:
-            key = F.struct("flight_id", "client_id")
-            old = base.select(F.struct("flight_id", "client_id").alias("_k"), seq0.alias("seq"), F.col(column).alias("v"))
-        kcol = key if name.startswith("update_booking") else key
-        new = acc.where(_is(*setter_cmds)).select(kcol.alias("_k"), F.col("cmd_seq").alias("seq"), F.col(column).alias("v"))
-        mine = direct.where(F.col("command") == name)
-        with_prev = _asof(mine, key, old.unionByName(new), ["v"], "prev_")
-        parts.append(with_prev.where(~F.col(column).eqNullSafe(F.col("prev_v"))).select(*direct.columns))
-    events = parts[0]
-    for p in parts[1:]:
-        events = events.unionByName(p)
-    # Cascade: bookings live when their flight is deleted.
-    deletes = acc.where(_is("delete_flight")).select("cmd_seq", "flight_id")
-    candidates = (
-        tables["booking"].select("flight_id", "client_id")
-        .unionByName(acc.where(_is("create_booking")).select("flight_id", "client_id")).distinct()
-    )
-    cascade = _booking_live_at(deletes.join(candidates, "flight_id"), st, "flight_id", "client_id", "b_")
-    cascade = cascade.where(F.coalesce(F.col("b_live"), F.lit(False))).select(
-        "cmd_seq", F.lit("Booking").alias("entity"), F.lit("d").alias("op"), "flight_id", "client_id")
-    return events.select("cmd_seq", "entity", "op", "flight_id", "client_id").unionByName(cascade)
-
-
 def outputs(commands: DataFrame, decided: DataFrame, tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
     """The new live tables and the change events of a decided batch."""
-    state = _State(commands, decided, tables)
-    return final_tables(commands, decided, tables, state), change_events(commands, decided, tables, state)
+    accepted = _frozen(commands.join(decided.where("accepted").select("cmd_seq"), "cmd_seq", "left_semi"))
+    events = _frozen(command_events(accepted, tables))
+    return apply_events(tables, events), events

@@ -42,6 +42,37 @@ def attribute_changes(events: DataFrame, keys: Sequence[str], attributes: Sequen
     return last.select(*keys, "attribute", "changed_at", "value")
 
 
+def attribute_histories(events: DataFrame, keys: Sequence[str], attributes: Sequence[str],
+                        order: Sequence[str] = DEFAULT_ORDER) -> dict[str, DataFrame]:
+    """Per attribute, its history table: keys, ``changed_at`` and the value under the attribute's name.
+
+    A create or update adds its value when it is a create, the key's first such event, or
+    when the value differs from the one before; deletes add nothing. Of values set at one
+    moment the last is kept."""
+    sets = events.where(F.col("op").isin("c", "u")).select(*keys, *attributes, *order, "op")
+    numbered = number_within_key(sets, keys, order, "version")
+    before = with_previous(numbered, keys, "version", attributes).checkpoint()  # read once per attribute
+    tables = {}
+    for name in attributes:
+        added = (F.col("op") == "c") | (F.col("version") == 1) | ~F.col(name).eqNullSafe(F.col(f"prev_{name}"))
+        timed = before.where(added).select(*keys, F.col(order[0]).alias("changed_at"), "version", name)
+        tables[name] = latest_per_key(timed, [*keys, "changed_at"], ["version"], [name])
+    return tables
+
+
+def newest_values(histories: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key of any history, with the newest value of every attribute, null without one."""
+    columns = {name: table.schema[name].dataType for name, table in histories.items()}
+    rows = None
+    for name, table in histories.items():
+        part = table.select(*keys, "changed_at", F.lit(name).alias("attribute"), *[
+            F.col(name) if name == c else F.lit(None).cast(kind).alias(c) for c, kind in columns.items()])
+        rows = part if rows is None else rows.unionByName(part)
+    # Rows of other attributes have no time here, and the aggregate passes over them.
+    newest = [F.max_by(c, F.when(F.col("attribute") == c, F.col("changed_at"))).alias(c) for c in columns]
+    return rows.groupBy(*keys).agg(*newest)
+
+
 def attribute_change_times(events: DataFrame, keys: Sequence[str], attributes: Sequence[str],
                            order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Per event (version 1, 2, ... per key): the image's values and, per attribute,

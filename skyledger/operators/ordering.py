@@ -103,6 +103,12 @@ def with_previous(df: DataFrame, keys: Sequence[str], version: str, columns: Seq
     return out.select(*df.columns, *[prefix + c for c in columns])
 
 
+def with_next(df: DataFrame, keys: Sequence[str], version: str, columns: Sequence[str], prefix: str = "next_") -> DataFrame:
+    """Add ``prefix + c`` for each of ``columns``: the value on the key's next version, null on its last."""
+    following = df.select(*keys, (F.col(version) - F.lit(1)).alias(version), *[F.col(c).alias(prefix + c) for c in columns])
+    return _join_renamed(df, following, [*keys, version], "left").select(*df.columns, *[prefix + c for c in columns])
+
+
 def running_max_within_key(df: DataFrame, keys: Sequence[str], version: str, exprs: dict[str, Column],
                            bucket_rows: int = 1 << 14) -> DataFrame:
     """Add, per name in ``exprs``, the running maximum of that expression over a key's

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import analytics as A
 from skyledger.operators import command_batch as B
 from skyledger.operators import commands as C
+from skyledger.operators.command_events import apply_events
 from skyledger.operators.state import live_rows
 from skyledger.plans.changelog import events_of
 from skyledger.session import new_run_dir
@@ -211,6 +212,10 @@ FROM r LEFT JOIN eligible e USING (cmd_seq) LEFT JOIN free ON free.flight_id = e
 """
 
 
+_LIVE_TABLES = {"client": "client_snapshot", "flight": "flight_snapshot", "booking": "booking_snapshot", "aircraft": "aircraft",
+                "airport": "airport"}
+
+
 def apply_command_batch(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Apply the whole command batch in cmd_seq order with every constraint checked.
 
@@ -222,9 +227,7 @@ def apply_command_batch(spark: SparkSession, base_dir: str, target: str | None =
     batch = batch_name(commands)
     path = version_path(spark, root, batch)
     if not path:
-        sources = {"client": "client_snapshot", "flight": "flight_snapshot", "booking": "booking_snapshot",
-                   "aircraft": "aircraft", "airport": "airport"}
-        tables = {name: _current(spark, base_dir, root, name, source) for name, source in sources.items()}
+        tables = {name: _current(spark, base_dir, root, name, source) for name, source in _LIVE_TABLES.items()}
         decided = B.apply_in_order(commands, tables)
         new_tables, events = B.outputs(commands, decided, tables)
         refused = commands.join(decided.where(~F.col("accepted")), "cmd_seq")
@@ -232,3 +235,18 @@ def apply_command_batch(spark: SparkSession, base_dir: str, target: str | None =
             spark, root, batch, {"decisions": decided, **new_tables, "events": events, "rejected": refused}
         )
     return spark.read.parquet(f"{path}/decisions")
+
+
+def capture_command_batch(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """The change events of the command batch, with the rows before and after each command.
+
+    The batch is applied and published under ``target``. The stored events are then replayed
+    on a copy of the old tables, written as ``<target>/replayed/<table>``, which brings the copy
+    up to date without deciding any command again."""
+    root = target or new_run_dir(spark, "capture_command_batch")
+    apply_command_batch(spark, base_dir, root)
+    events = spark.read.parquet(f"{version_path(spark, root, batch_name(read_table(spark, base_dir, 'command_batch')))}/events")
+    old = {name: read_table(spark, base_dir, source) for name, source in _LIVE_TABLES.items()}
+    for name, table in apply_events(old, events).items():
+        table.write.mode("overwrite").parquet(f"{root}/replayed/{name}")
+    return events

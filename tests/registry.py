@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from skyledger.plans import changelog, checks, commands, ingest, live_tables
+from skyledger.plans import changelog, checks, commands, history_store, ingest, live_tables, notices
 from skyledger.streaming import changelog as stream_changelog
 from skyledger.streaming import monitors, tables
 
@@ -11,6 +11,9 @@ WITH_SQL = {
     "cdc_ingest": (changelog.cdc_ingest, changelog.CDC_INGEST_SQL),
     "cdc_quarantine": (changelog.cdc_quarantine, changelog.CDC_QUARANTINE_SQL),
     "cdc_merge_current_tables": (changelog.cdc_merge_current_tables, changelog.CDC_MERGE_CURRENT_TABLES_SQL),
+    "rebuild_from_attribute_histories": (
+        history_store.rebuild_from_attribute_histories, history_store.REBUILD_FROM_ATTRIBUTE_HISTORIES_SQL),
+    "reschedule_notices": (notices.reschedule_notices, notices.RESCHEDULE_NOTICES_SQL),
     "publish_change_log": (ingest.publish_change_log, changelog.PUBLISH_CHANGE_LOG_SQL),
     "restore_database_as_of": (changelog.restore_database_as_of, changelog.RESTORE_DATABASE_AS_OF_SQL),
     "latest_client_state": (changelog.latest_client_state, changelog.LATEST_CLIENT_STATE_SQL),

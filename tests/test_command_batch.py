@@ -8,7 +8,12 @@ import pandas as pd
 import pytest
 
 from skyledger.operators import command_batch as B
+from skyledger.operators.command_events import OLD_COLUMNS, apply_events, inverted
+from skyledger.plans import commands as commands_plans
+from skyledger.plans import history_store
+from skyledger.schemas import ENTITY_COLUMNS, ENTITY_KEYS
 from skyledger.sources.tables import read_table
+from skyledger.sources.versions import version_path
 from tests.compare import data_dir
 
 LIMIT, NAME_LIMIT = 45, 100
@@ -24,6 +29,84 @@ def _v(x):
     return x
 
 
+def rows_by_key(table: pd.DataFrame, entity: str) -> dict[tuple, dict]:
+    """Plain rows of a table by key."""
+    rows = [{c: _v(x) for c, x in zip(table.columns, r, strict=True)} for r in table.itertuples(index=False, name=None)]
+    return {tuple(r[k] for k in ENTITY_KEYS[entity]): {c: r[c] for c in ENTITY_COLUMNS[entity]} for r in rows}
+
+
+def replay(commands: pd.DataFrame, reasons: dict[int, str | None], tables: dict[str, pd.DataFrame]):
+    """Apply accepted commands one by one to whole rows and to histories of emails and seats.
+
+    Returns the tables, one (cmd_seq, entity, op, before, after) per changed row, and the histories."""
+    rows = {e: rows_by_key(tables[e.lower()], e) for e in ENTITY_KEYS}
+    events = []
+    emails = {(r.client_id, r.timestamp): r.email for r in tables["emails"].itertuples()}
+    seats = {(r.booking_flight_id, r.booking_client_id, r.timestamp): r.seat_number for r in tables["seats"].itertuples()}
+    for row in commands.sort_values("cmd_seq").itertuples():
+        if reasons[row.cmd_seq] is not None:
+            continue
+        r = {k: _v(getattr(row, k)) for k in commands.columns}
+        verb, entity = r["command"].split("_")[0], r["command"].split("_")[1].capitalize()
+        r["id"] = r.get(f"{entity.lower()}_id")
+        key, second = tuple(r[k] for k in ENTITY_KEYS[entity]), row.issued_at.floor("s")
+        old = rows[entity].get(key)
+        if verb == "create":
+            rows[entity][key] = {c: r[c] for c in ENTITY_COLUMNS[entity]}
+            events.append((r["cmd_seq"], entity, "c", None, rows[entity][key]))
+        elif verb == "update":
+            column = {"seat": "seat_number"}.get(r["command"].split("_")[2], r["command"].split("_")[2])
+            rows[entity][key] = old | {column: r[column]}
+            if rows[entity][key] != old:
+                events.append((r["cmd_seq"], entity, "u", old, rows[entity][key]))
+        else:
+            for k in [k for k in rows["Booking"] if entity == "Flight" and k[0] == key[0]]:
+                events.append((r["cmd_seq"], "Booking", "d", rows["Booking"].pop(k), None))
+            events.append((r["cmd_seq"], entity, "d", rows[entity].pop(key), None))
+            seats = {k: v for k, v in seats.items() if k[:len(key)] != key}
+        if r["command"] in ("create_client", "update_client_email"):
+            emails[(r["client_id"], second)] = r["email"]
+        if r["command"] in ("create_booking", "update_booking_seat"):
+            seats[(r["flight_id"], r["client_id"], second)] = r["seat_number"]
+    return rows, events, emails, seats
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_events_and_histories_equal_a_sequential_replay(spark, tmp_root, folder):
+    base = data_dir(folder)
+    stored = {**commands_plans._LIVE_TABLES, "emails": "client_email_history", "seats": "booking_seat_history"}
+    tables = {name: read_table(spark, base, source).toPandas() for name, source in stored.items()}
+    commands = read_table(spark, base, "command_batch").toPandas()
+    history = history_store.apply_batch_to_history_store(spark, base, tmp_root).collect()
+    captured = commands_plans.capture_command_batch(spark, base, f"{tmp_root}/live")  # the batch is known there, and not decided again
+    decided = commands_plans.apply_command_batch(spark, base, f"{tmp_root}/live").collect()
+    rows, events, emails, seats = replay(commands, {r.cmd_seq: r.reason for r in decided}, tables)
+
+    found = []
+    for e in captured.toPandas().itertuples():
+        image = {c: _v(getattr(e, c)) for c in ENTITY_COLUMNS[e.entity]}
+        old = {c: _v(getattr(e, f"old_{c}")) for c in OLD_COLUMNS if c in image}
+        assert e.op == "u" or not any(v is not None for v in old.values())
+        before = image if e.op == "d" else image | old if e.op == "u" else None
+        found.append((e.cmd_seq, e.entity, e.op, before, None if e.op == "d" else image))
+    by_key = lambda e: (*e[:2], [(e[3] or e[4])[k] for k in ENTITY_KEYS[e[1]]])
+    assert sorted(found, key=by_key) == sorted(events, key=by_key) and found
+
+    live = version_path(spark, f"{tmp_root}/live")
+    current = {name: spark.read.parquet(f"{live}/{name}") for name in commands_plans._LIVE_TABLES}
+    undone = apply_events(current, inverted(captured))
+    for entity in ENTITY_KEYS:
+        name = entity.lower()
+        assert rows_by_key(current[name].toPandas(), entity) == rows[entity]
+        assert rows_by_key(spark.read.parquet(f"{tmp_root}/live/replayed/{name}").toPandas(), entity) == rows[entity]
+        assert rows_by_key(undone[name].toPandas(), entity) == rows_by_key(tables[name], entity)
+
+    at = lambda t: pd.Timestamp(t)
+    assert {(r.client_id, at(r.timestamp)): r.value for r in history if r.attribute == "email"} == emails
+    assert {(r.flight_id, r.client_id, at(r.timestamp)): r.value for r in history if r.attribute == "seat_number"} == {k: str(int(v)) for k, v in seats.items()}
+    assert len(history) == len(emails) + len(seats)
+
+
 def simulate(commands: pd.DataFrame, t: dict[str, pd.DataFrame]) -> dict[int, str | None]:
     """Apply the commands one by one to in-memory tables; cmd_seq -> reason (None = accepted)."""
     clients = {r.id: r.email for r in t["client"].itertuples()}
