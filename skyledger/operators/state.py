@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import status_from_op
@@ -66,6 +66,21 @@ def version_history(events: DataFrame, keys: Sequence[str], values: Sequence[str
     )
 
 
+def newest_events(events: DataFrame, keys: Sequence[str], same: str = "fingerprint", order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """The events that can still decide a key's state once more events arrive, in any order.
+
+    These are the events at the key's latest time, the first column of ``order``; ``newest``
+    marks the last of them. Copies of one record, equal in ``same``, count once, at their lowest
+    place: a copy sent again later must not overtake another event of the same moment."""
+    columns, time = [c for c in events.columns if c not in (*keys, same, "newest")], order[0]
+    latest = events.groupBy(F.struct(*keys).alias("_key")).agg(F.max(time).alias("_latest"))
+    # Rows are joined by the whole key as one value, in which nulls are equal.
+    tied = events.withColumn("_key", F.struct(*keys)).join(latest, "_key").where(F.col(time) == F.col("_latest"))
+    once = tied.groupBy(*keys, same).agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("_row")).select(*keys, same, "_row.*")
+    last = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])  # over events of one moment
+    return once.withColumn("newest", F.row_number().over(last) == 1)
+
+
 def reconcile_status(requested: DataFrame, keys: Sequence[str], snapshot: DataFrame, logged: DataFrame,
                      values: Sequence[str]) -> DataFrame:
     """Status of requested keys against the live table and the log.

@@ -19,11 +19,13 @@ from skyledger.operators.state import (
     create_only_state,
     latest_state,
     live_rows,
+    newest_events,
     reconcile_status,
     version_history,
 )
 from skyledger.schemas import ENTITY_COLUMNS, ENTITY_KEYS, IMAGE_COLUMNS, LOG_COLUMNS
 from skyledger.session import new_run_dir
+from skyledger.sources.buckets import BucketedTable
 from skyledger.sources.cdc import EVENT_ORDER, cdc_log, decode_cdc, decode_records, entity_events
 from skyledger.sources.tables import read_table
 
@@ -961,34 +963,37 @@ WHERE rn = 1 AND op <> 'd'
 """
 
 
-def cdc_merge_current_tables(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Maintain the five current-state tables from the change log: per entity and key the
-    newest event decides (c/u: the key is live with that image, d: the key is removed).
+def _current_tables(spark: SparkSession, root: str) -> BucketedTable:
+    return BucketedTable(spark, root, ["entity", *dict.fromkeys(k for keys in ENTITY_KEYS.values() for k in keys)], part="entity")
 
-    Each table is rewritten whole from the log's newest events, so running the job
-    again, or after a stop, yields the same tables. Returns (entity, live, deleted)
-    per entity present in the log."""
-    target = target or new_run_dir(spark, "cdc_merge_current_tables")
-    log = stored_change_log(spark, base_dir)
-    counts = []
-    for entity in ("Client", "Flight", "Booking", "Aircraft", "Airport"):
-        keys = list(ENTITY_KEYS[entity])
-        state = latest_state(events_of(spark, base_dir, entity, log), keys, _values(entity))
-        state.where(F.col("status") == "PRESENT").select(*ENTITY_COLUMNS[entity]).write.mode("overwrite").parquet(
-            f"{target}/{entity.lower()}"
-        )
-        counts.append(
-            state.groupBy().agg(
-                F.count(F.lit(1)).alias("_n"),
-                F.sum(F.when(F.col("status") == "PRESENT", 1).otherwise(0)).alias("live"),
-                F.sum(F.when(F.col("status") == "DELETED", 1).otherwise(0)).alias("deleted"),
-            ).where(F.col("_n") > 0).select(F.lit(entity).alias("entity"), F.col("live").cast("long"),
-                                            F.col("deleted").cast("long"))
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+
+def current_table(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """The current rows of ``entity`` from the tables that ``cdc_merge_current_tables`` keeps under ``root``."""
+    return _current_tables(spark, root).rows(entity).where("newest and op != 'd'").select(*ENTITY_COLUMNS[entity])
+
+
+def merge_into_current_tables(spark: SparkSession, root: str, records: DataFrame) -> list[str]:
+    """Bring the current tables under ``root`` up to date with raw CDC ``records``.
+
+    Deleted keys are remembered with the place of their last event, so records that arrive
+    late or again change nothing that a newer event decided. Returns the rewritten buckets."""
+    tables = _current_tables(spark, root)
+    events = decode_records(records).where("reason is null").select("fingerprint", *LOG_COLUMNS)
+    newest = lambda rows: newest_events(rows, tables.keys)
+    return tables.update(newest(events).drop("newest"), newest)
+
+
+def cdc_merge_current_tables(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Maintain the five current tables under ``target`` from the change log: per key the newest
+    event decides (c/u: the key is live with that image, d: the key is removed).
+
+    All five change together. Running the job again, or after a stop, yields the same
+    tables (see ``current_table``). Returns (entity, live, deleted) per entity present in the log."""
+    root = target or new_run_dir(spark, "cdc_merge_current_tables")
+    merge_into_current_tables(spark, root, read_table(spark, base_dir, "cdc_records"))
+    deleted = F.col("op") == "d"
+    return _current_tables(spark, root).rows().where("newest").groupBy("entity").agg(
+        F.count_if(~deleted).alias("live"), F.count_if(deleted).alias("deleted"))
 
 
 CDC_MERGE_CURRENT_TABLES_SQL = "WITH " + CDC_LOG_CTE + """

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.state import version_history
+from skyledger.functions.columns import status_from_op
+from skyledger.operators.ordering import number_within_key
 from skyledger.plans.changelog import seat_index
 from skyledger.schemas import ENTITY_COLUMNS, LOG_COLUMNS
 from skyledger.session import new_run_dir
+from skyledger.sources.buckets import BucketedTable
 from skyledger.sources.cdc import EVENT_ORDER, decode_records
 from skyledger.sources.tables import read_table_stream
 from skyledger.streaming.incremental import read_batches, run_to_end, write_batch
@@ -27,7 +29,7 @@ def first_copy(df: DataFrame) -> DataFrame:
     picked = df.groupBy("fingerprint").agg(
         F.min_by(F.struct(*cols), F.struct("partition", "offset")).alias("_row")
     )
-    return picked.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    return picked.select("fingerprint", "_row.*")
 
 
 def ingest_step(root: str):
@@ -58,29 +60,39 @@ def current_quarantine(spark: SparkSession, root: str) -> DataFrame:
     stored = read_batches(spark, root, "quarantine")
     if stored is None:
         raise ValueError(f"no quarantine under {root}")
-    return first_copy(stored)
+    return first_copy(stored).drop("fingerprint")
 
 
 def cdc_stream_ingest(spark: SparkSession, base_dir: str, root: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Decode ``cdc_records`` continuously from the earliest record; returns the log once
     everything available is processed. Rerunning with the same ``root`` resumes from
-    its checkpoint."""
+    its checkpoint. ``source`` is any stream of raw records to read instead."""
     root = root or new_run_dir(spark, "cdc_stream_ingest")
-    source = read_table_stream(spark, base_dir, "cdc_records", max_files_per_trigger)
-    run_to_end(source, ingest_step(root), f"{root}/_checkpoint")
+    records = source if source is not None else read_table_stream(spark, base_dir, "cdc_records", max_files_per_trigger)
+    run_to_end(records, ingest_step(root), f"{root}/_checkpoint")
     return current_log(spark, root)
 
 
+_BOOKING = ["flight_id", "client_id"]
+
+
+def numbered_once(events: DataFrame) -> DataFrame:
+    """Booking events, each once, with ``version`` and the op of the key's last event."""
+    return number_within_key(first_copy(events), _BOOKING, EVENT_ORDER, "version", last=["op"])
+
+
 def history_step(root: str):
-    """Micro-batch step keeping booking events and the seat index."""
+    """Micro-batch step keeping the booking histories and the seat index.
+
+    Only the buckets of bookings with new events are read and numbered again."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_records(batch, with_before=True)
         events = decoded.where((F.col("entity") == "Booking") & F.col("reason").isNull()).select(
             "fingerprint", "op", *EVENT_ORDER, *ENTITY_COLUMNS["Booking"], "before_seat_number"
         ).persist()  # the history and the seat index come from one decoding
-        write_batch(events, root, "booking_events", batch_id)
+        BucketedTable(batch.sparkSession, f"{root}/histories", _BOOKING).update(events, numbered_once)
         write_batch(seat_index(events, extra=("fingerprint",)), root, "seat_index", batch_id)
         events.unpersist()
 
@@ -88,14 +100,15 @@ def history_step(root: str):
 
 
 def stream_history(spark: SparkSession, base_dir: str, root: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Keep booking version histories and the seat index current as CDC records arrive;
-    returns the version history once everything available is processed."""
+    returns the version history once everything available is processed. ``source`` is any
+    stream of raw records to read instead of the folder's ``cdc_records``."""
     root = root or new_run_dir(spark, "stream_history")
-    source = read_table_stream(spark, base_dir, "cdc_records", max_files_per_trigger)
-    run_to_end(source, history_step(root), f"{root}/_checkpoint")
-    events = first_copy(read_batches(spark, root, "booking_events"))
-    return version_history(events, ["flight_id", "client_id"], ["seat_number", "state"])
+    records = source if source is not None else read_table_stream(spark, base_dir, "cdc_records", max_files_per_trigger)
+    run_to_end(records, history_step(root), f"{root}/_checkpoint")
+    return BucketedTable(spark, f"{root}/histories", _BOOKING).rows().select(
+        *_BOOKING, F.col("version").cast("int").alias("version"), "op", "event_ts", "seat_number", "state", status_from_op("last_op").alias("status"))
 
 
 def stored_seat_index(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.asof import asof_latest
 from skyledger.operators.ordering import running_max_by_position
 from skyledger.session import new_run_dir
+from skyledger.sources.buckets import BucketedTable
 from skyledger.sources.streams import decode_streams
 from skyledger.sources.tables import read_table_stream
 from skyledger.streaming.incremental import read_batches, run_to_end, write_batch
@@ -151,34 +152,35 @@ def burst_result(spark: SparkSession, root: str, keys: Sequence[str], fields: Se
 
 def run_bursts(spark: SparkSession, base_dir: str, topic: str, keys: Sequence[str], fields: Sequence[str],
                outputs: Sequence[str], window: str, retention: str, min_count: int, job: str,
-               root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+               root: str | None = None, max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     root = root or new_run_dir(spark, job)
-    source = read_table_stream(spark, base_dir, "stream_records", max_files_per_trigger)
-    run_to_end(source, burst_step(root, topic, keys, fields, outputs, window, retention, min_count),
+    records = source if source is not None else read_table_stream(spark, base_dir, "stream_records", max_files_per_trigger)
+    run_to_end(records, burst_step(root, topic, keys, fields, outputs, window, retention, min_count),
                f"{root}/_checkpoint")
     return burst_result(spark, root, keys, fields, outputs, min_count)
 
 
 def client_change_bursts(spark: SparkSession, base_dir: str, window: str = "30 seconds", retention: str = "1 day",
                          min_count: int = 3, root: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Clients with at least ``min_count`` profile records in one tumbling window, with the
-    newest non-null first name, last name and email of the window."""
+    newest non-null first name, last name and email of the window. ``source`` is any stream of
+    raw records to read instead of the folder's ``stream_records``; the other monitors take it too."""
     return run_bursts(
         spark, base_dir, "air-clients", ["id"], ["firstname", "lastname", "email"],
         ["last_firstname", "last_lastname", "last_email"], window, retention, min_count, "client_change_bursts",
-        root, max_files_per_trigger,
+        root, max_files_per_trigger, source,
     )
 
 
 def seat_change_bursts(spark: SparkSession, base_dir: str, window: str = "30 seconds", retention: str = "1 day",
                        min_count: int = 3, root: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Bookings with at least ``min_count`` records in one tumbling window (same-seat records
     and deletes included), with the newest non-null seat."""
     return run_bursts(
         spark, base_dir, "air-bookings", ["flight_id", "client_id"], ["seat_number"], ["seat"],
-        window, retention, min_count, "seat_change_bursts", root, max_files_per_trigger,
+        window, retention, min_count, "seat_change_bursts", root, max_files_per_trigger, source,
     )
 
 
@@ -204,27 +206,29 @@ def pre_departure_step(root: str, horizon_ms: int):
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = decode_streams(batch)
-        write_batch(decoded.where(F.col("stream") == "flights"), root, "flights", batch_id)
+        flights = BucketedTable(spark, f"{root}/flights", ["id"])
+        flights.update(decoded.where(F.col("stream") == "flights"), lambda rows: rows.dropDuplicates(["partition", "offset"]))
         write_batch(decoded.where((F.col("stream") == "bookings") & (F.col("op") == "u")), root, "updates", batch_id)
-        known = read_batches(spark, root, "flights").where(F.col("batch_id") <= batch_id)
         mine = read_batches(spark, root, "updates").where(F.col("batch_id") == batch_id)
+        known = flights.rows(having=mine.select(F.col("flight_id").alias("id")))
         write_batch(pre_departure_matches(mine, known, horizon_ms), root, "alerts", batch_id)
 
     return step
 
 
 def pre_departure_updates(spark: SparkSession, base_dir: str, horizon_ms: int = DAY_MS, root: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Flag booking updates made within a day before, or after, the flight's departure.
 
-    Each micro-batch emits alerts against the flight records seen so far; the
+    Each micro-batch emits alerts against the flight records seen so far, of which it reads
+    only the buckets of its own flights; the
     returned result re-evaluates all updates against all flight records, so a flight
     record that arrives late is still taken into account."""
     root = root or new_run_dir(spark, "pre_departure_updates")
-    source = read_table_stream(spark, base_dir, "stream_records", max_files_per_trigger)
-    run_to_end(source, pre_departure_step(root, horizon_ms), f"{root}/_checkpoint")
+    records = source if source is not None else read_table_stream(spark, base_dir, "stream_records", max_files_per_trigger)
+    run_to_end(records, pre_departure_step(root, horizon_ms), f"{root}/_checkpoint")
     updates = read_batches(spark, root, "updates")
-    flights = read_batches(spark, root, "flights")
+    flights = BucketedTable(spark, f"{root}/flights", ["id"]).rows()
     return pre_departure_matches(updates, flights, horizon_ms)
 
 

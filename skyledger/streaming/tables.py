@@ -1,10 +1,9 @@
 """Live tables and stateless filters over the JSON booking streams.
 
-``stream_latest_table`` is a Structured Streaming aggregation with its state in
-the checkpoint: per stream and key, the newest record by (partition, offset).
-Update mode emits the changed keys of each micro-batch, which are stored per
-batch id; the live table is, per key, the row of the highest batch id whose
-newest record is not a delete. Each stored micro-batch is a version of the table.
+``stream_latest_table`` keeps, per stream and key, the newest record by (partition,
+offset) in a table of hash buckets. A micro-batch reads and rewrites only the buckets of
+the keys it changes, and a lookup reads only the buckets of the keys it asks for. Deleted
+keys stay in the table with their last record, so that late records do not revive them.
 """
 
 from __future__ import annotations
@@ -13,40 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.session import new_run_dir
+from skyledger.sources.buckets import BucketedTable
 from skyledger.sources.streams import decode_streams
 from skyledger.sources.tables import read_table, read_table_stream
-from skyledger.streaming.incremental import read_batches, run_to_end, write_batch
+from skyledger.streaming.incremental import run_to_end
 
 KEYS = ("stream", "id", "flight_id", "client_id")
 FIELDS = ("firstname", "lastname", "email", "departure", "seat_number")
 
 
 def latest_records(decoded: DataFrame) -> DataFrame:
-    """Per (stream, key): the newest record's op and fields, by (partition, offset)."""
-    newest = F.max_by(F.struct("op", *FIELDS), F.struct("partition", "offset"))
-    return decoded.groupBy(*KEYS).agg(newest.alias("_last")).select(
-        *KEYS, F.col("_last.op").alias("op"), *[F.col(f"_last.{f}").alias(f) for f in FIELDS]
-    )
+    """Per (stream, key): the newest record, by (partition, offset)."""
+    newest = F.max_by(F.struct("op", *FIELDS, "partition", "offset"), F.struct("partition", "offset"))
+    return decoded.groupBy(*KEYS).agg(newest.alias("_last")).select(*KEYS, "_last.*")
 
 
-def live_table(updates: DataFrame, as_of_batch: int | None = None) -> DataFrame:
-    """The live table from stored update rows: the latest version per key, deletes removed."""
-    rows = updates if as_of_batch is None else updates.where(F.col("batch_id") <= as_of_batch)
-    last = rows.groupBy(*KEYS).agg(F.max_by(F.struct("op", *FIELDS), F.col("batch_id")).alias("_v"))
-    return last.where(F.col("_v.op") != "d").select(*KEYS, *[F.col(f"_v.{f}").alias(f) for f in FIELDS])
+def _kept(spark: SparkSession, root: str) -> BucketedTable:
+    return BucketedTable(spark, f"{root}/latest", KEYS, part="stream")
 
 
 def stream_latest_table(spark: SparkSession, base_dir: str, root: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the live table of the three streams; returns it once all available input is in."""
+                        max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Keep the live table of the three streams; returns it once all available input is in.
+
+    ``source`` is any stream of raw records to read instead of the folder's ``stream_records``."""
     root = root or new_run_dir(spark, "stream_latest_table")
-    source = decode_streams(read_table_stream(spark, base_dir, "stream_records", max_files_per_trigger))
+    records = source if source is not None else read_table_stream(spark, base_dir, "stream_records", max_files_per_trigger)
 
-    def step(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, root, "updates", batch_id)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        _kept(batch.sparkSession, root).update(latest_records(decode_streams(batch)), latest_records)
 
-    run_to_end(latest_records(source), step, f"{root}/_checkpoint", output_mode="update")
-    return live_table(read_batches(spark, root, "updates"))
+    run_to_end(records, step, f"{root}/_checkpoint")
+    return _kept(spark, root).rows().where("op != 'd'").select(*KEYS, *FIELDS)
 
 
 def materialized_lookup(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -54,15 +51,12 @@ def materialized_lookup(spark: SparkSession, base_dir: str, root: str | None = N
     in the command batch; ids absent from the table give no row."""
     root = root or new_run_dir(spark, "materialized_lookup")
     stream_latest_table(spark, base_dir, root)
-    updates = read_batches(spark, root, "updates")
-    version = updates.agg(F.max("batch_id")).first()[0]
-    snapshot = live_table(updates, version).where(F.col("stream") == "clients")
-    snapshot.write.mode("overwrite").parquet(f"{root}/snapshots/version={version}")
-    table = spark.read.parquet(f"{root}/snapshots/version={version}")
+    none = F.lit(None).cast("long")
     wanted = read_table(spark, base_dir, "command_batch").where(F.col("client_id").isNotNull()).select(
-        F.col("client_id").alias("id")
+        F.lit("clients").alias("stream"), F.col("client_id").alias("id"), none.alias("flight_id"), none.alias("client_id")
     )
-    return table.join(wanted, "id", "left_semi").select("id", "firstname", "lastname", "email")
+    found = _kept(spark, root).rows(having=wanted).where("stream = 'clients' and op != 'd'")
+    return found.join(wanted, "id", "left_semi").select("id", "firstname", "lastname", "email")
 
 
 def _run_filter(spark: SparkSession, base_dir: str, job: str, rows: DataFrame, root: str | None) -> DataFrame:
@@ -75,18 +69,20 @@ def _run_filter(spark: SparkSession, base_dir: str, job: str, rows: DataFrame, r
     return spark.read.parquet(f"{root}/out")
 
 
-def stream_key_filter(spark: SparkSession, base_dir: str, client_id: int = 7, root: str | None = None) -> DataFrame:
+def stream_key_filter(spark: SparkSession, base_dir: str, client_id: int = 7, root: str | None = None,
+                      source: DataFrame | None = None) -> DataFrame:
     """Follow one client's records live, with their record time (default: client 7)."""
-    decoded = decode_streams(read_table_stream(spark, base_dir, "stream_records"))
+    decoded = decode_streams(source if source is not None else read_table_stream(spark, base_dir, "stream_records"))
     rows = decoded.where((F.col("stream") == "clients") & (F.col("id") == client_id)).select(
         "partition", "offset", "rowtime", "op", "firstname", "lastname", "email"
     )
     return _run_filter(spark, base_dir, "stream_key_filter", rows, root)
 
 
-def stream_prefix_filter(spark: SparkSession, base_dir: str, prefix: str = "A", root: str | None = None) -> DataFrame:
+def stream_prefix_filter(spark: SparkSession, base_dir: str, prefix: str = "A", root: str | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
     """Client records whose first name starts with ``prefix`` (case-sensitive)."""
-    decoded = decode_streams(read_table_stream(spark, base_dir, "stream_records"))
+    decoded = decode_streams(source if source is not None else read_table_stream(spark, base_dir, "stream_records"))
     rows = decoded.where(
         (F.col("stream") == "clients") & F.col("firstname").isNotNull() & F.col("firstname").startswith(prefix)
     ).select("partition", "offset", "id", "rowtime", "op", "firstname", "lastname", "email")

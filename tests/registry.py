@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from skyledger.plans import changelog, checks, commands, history_store, ingest, live_tables, notices
 from skyledger.streaming import changelog as stream_changelog
-from skyledger.streaming import monitors, tables
+from skyledger.streaming import monitors, replay, tables
 
 # name -> (job taking (spark, base_dir), DuckDB statement stating its result)
 WITH_SQL = {
@@ -79,6 +79,7 @@ WITH_SQL = {
     "available_seats": (live_tables.available_seats, live_tables.AVAILABLE_SEATS_SQL),
     "latest_booking_seat": (live_tables.latest_booking_seat, live_tables.LATEST_BOOKING_SEAT_SQL),
     "latest_client_email": (live_tables.latest_client_email, live_tables.LATEST_CLIENT_EMAIL_SQL),
+    "log_replay": (replay.log_replay, replay.LOG_REPLAY_SQL),
     "cdc_stream_ingest": (stream_changelog.cdc_stream_ingest, changelog.CDC_INGEST_SQL),
     "stream_history": (stream_changelog.stream_history, changelog.BOOKING_VERSION_HISTORY_SQL),
     "stream_latest_table": (tables.stream_latest_table, tables.STREAM_LATEST_TABLE_SQL),

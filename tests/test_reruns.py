@@ -16,8 +16,8 @@ def test_publishing_twice_adds_nothing(spark, tmp_root):
 def test_merging_current_tables_twice_is_stable(spark, tmp_root):
     base = data_dir("sf0.001")
     a = changelog.cdc_merge_current_tables(spark, base, target=tmp_root + "/current").toPandas()
-    client_a = spark.read.parquet(tmp_root + "/current/client").toPandas()
+    client_a = changelog.current_table(spark, tmp_root + "/current", "Client").toPandas()
     b = changelog.cdc_merge_current_tables(spark, base, target=tmp_root + "/current").toPandas()
-    client_b = spark.read.parquet(tmp_root + "/current/client").toPandas()
+    client_b = changelog.current_table(spark, tmp_root + "/current", "Client").toPandas()
     assert normalized_rows(a) == normalized_rows(b)
     assert normalized_rows(client_a) == normalized_rows(client_b)
