@@ -1,9 +1,9 @@
 """Score texts with a language model of the words, pairs and triples of the whole corpus.
 
 The model is never in one place. Blocks of documents send every shard their
-distinct words, word pairs and triples with training counts; a shard sums them,
-keeps its pairs and triples in compact tries (see ``ngram_trie``) and answers each
-block with the counts it asked for. Blocks then score their documents.
+distinct words, word pairs and triples with training counts. A shard sums the counts
+of one kind, keeps pairs and triples in a compact trie (see ``ngram_trie``) and answers each
+block in the order of its question. Blocks then score their documents.
 
 The probability of a word is ``mixture`` parts its share among the successors of
 the two words before, and the rest its probability after the last of them alone:
@@ -20,15 +20,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from skyledger.llm.arrays import NOT_SPACE, mix, pieces, row_of, text_bytes, word_hashes
+from skyledger.llm.arrays import NOT_SPACE, mix, pieces, row_of, text_bytes, unmix, word_hashes
 from skyledger.llm.blocks import in_blocks
-from skyledger.llm.ngram_trie import COUNT_LEVELS, PairTrie
+from skyledger.llm.ngram_trie import COUNT_LEVELS, WORD_BITS, PairTrie
 
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and before its first word
+_WORDS, _PAIRS, _TRIPLES = range(3)
+_ZSTD = pa.Codec("zstd", compression_level=1)
 
 
-def _tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words and ends of all texts, the pair and the triple that each ends, and row offsets."""
+def _tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and ends of all texts, and row offsets."""
     raw, offsets = text_bytes(texts.column("text"))
     words, bounds, base = [], [np.zeros(1, np.int64)], 0
     for low, high in pieces(offsets):
@@ -36,25 +38,36 @@ def _tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         words.append(np.insert(found, rows[1:], _END))
         bounds.append(rows[1:] + np.arange(1, high - low + 1) + base)
         base += len(words[-1])
-    tokens, rows = np.concatenate(words), np.concatenate(bounds)
-    half = np.uint64(32)
+    return np.concatenate(words), np.concatenate(bounds)
 
-    def previous(values: np.ndarray, first: np.uint64) -> np.ndarray:
-        values = np.roll(values, 1)
-        values[rows[:-1]] = first
-        return values
 
-    pairs = (previous(tokens, _END) >> half << half) | (tokens >> half)
-    return tokens, pairs, (mix(previous(pairs, _END)) >> half << half) | (tokens >> half), rows
+def _keys(tokens: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Per token the key of the word, of the pair and of the triple that it ends, one kind at a time.
 
+    A key is scrambled, so that keys of a frequent context spread over all shards."""
+    yield tokens
+    context = np.zeros(len(tokens), np.uint64)
+    for back in (1, 2):
+        before = np.roll(tokens, back)
+        for k in range(back):
+            before[np.minimum(rows[:-1] + k, rows[1:] - 1)] = _END
+        context = mix(context + before)
+        yield mix((context >> WORD_BITS << WORD_BITS) | (tokens >> np.uint64(64 - int(WORD_BITS))))
 
-def _planes(values: np.ndarray, width: int = 8) -> bytes:
-    """Sorted or small numbers byte by byte, highest bytes first, which compresses better."""
-    return values.astype(f">u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte, highest bytes first, without leading zeros, and compressed."""
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    planes = numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width:].T.tobytes()
+    return np.array([width, len(numbers)], np.int64).tobytes() + _ZSTD.compress(planes, asbytes=True)
 
-def _unplaned(packed: bytes, width: int = 8) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(width, -1).T).view(f">u{width}").ravel().astype(np.uint64)
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    width, count = np.frombuffer(packed, np.int64, 2)
+    planes = np.frombuffer(_ZSTD.decompress(packed[16:], int(width * count), asbytes=True), np.uint8) if count else np.zeros(0, np.uint8)
+    cells = np.zeros((count, 8), np.uint8)
+    cells[:, 8 - width:] = planes.reshape(width, count).T
+    return cells.view(">u8").ravel().astype(np.uint64)
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,85 +86,76 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     of single words with 0.1 added to every count. With nothing to learn from, every
     token is certain and scores are 0."""
     dealt, blocks = in_blocks(docs, id_column, text_column, 16 << 20, learn=learn)
-    shards = max(1, blocks // 2)
-
-    def keys_of(texts: pa.Table) -> tuple:
-        *grams, rows = _tokens(texts)
-        taught = np.repeat(np.asarray(texts.column("learn").fill_null(False).to_numpy(), bool), np.diff(rows))
-        return rows, [np.unique(x, return_inverse=True) for x in grams], taught
+    shards = blocks
+    # A shard has a range of keys, so a block's sorted keys need no shard numbers, only short gaps.
+    starts = np.array([(s << 64) // shards for s in range(shards)], np.uint64)
 
     def ask(texts: pa.Table) -> pa.Table:
-        _, found, taught = keys_of(texts)
-        out = {"shard": list(range(shards))} | {f"{name}{part}": [] for name in ("word", "pair", "triple") for part in ("s", "_counts")}
-        for name, (keys, inverse) in zip(("word", "pair", "triple"), found, strict=True):
-            counts, shard = np.bincount(inverse[taught], minlength=len(keys)).astype(np.uint32), mix(keys) % np.uint64(shards)
-            for s in range(shards):
-                mine = shard == s
-                out[f"{name}s"].append(_planes(keys[mine]))
-                out[f"{name}_counts"].append(_planes(counts[mine], 4))
-        types = {"shard": pa.int32()}
-        return pa.table({"block": pa.array([texts.column("block")[0].as_py()] * shards, pa.int32())} | {k: pa.array(v, types.get(k, pa.binary())) for k, v in out.items()})
+        tokens, rows = _tokens(texts)
+        taught = np.repeat(np.asarray(texts.column("learn").fill_null(False).to_numpy(), bool), np.diff(rows))
+        out = {"kind": [], "shard": [], "keys": [], "counts": []}
+        for kind, gram in enumerate(_keys(tokens, rows)):
+            keys, inverse = np.unique(gram, return_inverse=True)
+            counts = np.bincount(inverse[taught], minlength=len(keys)).astype(np.uint64)
+            bounds = np.append(np.searchsorted(keys, starts), len(keys))
+            for shard, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                gaps = np.diff(keys[low:high], prepend=starts[shard])
+                for name, value in zip(out, (kind, shard, _packed(gaps), _packed(counts[low:high])), strict=True):
+                    out[name].append(value)
+        return pa.table({"block": pa.array([texts.column("block")[0].as_py()] * len(out["kind"]), pa.int32()), "kind": pa.array(out["kind"], pa.int32()),
+                         "shard": pa.array(out["shard"], pa.int32()), "keys": pa.array(out["keys"], pa.binary()), "counts": pa.array(out["counts"], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
-        def gathered(name: str) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-            asked = [_unplaned(x) for x in table.column(f"{name}s").to_pylist()]
-            counts = np.concatenate([_unplaned(x, 4) for x in table.column(f"{name}_counts").to_pylist()]).astype(np.int64)
-            keys = np.concatenate(asked)
-            return asked, *_summed(keys[counts > 0], counts[counts > 0])
-
-        asked, words, counts = gathered("word")
-        totals = np.array([counts.sum(), len(counts), (counts == 1).sum()], np.int64).tobytes()
-        replies = []
-        for part in asked:
-            at = np.minimum(np.searchsorted(words, part), max(len(words) - 1, 0))
-            replies.append(_planes(np.where(words[at] == part, counts[at], 0)) if len(words) else bytes(8 * len(part)))
-
-        def codes(name: str) -> pa.Array:
-            asked, keys, counts = gathered(name)
-            trie = PairTrie(keys, counts)
-            found = [trie.look_up(part).tobytes() for part in asked]
+        kind, shard = table.column("kind")[0].as_py(), table.column("shard")[0].as_py()
+        own = lambda gaps: np.cumsum(_unpacked(gaps), dtype=np.uint64) + starts[shard]
+        keys, counts = [], []
+        for gaps, times in zip(table.column("keys"), table.column("counts"), strict=True):
+            times = _unpacked(times.as_py()).astype(np.int64)
+            keys.append(own(gaps.as_py())[times > 0])
+            counts.append(times[times > 0])
+        known, counts = _summed(np.concatenate(keys) if kind == _WORDS else unmix(np.concatenate(keys)), np.concatenate(counts))
+        del keys
+        totals, replies = None, []
+        if kind == _WORDS:
+            totals = np.array([counts.sum(), len(counts), (counts == 1).sum()], np.int64).tobytes()
+            known, counts = np.append(known, 0), np.append(counts, 0)  # an absent last word may point past the end
+            for gaps in table.column("keys"):
+                asked = own(gaps.as_py())
+                at = np.searchsorted(known[:-1], asked)
+                replies.append(_packed(np.where(known[at] == asked, counts[at], 0).astype(np.uint64)))
+        else:
+            trie = PairTrie(known, counts)
+            replies = [_packed(trie.look_up(unmix(own(gaps.as_py()))).astype(np.uint64)) for gaps in table.column("keys")]
             trie.close()
-            return pa.array(found, pa.binary())
-
-        return pa.table({"block": table.column("block"), "shard": table.column("shard"), "totals": pa.array([totals] * len(asked), pa.binary()),
-                         "words": pa.array(replies, pa.binary()), "pairs": codes("pair"), "triples": codes("triple")})
+        return pa.table({"block": table.column("block"), "kind": table.column("kind"), "shard": table.column("shard"),
+                         "totals": pa.array([totals] * len(replies), pa.binary()), "counts": pa.array(replies, pa.binary())})
 
     def score(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        rows, ((words, word), (pairs, pair), (triples, triple)), _ = keys_of(texts)
-        all_tokens, distinct, once = np.frombuffer(b"".join(replies.column("totals").to_pylist()), np.int64).reshape(-1, 3).sum(axis=0)
-        count = np.zeros(len(words), np.int64)
-
-        def told(name: str, keys: np.ndarray) -> Iterator[tuple[np.ndarray, bytes]]:
-            shard = mix(keys) % np.uint64(shards)
-            for s, reply in zip(replies.column("shard").to_pylist(), replies.column(name).to_pylist(), strict=True):
-                yield shard == s, reply
-
-        def times(name: str, keys: np.ndarray) -> np.ndarray:
-            code = np.zeros(len(keys), np.uint8)
-            for mine, reply in told(name, keys):
-                code[mine] = np.frombuffer(reply, np.uint8)
-            return COUNT_LEVELS[code]
-
-        for mine, reply in told("words", words):
-            count[mine] = _unplaned(reply)
-        c = count[word]
-        base = np.log10((count + 0.1) / (all_tokens + 0.1 * (distinct + 1)))[word]
+        tokens, rows = _tokens(texts)
+        replies = replies.sort_by([("kind", "ascending"), ("shard", "ascending")])
+        kinds, packed = replies.column("kind").to_numpy(), replies.column("counts")
+        all_tokens, distinct, once = np.frombuffer(b"".join(t for t in replies.column("totals").to_pylist() if t), np.int64).reshape(-1, 3).sum(axis=0)
         unseen = min(max(once, 1) / (all_tokens + 1), 0.5) if all_tokens else 1.0
-        single = np.where(c > 0, (1 - unseen) * c / max(all_tokens, 1), unseen)
-        chance, context = single, c
-        for seen in (times("pairs", pairs)[pair], times("triples", triples)[triple]):
-            before = np.roll(context, 1)
-            before[rows[:-1]] = count[np.searchsorted(words, _END)]
-            share = np.minimum(seen / np.maximum(before, 1), 1)
-            chance, context = np.where(before > 0, mixture * share + (1 - mixture) * chance, chance), seen
-        model = np.log10(chance)
+        for kind, gram in enumerate(_keys(tokens, rows)):
+            keys, inverse = np.unique(gram, return_inverse=True)
+            told = np.concatenate([_unpacked(packed[int(i)].as_py()) for i in np.flatnonzero(kinds == kind)]).astype(np.int64)
+            if kind == _WORDS:
+                seen = c = told[inverse]
+                ends = told[np.searchsorted(keys, _END)]
+                base = np.log10((c + 0.1) / (all_tokens + 0.1 * (distinct + 1)))
+                chance = np.where(c > 0, (1 - unseen) * c / max(all_tokens, 1), unseen)
+            else:
+                before, seen = np.roll(seen, 1), COUNT_LEVELS[told][inverse]
+                before[rows[:-1]] = ends
+                share = np.minimum(seen / np.maximum(before, 1), 1)
+                chance = np.where(before > 0, mixture * share + (1 - mixture) * chance, chance)
         row, n = row_of(rows), len(rows) - 1
         total = lambda values: np.bincount(row, values, n)
         return pa.table({id_column: texts.column("id"), "n_tokens": np.diff(rows), "n_known": total(c > 0).astype(np.int64),
-                         "train_tokens": np.full(n, all_tokens), "base_score": total(base), "score": total(model)})
+                         "train_tokens": np.full(n, all_tokens), "base_score": total(base), "score": total(np.log10(chance))})
 
     by_block = dealt.groupBy("block")
-    asked = by_block.applyInArrow(ask, "block int, shard int, words binary, word_counts binary, pairs binary, pair_counts binary, triples binary, triple_counts binary")
-    answered = asked.groupBy("shard").applyInArrow(answer, "block int, shard int, totals binary, words binary, pairs binary, triples binary")
+    asked = by_block.applyInArrow(ask, "block int, kind int, shard int, keys binary, counts binary")
+    answered = asked.groupBy("kind", "shard").applyInArrow(answer, "block int, kind int, shard int, totals binary, counts binary")
     return by_block.cogroup(answered.groupBy("block")).applyInArrow(
         score, f"`{id_column}` long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -15,6 +15,10 @@ import numpy as np
 
 from skyledger.llm.fm_index import Bits
 
+#: Low bits of a pair that tell the word; the others tell its context.
+WORD_BITS = np.uint64(24)
+_WORD = np.uint64((1 << 24) - 1)
+
 #: Counts that one byte stands for: exact while small, then ten percent apart; code 0 is no occurrence.
 COUNT_LEVELS = np.unique(np.concatenate([[0], np.round(1.1 ** np.arange(270))]))[:256]
 
@@ -73,18 +77,18 @@ class EliasFano:
 
 
 class PairTrie:
-    """Quantised counts of pairs, given as sorted distinct numbers (context << 32 | word).
+    """Quantised counts of pairs, given as sorted distinct numbers (context << WORD_BITS | word).
 
     Levels live in a memory-mapped temporary file that goes when the trie is closed."""
 
     def __init__(self, pairs: np.ndarray, counts: np.ndarray):
         self.file = tempfile.TemporaryFile()
-        context = pairs >> np.uint64(32)
+        context = pairs >> WORD_BITS
         fresh = np.ones(len(pairs), bool)
         fresh[1:] = context[1:] != context[:-1]
         self.contexts = EliasFano(context[fresh], self._mapped)
         rank = (np.cumsum(fresh) - 1).astype(np.uint64)
-        self.successors = EliasFano(rank << np.uint64(32) | (pairs & np.uint64(0xFFFFFFFF)), self._mapped)
+        self.successors = EliasFano(rank << WORD_BITS | (pairs & _WORD), self._mapped)
         self.codes = self._mapped(quantised(counts))
 
     def _mapped(self, values: np.ndarray) -> np.ndarray:
@@ -98,9 +102,9 @@ class PairTrie:
 
     def look_up(self, pairs: np.ndarray) -> np.ndarray:
         """The count code of each pair, 0 where the pair never occurred."""
-        context = self.contexts.find(pairs >> np.uint64(32))
+        context = self.contexts.find(pairs >> WORD_BITS)
         known = np.flatnonzero(context >= 0)
-        place = self.successors.find(context[known].astype(np.uint64) << np.uint64(32) | (pairs[known] & np.uint64(0xFFFFFFFF)))
+        place = self.successors.find(context[known].astype(np.uint64) << WORD_BITS | (pairs[known] & _WORD))
         codes = np.zeros(len(pairs), np.uint8)
         codes[known[place >= 0]] = self.codes[place[place >= 0]]
         return codes

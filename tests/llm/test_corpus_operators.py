@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import decontamination, language_id, language_model, mixing, near_duplicates, repeats, secrets, simhash, substring_dedup, suffix_dedup, toxicity
 from skyledger.llm.fm_index import FMIndex
-from skyledger.llm.ngram_trie import COUNT_LEVELS, EliasFano, PairTrie, quantised
+from skyledger.llm.ngram_trie import COUNT_LEVELS, WORD_BITS, EliasFano, PairTrie, quantised
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, block string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -216,6 +216,27 @@ def test_language_model(docs, texts):
     assert sum(r.score for r in found.values()) > sum(r.base_score for r in found.values())
 
 
+def test_scores_equal_a_plain_back_off_model(docs, texts):
+    """Counts stay below the first ones that are rounded, but for frequent words and their pairs."""
+    found = collected(language_model.score_texts(docs, F.col("doc_id") % 5 != 0))
+    tokens = {i: ["", "", *WORD.findall((t or "").lower()), ""] for i, t in texts.items()}  # "" is an end, and stands before the first word
+    near = lambda n: COUNT_LEVELS[quantised(np.array([n]))[0]]
+    counts = [Counter(tuple(w[k - n:k + 1]) for i, w in tokens.items() if i % 5 for k in range(2, len(w))) for n in range(3)]
+    total = sum(counts[0].values())
+    unseen = min(sum(c == 1 for c in counts[0].values()) / (total + 1), 0.5)
+    for i, w in tokens.items():
+        score = 0
+        for k in range(2, len(w)):
+            c = counts[0][w[k],]
+            chance = (1 - unseen) * c / total if c else unseen
+            pair_before = near(counts[1][w[k - 2], w[k - 1]]) if k > 2 else counts[0]["",]
+            for seen, before in ((near(counts[1][w[k - 1], w[k]]), counts[0][w[k - 1],]), (near(counts[2][tuple(w[k - 2:k + 1])]), pair_before)):
+                if before:
+                    chance = 0.25 * min(seen / before, 1) + 0.75 * chance
+            score += np.log10(chance)
+        assert found[i].score == pytest.approx(score)
+
+
 def test_language_model_looks_two_words_back(spark):
     """Each pair of the last two texts is as frequent as the other's; only the triples differ."""
     taught = ["a b c", "d b e"] * 20
@@ -290,7 +311,7 @@ def test_index_structures():
         asked = np.concatenate([values, rng.integers(0, top, 3000, dtype=np.uint64)])
         at = np.searchsorted(values, asked)
         assert (EliasFano(values).find(asked) == np.where(np.append(values, 0)[at] == asked, at, -1)).all()
-    pairs = np.unique(rng.integers(0, 40, 900, dtype=np.uint64) << np.uint64(32) | rng.integers(0, 60, 900, dtype=np.uint64))
+    pairs = np.unique(rng.integers(0, 40, 900, dtype=np.uint64) << WORD_BITS | rng.integers(0, 60, 900, dtype=np.uint64))
     counts = rng.integers(1, 9, len(pairs))
     trie = PairTrie(pairs[::2], counts[::2])
     assert (COUNT_LEVELS[trie.look_up(pairs)] == np.where(np.arange(len(pairs)) % 2, 0, counts)).all()
