@@ -123,9 +123,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10, id_co
     Words are letters and digits, and anything beyond ASCII, in lower case (A-Z). A hit
     is a (start, end) range of words covered by runs of ``length`` words that an item
     has too; an item with fewer words counts as a whole. ``items`` are the ids found, as
-    text. Null texts have no words; items with a null id count as hits but are not
-    listed. A large benchmark is searched for in several passes; ids must then be unique."""
-    found, several = None, False
+    text, each once. Null texts have no words; items with a null id count as hits but are
+    not listed. A large benchmark is searched for in several passes, with the same result."""
+    found, passes = None, 0
     for suffixes, names in _passes(benchmark, item_column, "text", length):
         def search(batches: Iterator[pa.RecordBatch], suffixes=suffixes, names=names) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -135,16 +135,28 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10, id_co
                     hits.append([{"start": a, "end": b} for a, b in spans.tolist()])
                     items.append([names[i] for i in which if names[i] is not None])
                 span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(hits, span), pa.array(items, pa.list_(pa.string()))],
-                                                 ["id", "n_words", "hits", "items"])
-
-        slim = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-        one = slim.mapInArrow(search, "id long, n_words long, hits array<struct<start: long, end: long>>, items array<string>")
-        found, several = (one, False) if found is None else (found.unionByName(one), True)
-    if several:
-        found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
-                                        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-    return found.withColumnRenamed("id", id_column)
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(counts, pa.int64()), pa.array(hits, span), pa.array(items, pa.list_(pa.string()))],
+                                                 ["id", "mark", "n_words", "hits", "items"])
+
+        slim = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("mark"))
+        one = slim.mapInArrow(search, "id long, mark long, n_words long, hits array<struct<start: long, end: long>>, items array<string>")
+        found, passes = one if found is None else found.unionByName(one), passes + 1
+    if passes > 1:  # rows with equal ids and texts are found alike; each comes back as often as it was there
+        found = found.groupBy("id", "mark").agg(
+            F.max("n_words").alias("n_words"), merged_ranges(F.flatten(F.collect_set("hits"))).alias("hits"), F.flatten(F.collect_set("items")).alias("items"),
+            F.explode(F.sequence(F.lit(1), (F.count(F.lit(1)) / passes).cast("int"))).alias("copy"))
+    return found.select(F.col("id").alias(id_column), "n_words", "hits", F.array_distinct("items").alias("items"))
+
+
+def merged_ranges(ranges: Column) -> Column:
+    """Ranges in ascending order, with those that overlap or touch made one."""
+    def add(done: Column, following: Column) -> Column:
+        last = F.element_at(done, -1)
+        joined = F.struct(last.start.alias("start"), F.greatest(last.end, following.end).alias("end"))
+        rest = F.slice(done, F.lit(1), F.size(done) - 1)
+        return F.when(F.size(done) == 0, F.array(following)).when(last.end >= following.start, F.concat(rest, F.array(joined))).otherwise(F.concat(done, F.array(following)))
+
+    return F.aggregate(F.array_sort(ranges), F.array().cast("array<struct<start: bigint, end: bigint>>"), add)
 
 
 def covered_words(hits: Column) -> Column:
