@@ -21,7 +21,10 @@ from skyledger.sources.tables import read_table
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint every document and a copy of it whose second half is replaced by
-    the start of the next document, and tell how alike the fingerprints are."""
+    the start of the next document, and tell how alike the fingerprints are.
+
+    For every twentieth document, ``n_near`` counts the other documents within three bits of
+    its fingerprint. Documents without an id have no successor and are left out."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
@@ -29,13 +32,13 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     facts = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     marked = facts.join(simhash.fingerprints_of(pairs, "doc_id", {"fp": "text", "edited_fp": "edited"}), "doc_id")
     work_root(spark)  # makes sure a shared checkpoint folder is set
-    following = simhash.with_next(marked.checkpoint(), "doc_id", "fp", "next_fp")
-    return following.select(
+    following = simhash.with_next(marked.checkpoint(), "doc_id", "fp", "next_fp").withColumn("fingerprint", F.col("fp"))
+    return simhash.count_near(following, F.col("doc_id") % 20 == 0, "n_near").select(
         "doc_id", "n_chars", "edited_sha256",
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.lower(F.lpad(F.hex("edited_fp"), 16, "0")).alias("edited_fingerprint"),
         simhash.likeness(F.col("fp"), F.col("edited_fp")).alias("near_edited"),
-        simhash.likeness(F.col("fp"), F.col("next_fp")).alias("near_next"),
+        simhash.likeness(F.col("fp"), F.col("next_fp")).alias("near_next"), "n_near",
     )
 
 

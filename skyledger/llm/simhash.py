@@ -84,6 +84,15 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3,
     )
 
 
+def count_near(marked: DataFrame, asked: Column, out: str, radius: int = 3) -> DataFrame:
+    """``marked`` with ``out``: for the rows where ``asked`` holds, how many other rows have a
+    ``fingerprint`` within ``radius`` bits of theirs; null for the rest. All rows are searched."""
+    held = marked.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("_rows"))
+    near = within_radius(marked.where(asked), marked, radius).join(held, "fingerprint")
+    near = near.groupBy(F.col("query").alias("fingerprint")).agg((F.sum("_rows") - 1).alias(out))
+    return marked.join(near, "fingerprint", "left").withColumn(out, F.when(asked, F.col(out)))
+
+
 def with_next(df: DataFrame, key: str, column: str, out: str, rows_per_range: int = 5_000) -> DataFrame:
     """Add ``out``: ``column`` of the row that follows in ``key`` order; the first row's after the last.
 

@@ -141,6 +141,7 @@ def test_benchmark_passages(spark, docs, texts, monkeypatch):
         w = word.findall((text or "").lower())
         for k in range(max(1, len(w) - 9) if w else 0):
             runs[tuple(w[k:k + 10])].add(item)
+    results = []
     for part in (1 << 24, 20):  # in one pass, and in several
         monkeypatch.setattr(decontamination, "PASS_BYTES", part)
         hits = decontamination.covered_words(F.col("hits")).alias("n_hit")
@@ -157,6 +158,10 @@ def test_benchmark_passages(spark, docs, texts, monkeypatch):
             clean += not mask.any()
             assert (found[i].n_words, found[i].n_hit, sorted(found[i]["items"])) == (len(w), mask.sum(), sorted(str(x) for x in own if x is not None))
         assert decontamination.decontaminate(docs, benchmark).count() == clean
+        # Rows that repeat, and rows without an id, keep their own results.
+        odd = docs.where("doc_id < 20").unionByName(docs.where("doc_id > 8 and doc_id < 14").withColumn("doc_id", F.when(F.col("doc_id") > 11, 11)))
+        results.append(sorted(str(r) for r in decontamination.find_passages(odd, benchmark.union(benchmark.limit(2))).withColumn("items", F.array_sort("items")).collect()))
+    assert results[0] == results[1] and len(results[0]) == 25
 
 
 def test_secrets(spark):
@@ -256,6 +261,10 @@ def test_fingerprints(spark, docs, texts):
     values = [rng.getrandbits(64) - (1 << 63) for _ in range(50)]
     values += [v ^ sum(1 << b for b in rng.sample(range(63), k)) for v in values[:25] for k in (2, 3, 4)]
     frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    counted = simhash.count_near(spark.createDataFrame([(i, v) for i, v in enumerate(values + values[:9])], "id long, fingerprint long"), F.col("id") % 5 == 0, "n")
+    distance = lambda a, b: ((a ^ b) & ((1 << 64) - 1)).bit_count()
+    assert {r.id: r.n for r in counted.collect()} == {
+        i: sum(distance(v, w) <= 3 for w in values + values[:9]) - 1 if i % 5 == 0 else None for i, v in enumerate(values + values[:9])}
     pairs = {(r["query"], r.fingerprint) for r in simhash.within_radius(frame.limit(10), frame, 3).collect()}
     asked = [r[0] for r in frame.limit(10).collect()]
     assert pairs == {(a, b) for a in asked for b in values if ((a ^ b) & ((1 << 64) - 1)).bit_count() <= 3}
