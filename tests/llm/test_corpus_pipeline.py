@@ -57,6 +57,18 @@ def test_texts_without_language_labels_stay(spark, folder):
     assert {r.doc_id for r in kept.collect()} == {*range(20), 23, 24, 25, 26}
 
 
+def test_documents_in_other_languages_go(spark):
+    rng, parts = random.Random(9), {"en": ["kra", "lom", "dit"], "xx": ["éta", "ogi", "ube"]}
+    rows = [(i, " ".join("".join(rng.choices(parts[lang], k=2)) for _ in range(40)), lang) for i in range(400) for lang in (["en", "xx"][i % 2],)]
+    kept = corpus_pipeline.keep_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert {r.doc_id for r in kept} == set(range(0, 400, 2))
+
+
+def test_redaction_needs_no_length_column(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").drop("n_chars")
+    assert corpus_pipeline.redact_secrets(spark, docs, folder).columns == docs.columns
+
+
 def test_rows_without_an_id_stay(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 20")
     nameless = docs.where("doc_id in (4, 5)").withColumn("doc_id", F.lit(None).cast("long"))
