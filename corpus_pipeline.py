@@ -16,13 +16,17 @@ from skyledger.session import new_run_dir, work_root
 from skyledger.sources.tables import read_table
 
 
+#: Languages of the training mix, as the documents' labels name them.
+LANGUAGES = ("de", "en", "es", "fr")
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without any letter."""
+    """Keep documents whose predicted language is one of ``LANGUAGES``; texts without a letter have none."""
     model = language_id.fit(docs)
     if model is None:  # no labels to learn from: languages stay untold, but texts with letters have one
         return docs.where(language_id.has_letters("text"))
     found = language_id.identify(docs, model)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    return found.where(F.col("lang_pred").isin(*LANGUAGES)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -43,7 +47,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Blank out passwords, keys and tokens; the documents stay."""
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    redacted = secrets.redact_secrets(docs)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted.select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
