@@ -20,8 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from skyledger.llm.arrays import NOT_SPACE, mix, pieces, row_of, text_bytes, unmix, word_hashes
-from skyledger.llm.blocks import in_blocks
+from skyledger.llm.arrays import NOT_SPACE, mix, pieces, row_of, unmix, word_hashes
+from skyledger.llm.blocks import in_blocks, unpacked_texts
 from skyledger.llm.ngram_trie import COUNT_LEVELS, WORD_BITS, PairTrie
 
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and before its first word
@@ -31,7 +31,7 @@ _ZSTD = pa.Codec("zstd", compression_level=1)
 
 def _tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words and ends of all texts, and row offsets."""
-    raw, offsets = text_bytes(texts.column("text"))
+    raw, offsets = unpacked_texts(texts.column("text"))
     words, bounds, base = [], [np.zeros(1, np.int64)], 0
     for low, high in pieces(offsets):
         found, rows = word_hashes(raw[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], NOT_SPACE, fold_case=True)
@@ -85,7 +85,7 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     alone. ``score`` is the model's log10 probability of the text, ``base_score`` that
     of single words with 0.1 added to every count. With nothing to learn from, every
     token is certain and scores are 0."""
-    dealt, blocks = in_blocks(docs, id_column, text_column, 16 << 20, learn=learn)
+    dealt, blocks = in_blocks(docs, id_column, text_column, 12 << 20, packed=True, learn=learn)
     shards = blocks
     # A shard has a range of keys, so a block's sorted keys need no shard numbers, only short gaps.
     starts = np.array([(s << 64) // shards for s in range(shards)], np.uint64)
