@@ -79,7 +79,7 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3,
 
     distance = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint")))
     return (
-        tables(queries, "query").join(tables(fingerprints, "fingerprint"), ["table", "bits"])
+        tables(queries, "query").hint("merge").join(tables(fingerprints, "fingerprint"), ["table", "bits"])
         .select("query", "fingerprint", distance.alias("distance")).where(F.col("distance") <= radius).distinct()
     )
 
@@ -88,8 +88,8 @@ def count_near(marked: DataFrame, asked: Column, out: str, radius: int = 3) -> D
     """``marked`` with ``out``: for the rows where ``asked`` holds, how many other rows have a
     ``fingerprint`` within ``radius`` bits of theirs; null for the rest. All rows are searched."""
     held = marked.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("_rows"))
-    near = within_radius(marked.where(asked), marked, radius).join(held, "fingerprint")
-    near = near.groupBy(F.col("query").alias("fingerprint")).agg((F.sum("_rows") - 1).alias(out))
+    near = within_radius(marked.where(asked), marked, radius).join(held.hint("merge"), "fingerprint")
+    near = near.groupBy(F.col("query").alias("fingerprint")).agg((F.sum("_rows") - 1).alias(out)).hint("merge")  # grows with the rows, so it is not broadcast
     return marked.join(near, "fingerprint", "left").withColumn(out, F.when(asked, F.col(out)))
 
 
