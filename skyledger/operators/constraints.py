@@ -16,24 +16,39 @@ from skyledger.functions.columns import joined_key
 from skyledger.schemas import MAX_TEXT
 
 
-def duplicated_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose ``columns`` value (all non-null) is shared with another row."""
-    cond = None
-    for c in columns:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    present = df.where(cond)
-    shared = present.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    return present.join(shared, list(columns), "left_semi")
-
-
-def check_unique(bookings: DataFrame, clients: DataFrame) -> DataFrame:
-    """(constraint, row_key, value) for bookings sharing a (flight, seat) and clients sharing an email."""
+#: Text that compares equal when it differs only in case, accents or trailing spaces.
+LOOSE_TEXT = "UNICODE_CI_AI_RTRIM"
+
+
+def duplicated_rows(df: DataFrame, columns: Sequence[str], collation: str | None = None,
+                    aggregates: dict[str, Column] | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``columns`` value (all non-null) is shared with another row.
+
+    Text compares byte for byte, or by the rules of ``collation``. ``aggregates`` are computed
+    over all rows that share the value and added to each."""
+    added = aggregates or {}
+    keys = {f"_k{i}": F.collate(c, collation) if collation else F.col(c) for i, c in enumerate(columns)}
+    present = df.dropna(subset=list(columns)).withColumns(keys)
+    shared = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[e.alias(name) for name, e in added.items()]).where("_n > 1")
+    return present.join(shared.drop("_n"), list(keys), "inner" if added else "left_semi").drop(*keys)
+
+
+def duplicate_clients(clients: DataFrame, collation: str = LOOSE_TEXT) -> DataFrame:
+    """Clients whose first and last names both equal those of another client, with the lowest
+    id of that name and the number of clients who have it."""
+    facts = {"first_id": F.min("id"), "clients": F.count(F.lit(1))}
+    return duplicated_rows(clients, ["firstname", "lastname"], collation, facts).select("id", "firstname", "lastname", *facts)
+
+
+def check_unique(bookings: DataFrame, clients: DataFrame, email_collation: str | None = None) -> DataFrame:
+    """(constraint, row_key, value) for bookings sharing a (flight, seat) and clients sharing an
+    email, compared byte for byte or by ``email_collation``."""
     seat = duplicated_rows(bookings, ["flight_id", "seat_number"]).select(
         F.lit("booking_seat").alias("constraint"),
         joined_key("flight_id", "client_id").alias("row_key"),
         joined_key("flight_id", "seat_number").alias("value"),
     )
-    email = duplicated_rows(clients, ["email"]).select(
+    email = duplicated_rows(clients, ["email"], email_collation).select(
         F.lit("client_email").alias("constraint"), F.col("id").cast("string").alias("row_key"),
         F.col("email").alias("value"),
     )

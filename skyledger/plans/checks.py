@@ -13,6 +13,12 @@ def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.check_unique(read_table(spark, base_dir, "booking_snapshot"), read_table(spark, base_dir, "client_snapshot"))
 
 
+def duplicate_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People who are registered more than once, as far as their names tell: case, accents
+    and trailing spaces do not matter."""
+    return K.duplicate_clients(read_table(spark, base_dir, "client_snapshot"))
+
+
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     def t(name: str) -> DataFrame:
         return read_table(spark, base_dir, name)
@@ -101,3 +107,9 @@ SELECT r.cmd_seq, r.client_id,
   (r.cmd_seq = f.first_seq AND r.client_id NOT IN (SELECT id FROM client_snapshot WHERE id IS NOT NULL)) AS accepted
 FROM r JOIN f USING (client_id)
 """
+
+DUPLICATE_CLIENTS_SQL = """
+WITH named AS (SELECT *, lower(strip_accents(rtrim(firstname, ' '))) AS f, lower(strip_accents(rtrim(lastname, ' '))) AS l FROM client_snapshot),
+counted AS (SELECT *, min(id) OVER (PARTITION BY f, l) AS first_id, count(*) OVER (PARTITION BY f, l) AS clients FROM named)
+SELECT id, firstname, lastname, first_id, clients FROM counted WHERE clients > 1 AND f IS NOT NULL AND l IS NOT NULL
+"""

@@ -121,7 +121,8 @@ def assign_free_seats(spark: SparkSession, base_dir: str) -> DataFrame:
     requests = _commands(spark, base_dir, "create_booking").where(
         F.col("flight_id").isNotNull() & F.col("client_id").isNotNull()
     ).select("cmd_seq", "flight_id", "client_id")
-    flights = read_table(spark, base_dir, "flight_snapshot")
+    asked = requests.select("flight_id").distinct()  # seats of other flights are not numbered
+    flights = read_table(spark, base_dir, "flight_snapshot").join(asked.withColumnRenamed("flight_id", "id"), "id", "left_semi")
     aircraft = read_table(spark, base_dir, "aircraft")
     bookings = read_table(spark, base_dir, "booking_snapshot")
     free = A.available_seats(flights, aircraft, bookings)

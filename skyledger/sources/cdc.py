@@ -183,8 +183,9 @@ def decode_cdc(records: DataFrame, with_before: bool = False) -> DecodedCdc:
     """
     events = decode_records(records, with_before).where(F.col("reason").isNull()).drop("topic", "fingerprint", "reason")
     # Faults are few, so they are picked out before the shuffle and carry no image.
-    faults = _parse(records).where(F.col("_outcome") >= _UNKNOWN_TABLE).select(
-        "topic", "partition", "offset", "fingerprint", "_outcome")
+    # The outcome goes through an explode, as a filter on it would else parse every value again.
+    outcome = F.explode(F.array("_outcome")).alias("_outcome")
+    faults = _parse(records).select("topic", "partition", "offset", "fingerprint", outcome).where(F.col("_outcome") >= _UNKNOWN_TABLE)
     quarantine = unique_records(faults, ("topic", "fingerprint"), code="_outcome").select(
         "topic", "partition", "offset", _reason().alias("reason"))
     return DecodedCdc(events, quarantine)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from skyledger.plans import changelog, checks, commands, history_store, ingest, live_tables, notices
+from skyledger.plans import booking_curve, changelog, checks, commands, compaction, history_store, ingest, live_tables, notices
 from skyledger.streaming import changelog as stream_changelog
 from skyledger.streaming import monitors, replay, tables
 
@@ -13,6 +13,9 @@ WITH_SQL = {
     "cdc_merge_current_tables": (changelog.cdc_merge_current_tables, changelog.CDC_MERGE_CURRENT_TABLES_SQL),
     "rebuild_from_attribute_histories": (
         history_store.rebuild_from_attribute_histories, history_store.REBUILD_FROM_ATTRIBUTE_HISTORIES_SQL),
+    "compact_change_log": (compaction.compact_change_log, compaction.COMPACT_CHANGE_LOG_SQL),
+    "daily_booking_curve": (booking_curve.daily_booking_curve, booking_curve.DAILY_BOOKING_CURVE_SQL),
+    "duplicate_clients": (checks.duplicate_clients, checks.DUPLICATE_CLIENTS_SQL),
     "reschedule_notices": (notices.reschedule_notices, notices.RESCHEDULE_NOTICES_SQL),
     "publish_change_log": (ingest.publish_change_log, changelog.PUBLISH_CHANGE_LOG_SQL),
     "restore_database_as_of": (changelog.restore_database_as_of, changelog.RESTORE_DATABASE_AS_OF_SQL),
