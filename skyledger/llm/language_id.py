@@ -133,15 +133,16 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "lan
 
     Which rows and windows are taken depends on the ids alone. Rows without a
     label or a letter teach nothing. Tasks return only about as many rows as are needed
-    in all: the rows are counted first, and then taken up to a limit of their chance."""
+    in all: labels are counted first, and texts are read up to a limit of their chance.
+    Where most labelled texts have no letter, the sample is smaller."""
     chance = F.xxhash64(F.col(id_column), F.lit("sample"))
-    labelled = labelled.where(F.col(label_column).isNotNull() & has_letters(text_column))
-    rows = labelled.count()
-    if rows > 2 * sample_rows:  # twice the share that is needed
-        labelled = labelled.where(chance <= F.lit(int((2 * sample_rows / rows - 0.5) * 2**64)))
+    labelled = labelled.where(F.col(label_column).isNotNull())
+    known = labelled.count()
+    if known > 2 * sample_rows:  # twice the share that is needed
+        labelled = labelled.where(chance <= F.lit(int((2 * sample_rows / known - 0.5) * 2**64)))
     start = F.pmod(F.xxhash64(id_column), F.greatest(F.length(text_column) - WINDOW // 2, F.lit(1))) + 1
     rows = (
-        labelled.select(F.substring(text_column, start, F.lit(WINDOW)).alias("piece"), F.col(label_column).alias("label"), chance.alias("chance"))
+        labelled.where(has_letters(text_column)).select(F.substring(text_column, start, F.lit(WINDOW)).alias("piece"), F.col(label_column).alias("label"), chance.alias("chance"))
         .orderBy("chance", "label", "piece").limit(sample_rows).collect()
     )
     return train([r["piece"] for r in rows], [r["label"] for r in rows]) if rows else None
