@@ -2,14 +2,17 @@
 
 Each operator maps (state, requests) to accepted and refused requests, and the
 jobs in ``skyledger.plans.commands`` write the new state and change events.
-Requests are ordered by a sequence column; everything is set-based, so one busy
-flight, client or email does not pull its requests into one task.
+Requests are ordered by a sequence column and decided in sets, so one busy flight,
+client or email does not pull its requests into one task; only what is left of long
+chains of booking requests is streamed flight by flight.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,42 +28,56 @@ def _frozen(df: DataFrame) -> DataFrame:
 
 
 def first_come_matching(requests: DataFrame, group: str, left: str, right: str, order: str,
-                        held_left: DataFrame, held_right: DataFrame) -> DataFrame:
+                        held_left: DataFrame, held_right: DataFrame, rounds: int = 2) -> DataFrame:
     """Accept requests in ``order`` when neither their (group, left) nor their (group, right)
     is held by ``held_*`` or by an earlier accepted request. Refused requests hold nothing.
 
-    Returns the accepted requests. This is the sequential greedy rule computed in
-    rounds: a pending request that is the earliest pending one for both its
-    ``left`` and its ``right`` value is accepted, because every earlier request
-    that could block it is already decided; the requests it blocks are then
-    refused. Each round is a few grouped aggregates and joins and accepts at least
-    the earliest pending request; rounds stop when nothing is pending.
+    Returns the accepted requests. A pending request that is the earliest for both its
+    ``left`` and its ``right`` value is accepted, and the requests it blocks are refused;
+    ``rounds`` such rounds decide nearly all of a long queue, however many requests
+    want the same value. Only chains, where each request waits for the one before it, are left: they
+    are streamed group by group in order, past the values taken so far.
     """
     cols = [order, group, left, right]
-    pending = (
+    pending = _frozen(
         requests.select(*cols)
         .join(held_left.select(group, left).distinct(), [group, left], "left_anti")
         .join(held_right.select(group, right).distinct(), [group, right], "left_anti")
+        .select(*cols)
     )
-    pending = _frozen(pending)
-    accepted: DataFrame | None = None
-    while not pending.isEmpty():
+    accepted = []
+    for _ in range(rounds):
         by_left = pending.groupBy(group, left).agg(F.min(order).alias("_l"))
         by_right = pending.groupBy(group, right).agg(F.min(order).alias("_r"))
-        winners = (
+        winners = _frozen(
             pending.join(by_left, [group, left]).join(by_right, [group, right])
             .where((F.col(order) == F.col("_l")) & (F.col(order) == F.col("_r")))
             .select(*cols)
         )
-        winners = _frozen(winners)
-        accepted = winners if accepted is None else _frozen(accepted.unionByName(winners))
+        accepted.append(winners)
         pending = _frozen(
             pending.join(winners.select(group, left), [group, left], "left_anti")
             .join(winners.select(group, right), [group, right], "left_anti")
+            .select(*cols)
         )
-    if accepted is None:
-        return requests.select(*cols).limit(0)
-    return accepted
+    chains = pending.repartition(group).sortWithinPartitions(group, order).mapInArrow(_first_come, pending.schema)
+    return reduce(DataFrame.unionByName, accepted, chains)
+
+
+def _first_come(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (order, group, left, right), sorted by group and order, those whose values no kept row of the group has."""
+    current, lefts, rights = None, set(), set()
+    for batch in batches:
+        kept = []
+        for group, left, right in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
+            if group != current:
+                current, lefts, rights = group, set(), set()
+            free = left not in lefts and right not in rights
+            if free:
+                lefts.add(left)
+                rights.add(right)
+            kept.append(free)
+        yield batch.filter(pa.array(kept, pa.bool_()))
 
 
 def ordered_booking_requests(requests: DataFrame, flights: DataFrame, clients: DataFrame,

@@ -202,6 +202,19 @@ def test_first_come_matching_equals_sequential_fold(spark):
     assert got == _fold(reqs, {(f, s) for f, c, s in held}, {(f, c) for f, c, s in held})
 
 
+def test_long_chains_of_requests_take_no_more_jobs(spark):
+    # Request n wants the seat of n - 1 or its client, so each waits for the one before.
+    chain = lambda n: [(i, 1, (i + 1) // 2, i // 2) for i in range(1, n + 1)] + [(i + n, 2, i % 5, i % 7) for i in range(1, 40)]
+    none = spark.createDataFrame([], "f long, c long, s long")
+    jobs = []
+    for n in (20, 400):
+        spark.sparkContext.setJobGroup(f"chain {n}", "")
+        got = C.first_come_matching(spark.createDataFrame(chain(n), "seq long, f long, c long, s long"), "f", "s", "c", "seq", none, none).collect()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chain {n}")))
+        assert {r["seq"] for r in got} == _fold(chain(n), set(), set())
+    assert jobs[1] <= jobs[0] + 2
+
+
 def test_cascade_deletes_bookings_with_the_flight(spark):
     flights, _ = _fleet(spark, [50, 50])
     bookings = spark.createDataFrame([(1, 10, 1, "p"), (1, 11, 2, "p"), (2, 12, 1, "p")],
