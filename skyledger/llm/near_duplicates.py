@@ -27,6 +27,7 @@ from skyledger.session import work_root
 COORDINATES = 128
 BAND = 4  # coordinates per band; 32 bands miss a pair of similarity 0.75 five times in a million
 TILE = 512  # documents of a large family that one task compares with as many others
+PIECE_BYTES = 1 << 19  # text that is hashed at once; its arrays take many times as much
 _COLUMNS = 4096
 
 
@@ -68,7 +69,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         raw, offsets = text_bytes(batch.column(1))
         sizes, digests, keys = [], [], []
-        for low, high in pieces(offsets):
+        for low, high in pieces(offsets, PIECE_BYTES):
             values, bounds = shingle_sets(raw[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
             whole = RangeHash(values)
             again = RangeHash(mix(values))
@@ -90,7 +91,7 @@ def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         raw, offsets = text_bytes(batch.column(1))
         packed = []
-        for low, high in pieces(offsets):
+        for low, high in pieces(offsets, PIECE_BYTES):
             values, bounds = shingle_sets(raw[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
             packed += [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "shingles"])
@@ -143,24 +144,31 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     Every component is named by its smallest id."""
     name = lambda side: labels.select(F.col("id").alias(side), F.col("component").alias(f"{side}_in"))
     edges = links.join(name("a"), "a").join(name("b"), "b").where("a_in != b_in").select(F.col("a_in").alias("x"), F.col("b_in").alias("y")).distinct().checkpoint()
+    parents = []
     while not edges.isEmpty():
         both = edges.union(edges.select("y", "x"))
         parent = both.groupBy("x").agg(F.min("y").alias("y")).select(F.col("x").alias("component"), F.least("x", "y").alias("parent")).checkpoint()
-        labels = labels.join(parent, "component", "left").select("id", F.coalesce("parent", "component").alias("component")).checkpoint()
+        parents.append(parent)
         x, y = (parent.select(F.col("component").alias(s), F.col("parent").alias(f"{s}_up")) for s in "xy")
         edges = edges.join(x, "x").join(y, "y").where("x_up != y_up").select(F.col("x_up").alias("x"), F.col("y_up").alias("y")).distinct().checkpoint()
-    return labels
+    for parent in parents:  # a few small tables: all rounds are applied in one job
+        labels = labels.join(parent, "component", "left").select("id", F.coalesce("parent", "component").alias("component"))
+    return labels.checkpoint() if parents else labels
 
 
 def _between_components(buckets: DataFrame, labels: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """Links (a, b) that connect different components of documents with a bucket in common.
 
-    Documents that buckets connect are a family. In a family of one component nothing
-    is left to find. Elsewhere all but the largest component are compared with the
+    In a bucket of one component nothing is left to find. Documents that the other
+    buckets connect are a family: all but its largest component are compared with the
     whole family, in tiles of bounded size; tasks return links, not pairs."""
-    firsts = buckets.groupBy("key").agg(F.min("id").alias("a"))
-    own = labels.select("id", F.col("id").alias("component"))
-    families = merge_components(own, buckets.join(firsts, "key").where("id != a").select("a", F.col("id").alias("b")).distinct())
+    firsts = (
+        buckets.join(labels, "id").groupBy("key").agg(F.min("id").alias("a"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low != high").select("key", "a")
+    )
+    buckets = buckets.join(firsts, "key").select("key", "id", "a").checkpoint()
+    own = buckets.select("id").distinct().withColumn("component", F.col("id"))
+    families = merge_components(own, buckets.where("id != a").select("a", F.col("id").alias("b")).distinct())
     placed = families.withColumnRenamed("component", "family").join(labels, "id")
     parts = placed.groupBy("family", "component").agg(F.count(F.lit(1)).alias("members"))
     plan = parts.groupBy("family").agg(F.max(F.struct("members", F.col("component").alias("main"))).alias("m"), F.sum("members").alias("all")).where("all > m.members")
