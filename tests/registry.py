@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from skyledger.plans import booking_curve, changelog, checks, commands, compaction, history_store, ingest, live_tables, notices
+from skyledger.plans import booking_curve, changelog, checks, commands, compaction, history_store, ingest, live_tables, log_audit, notices
 from skyledger.streaming import changelog as stream_changelog
 from skyledger.streaming import monitors, replay, tables
 
@@ -18,6 +18,7 @@ WITH_SQL = {
     "duplicate_clients": (checks.duplicate_clients, checks.DUPLICATE_CLIENTS_SQL),
     "reschedule_notices": (notices.reschedule_notices, notices.RESCHEDULE_NOTICES_SQL),
     "publish_change_log": (ingest.publish_change_log, changelog.PUBLISH_CHANGE_LOG_SQL),
+    "verify_published_log": (log_audit.verify_published_log, log_audit.VERIFY_PUBLISHED_LOG_SQL),
     "restore_database_as_of": (changelog.restore_database_as_of, changelog.RESTORE_DATABASE_AS_OF_SQL),
     "latest_client_state": (changelog.latest_client_state, changelog.LATEST_CLIENT_STATE_SQL),
     "latest_flight_state": (changelog.latest_flight_state, changelog.LATEST_FLIGHT_STATE_SQL),
