@@ -27,6 +27,14 @@ def _frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _asked_for(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``keys`` of ``rows`` that ``wanted`` has too.
+
+    Tasks hold keys of ``wanted`` in memory, never those of ``rows``, which may be a whole live table."""
+    asked = wanted.select(*keys).distinct()
+    return rows.select(*keys).join(asked.hint("shuffle_hash"), list(keys), "left_semi").distinct()
+
+
 def first_come_matching(requests: DataFrame, group: str, left: str, right: str, order: str,
                         held_left: DataFrame, held_right: DataFrame, rounds: int = 2) -> DataFrame:
     """Accept requests in ``order`` when neither their (group, left) nor their (group, right)
@@ -41,8 +49,8 @@ def first_come_matching(requests: DataFrame, group: str, left: str, right: str,
     cols = [order, group, left, right]
     pending = _frozen(
         requests.select(*cols)
-        .join(held_left.select(group, left).distinct(), [group, left], "left_anti")
-        .join(held_right.select(group, right).distinct(), [group, right], "left_anti")
+        .join(_asked_for(held_left, requests, [group, left]), [group, left], "left_anti")
+        .join(_asked_for(held_right, requests, [group, right]), [group, right], "left_anti")
         .select(*cols)
     )
     accepted = []
@@ -89,8 +97,8 @@ def ordered_booking_requests(requests: DataFrame, flights: DataFrame, clients: D
     booking or an earlier accepted request. Seats above capacity are allowed.
     Returns every request with ``accepted`` and, when refused, ``reason``.
     """
-    live_f = flights.select(F.col("id").alias("flight_id")).distinct().withColumn("_f", F.lit(True))
-    live_c = clients.select(F.col("id").alias("client_id")).distinct().withColumn("_c", F.lit(True))
+    live_f = _asked_for(flights.withColumnRenamed("id", "flight_id"), requests, ["flight_id"]).withColumn("_f", F.lit(True))
+    live_c = _asked_for(clients.withColumnRenamed("id", "client_id"), requests, ["client_id"]).withColumn("_c", F.lit(True))
     checked = requests.join(live_f, "flight_id", "left").join(live_c, "client_id", "left")
     basic = (
         F.when(F.col("_f").isNull(), F.lit("unknown_flight"))
@@ -104,7 +112,7 @@ def ordered_booking_requests(requests: DataFrame, flights: DataFrame, clients: D
     ).select("cmd_seq", F.lit(True).alias("_won"))
     out = checked.join(won, "cmd_seq", "left")
     seat_taken = out.alias("r").join(
-        bookings.select("flight_id", "seat_number").distinct().withColumn("_held", F.lit(True)),
+        _asked_for(bookings, requests, ["flight_id", "seat_number"]).withColumn("_held", F.lit(True)),
         ["flight_id", "seat_number"], "left",
     )
     reason = (

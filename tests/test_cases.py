@@ -182,6 +182,17 @@ def test_ordered_requests_honour_both_constraints(spark):
     assert rows(out, "cmd_seq", "accepted") == [(1, True), (2, False), (3, True)]
 
 
+def test_booking_requests_hold_only_requested_keys_in_memory(spark):
+    """Live tables are cut to the keys that requests name before they are grouped or joined."""
+    flights, clients = (spark.range(1, n).toDF("id") for n in (500, 9000))
+    bookings = spark.range(20_000).selectExpr("id % 400 + 1 flight_id", "id client_id", "cast(id div 400 + 1 as int) seat_number")
+    req = spark.createDataFrame([(1, 1, 1, 1), (2, 1, 2, 90), (3, 1, 400, 91), (4, 700, 2, 1), (5, None, 2, 1)],
+                                "cmd_seq long, flight_id long, client_id long, seat_number int")
+    out = C.ordered_booking_requests(req, flights, clients, bookings)
+    assert rows(out, "cmd_seq", "accepted") == [(1, False), (2, True), (3, False), (4, False), (5, False)]
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 3  # flights, clients and seats
+
+
 def _fold(requests, held_seats, held_clients):
     seats, clients, accepted = set(held_seats), set(held_clients), set()
     for seq, f, c, s in sorted(requests):
