@@ -210,6 +210,28 @@ def test_a_small_source_beside_large_ones_is_drawn(spark):
         assert taken.get(r.source, 0) == pytest.approx(r.target, rel=0.3 if r.source == "c" else 0.001)
 
 
+def test_every_slot_of_the_mix_is_filled(spark):
+    """Sources a and c may be drawn more often than their repeats allow; others then take the slots."""
+    for seed in range(3):
+        sizes = spark.createDataFrame([("a", 1_003_000), ("b", 9_000_000), ("c", 301_000), ("d", 707_000)], "source string, source_size long")
+        targets = mixing.source_targets(sizes).withColumn("blocks", F.ceil(F.col("source_size") / 64))
+        drawn = mixing._draw(targets, 64, 256, 2, seed).agg(F.sum("times"), F.max("times")).first()
+        assert drawn[0] == round(sum(r.target / r.source_size * r.blocks for r in targets.collect())) and drawn[1] <= 2
+
+
+def test_the_mix_is_written_in_order(docs, texts, tmp_path):
+    found = collected(mixing.mix_sources(docs, block_words=4, shard_slots=64, path=f"{tmp_path}/mix"))
+    runs = docs.sparkSession.read.parquet(f"{tmp_path}/mix").collect()
+    words, blocks = Counter(), Counter()
+    for r in runs:
+        assert r.words > 0 and 0 <= r.first_word <= found[r.doc_id]["size"] - r.words
+        words[r.doc_id] += r.words
+        blocks[r.shard, r.turn] += r.words
+    assert words == {i: r.taken for i, r in found.items() if r.taken}
+    shards = Counter(shard for shard, _ in blocks)
+    assert max(blocks.values()) == 4 and len(shards) > 5 and max(shards.values()) - min(shards.values()) <= 1
+
+
 def test_language_model(docs, texts):
     found = collected(language_model.score_texts(docs, F.col("doc_id") % 5 != 0))
     counts = Counter(w for i, t in texts.items() if i % 5 for w in [*WORD.findall((t or "").lower()), None])
