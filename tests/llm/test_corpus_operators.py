@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,6 +211,15 @@ def test_a_small_source_beside_large_ones_is_drawn(spark):
         assert taken.get(r.source, 0) == pytest.approx(r.target, rel=0.3 if r.source == "c" else 0.001)
 
 
+def test_shingles_are_handed_on_piece_by_piece():
+    """A worker holds the sets of one piece of text at a time, not those of a whole batch."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(2000)) for i in range(60)] + [None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(61), pa.int64()), pa.array(texts)], ["id", "text"])
+    for made in (list(near_duplicates._sketched(iter([batch]))), list(near_duplicates._packed_sets(iter([batch])))):
+        assert [i for b in made for i in b.column(0).to_pylist()] == list(range(61))
+        assert max(sum(len(texts[i] or "") for i in b.column(0).to_pylist()) for b in made) <= near_duplicates.PIECE_BYTES
+
+
 def test_every_slot_of_the_mix_is_filled(spark):
     """Sources a and c may be drawn more often than their repeats allow; others then take the slots."""
     for seed in range(3):
